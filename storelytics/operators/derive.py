@@ -138,12 +138,15 @@ def sample_delivered_orders(orders: DataFrame, fraction: float = 0.08, seed: int
     sample is the orders with the smallest keys. Finding the cut without a
     global sort: a histogram of keys over ``buckets`` ranges (a fixed-size
     result) locates the bucket holding the cut; rows below it are taken
-    whole, and only that one bucket is sorted to take the remainder."""
+    whole, and only that one bucket is sorted to take the remainder.
+    ``buckets`` is rounded down to a power of two."""
     delivered = orders.filter(F.col("status") == "delivered").select("order_id").distinct()
     key = F.xxhash64(F.lit(int(seed)), F.col("order_id"))
-    # Shift the signed hash to [0, 2^64) and scale it to a bucket index.
-    bucket = F.floor((key.cast("decimal(20,0)") + F.lit(2 ** 63)) * F.lit(buckets)
-                     / F.lit(2 ** 64)).cast("int")
+    # The top bits of the hash, read unsigned, give the bucket; keys in one
+    # bucket share their sign bit, so ordering them by the signed key is the
+    # same as ordering by the unsigned one.
+    bits = max(1, int(buckets).bit_length() - 1)
+    bucket = F.shiftrightunsigned(key, 64 - bits).cast("int")
     keyed = delivered.select("order_id", key.alias("k"), bucket.alias("b"))
     hist = keyed.groupBy("b").count().collect()
     n = sum(r["count"] for r in hist)

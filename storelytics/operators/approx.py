@@ -17,7 +17,7 @@ from storelytics.operators.events import normalized_search_counts, page_views
 def approx_unique_viewers(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per viewed product: exact view count and an estimate of distinct viewers."""
     return (page_views(events).groupBy("product_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("view_count"),
+            .agg(F.count_distinct("event_id").cast("bigint").alias("view_count"),
                  F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_viewers")))
 
 

@@ -1,9 +1,12 @@
 """Clickstream questions over ``user_events``.
 
-Replayed events are copies that share an event_id, so every operator that
-counts events first keeps one row per event_id; filters and projections come
-before that step so the shuffle carries only the needed columns of the needed
-event type.
+Replayed events are copies that share an event_id and differ only in
+received_at. Every operator that counts events first keeps the distinct rows
+of (event_id, the fields it uses): replays collapse, while a reused event_id
+carrying different content stays a separate event instead of silently
+replacing one. Filters and projections come before that step, so the shuffle
+carries only the needed columns of the needed event type, and the distinct is
+combined map-side.
 """
 
 from __future__ import annotations
@@ -22,9 +25,9 @@ from storelytics.functions.text import normalize_search_term
 
 def distinct_events(events: DataFrame, condition: Column | None = None,
                     columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Events matching ``condition``, one row per event_id, flattened to the
-    chosen columns (``product_id``, ``category``, ``search_term``,
-    ``results_count`` come from ``data``)."""
+    """Distinct events matching ``condition``, projected to the chosen columns
+    (``product_id``, ``category``, ``search_term``, ``results_count`` come from
+    ``data``); event_id is always kept, received_at never."""
     flat = {
         "product_id": F.col("data.product_id"),
         "category": F.col("data.category"),
@@ -38,8 +41,7 @@ def distinct_events(events: DataFrame, condition: Column | None = None,
     cols = columns or ("event_id", "user_id", "event_type", "ts", "product_id")
     if "event_id" not in cols:
         cols = ("event_id",) + tuple(cols)
-    return (df.select(*[flat[c].alias(c) if c in flat else F.col(c) for c in cols])
-            .dropDuplicates(["event_id"]))
+    return df.select(*[flat[c].alias(c) if c in flat else F.col(c) for c in cols]).distinct()
 
 
 def page_views(events: DataFrame, *extra: str) -> DataFrame:
@@ -64,10 +66,10 @@ def recently_viewed(events: DataFrame, user: int = 1, as_of: str = DEFAULT_AS_OF
 
 
 def product_popularity(events: DataFrame, limit: int | None = None) -> DataFrame:
-    """Per product: page views (distinct events) and exact distinct viewers,
+    """Per product: page views (distinct event_ids) and exact distinct viewers,
     most viewed first."""
     out = (page_views(events).groupBy("product_id")
-           .agg(F.count(F.lit(1)).alias("view_count"),
+           .agg(F.count_distinct("event_id").alias("view_count"),
                 F.count_distinct("user_id").alias("unique_viewer_count"))
            .orderBy(F.col("view_count").desc(), "product_id"))
     return out.limit(limit) if limit else out
@@ -173,7 +175,7 @@ def late_event_profile(events: DataFrame) -> DataFrame:
 def daily_page_views(events: DataFrame) -> DataFrame:
     """Page views and distinct viewers per calendar day and product."""
     return (page_views(events).groupBy(F.to_date("ts").alias("view_date"), "product_id")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("views"),
+            .agg(F.count_distinct("event_id").cast("bigint").alias("views"),
                  F.count_distinct("user_id").cast("bigint").alias("viewers")))
 
 

@@ -160,19 +160,25 @@ def belongs_to_edges(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def interaction_edges(events: DataFrame) -> DataFrame:
-    """One VIEWED, ADDED_TO_CART or SEARCHED edge per distinct event with a user."""
+    """One VIEWED, ADDED_TO_CART or SEARCHED edge per event_id with a user.
+
+    The edge is keyed by event_id, so when an id occurs more than once the
+    first copy to arrive (smallest received_at) is the edge."""
     rel = (F.when(F.col("event_type") == "page_view", "VIEWED")
            .when(F.col("event_type") == "add_to_cart", "ADDED_TO_CART")
            .when(F.col("event_type") == "search", "SEARCHED"))
     ev = (events.filter(F.col("user_id").isNotNull()
                         & F.col("event_type").isin("page_view", "add_to_cart", "search"))
-          .select("event_id", rel.alias("rel"), "user_id",
+          .select("event_id", "received_at", rel.alias("rel"), "user_id",
                   F.col("data.product_id").alias("product_id"), "ts", "device_type",
-                  F.col("data.search_term").alias("search_term"))
-          .dropDuplicates(["event_id"]))
-    return ev.select("event_id", "rel", "user_id", "product_id", "ts",
-                     F.when(F.col("rel") == "VIEWED", F.col("device_type")).alias("device_type"),
-                     F.when(F.col("rel") == "SEARCHED", F.col("search_term")).alias("search_term"))
+                  F.col("data.search_term").alias("search_term")))
+    fields = ["rel", "user_id", "product_id", "ts", "device_type", "search_term"]
+    first = (ev.groupBy("event_id")
+             .agg(F.min_by(F.struct(*fields), F.struct("received_at", *fields)).alias("e"))
+             .select("event_id", *[F.col(f"e.{c}").alias(c) for c in fields]))
+    return first.select("event_id", "rel", "user_id", "product_id", "ts",
+                        F.when(F.col("rel") == "VIEWED", F.col("device_type")).alias("device_type"),
+                        F.when(F.col("rel") == "SEARCHED", F.col("search_term")).alias("search_term"))
 
 
 def order_edges(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -361,10 +361,12 @@ def daily_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DAILY_PAGE_VIEWS_SQL = """
-SELECT CAST(ts AS DATE) AS view_date, data.product_id AS product_id,
+WITH v AS (
+  SELECT DISTINCT event_id, user_id, ts, data.product_id AS product_id FROM user_events
+  WHERE event_type = 'page_view' AND data.product_id IS NOT NULL)
+SELECT CAST(ts AS DATE) AS view_date, product_id,
        count(DISTINCT event_id) AS views, count(DISTINCT user_id) AS viewers
-FROM user_events WHERE event_type = 'page_view' AND data.product_id IS NOT NULL
-GROUP BY 1, 2
+FROM v GROUP BY 1, 2
 """
 
 

@@ -17,7 +17,7 @@ pairs AS (
 
 _VIEWS_CTE = """
 views AS (
-  SELECT DISTINCT event_id, user_id, data.product_id AS product_id FROM user_events
+  SELECT DISTINCT event_id, user_id, ts, data.product_id AS product_id FROM user_events
   WHERE event_type = 'page_view' AND user_id IS NOT NULL AND data.product_id IS NOT NULL)"""
 
 
@@ -137,14 +137,19 @@ def interaction_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 INTERACTION_EDGES_SQL = """
-SELECT DISTINCT event_id,
-       CASE event_type WHEN 'page_view' THEN 'VIEWED' WHEN 'add_to_cart' THEN 'ADDED_TO_CART'
-                       ELSE 'SEARCHED' END AS rel,
-       user_id, data.product_id AS product_id, ts,
-       CASE WHEN event_type = 'page_view' THEN device_type END AS device_type,
-       CASE WHEN event_type = 'search' THEN data.search_term END AS search_term
-FROM user_events
-WHERE user_id IS NOT NULL AND event_type IN ('page_view', 'add_to_cart', 'search')
+WITH e AS (
+  SELECT event_id, received_at,
+         CASE event_type WHEN 'page_view' THEN 'VIEWED' WHEN 'add_to_cart' THEN 'ADDED_TO_CART'
+                         ELSE 'SEARCHED' END AS rel,
+         user_id, data.product_id AS product_id, ts, device_type, data.search_term AS search_term
+  FROM user_events
+  WHERE user_id IS NOT NULL AND event_type IN ('page_view', 'add_to_cart', 'search'))
+SELECT DISTINCT ON (event_id) event_id, rel, user_id, product_id, ts,
+       CASE WHEN rel = 'VIEWED' THEN device_type END AS device_type,
+       CASE WHEN rel = 'SEARCHED' THEN search_term END AS search_term
+FROM e
+ORDER BY event_id, received_at, rel NULLS FIRST, user_id NULLS FIRST, product_id NULLS FIRST,
+         ts NULLS FIRST, device_type NULLS FIRST, search_term NULLS FIRST
 """
 
 

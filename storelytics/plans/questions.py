@@ -183,9 +183,10 @@ def search_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SEARCH_TERM_FREQUENCY_SQL = """
-SELECT data.search_term AS search_term, count(DISTINCT event_id) AS frequency
-FROM user_events
-WHERE user_id = 1 AND event_type = 'search' AND data.search_term IS NOT NULL
+WITH s AS (
+  SELECT DISTINCT event_id, ts, data.search_term AS search_term FROM user_events
+  WHERE user_id = 1 AND event_type = 'search' AND data.search_term IS NOT NULL)
+SELECT search_term, count(*) AS frequency FROM s
 GROUP BY 1 ORDER BY frequency DESC, search_term
 """
 

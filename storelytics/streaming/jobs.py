@@ -27,13 +27,18 @@ from storelytics.streaming.sinks import BatchVersionedTable
 EVENT_DELAY = "73 hours"
 
 
-def event_time(stream: DataFrame) -> DataFrame:
-    """Add ``event_time`` (ts as a TIMESTAMP, as watermarks require) and keep
-    one row per event_id while its event time is within the watermark delay;
-    replays follow the first copy within minutes, so they are dropped."""
+# A replay repeats every field of its event but received_at.
+REPLAY_KEY = ("event_id", "user_id", "event_type", "ts", "session_id", "device_type", "data")
+
+
+def event_time(stream: DataFrame, key: tuple[str, ...] = REPLAY_KEY) -> DataFrame:
+    """Add ``event_time`` (ts as a TIMESTAMP, as watermarks require) and drop
+    replays: rows equal on ``key`` while their event time is within the
+    watermark delay. Replays follow the first copy within minutes, so they
+    are always caught; a reused event_id with different content is kept."""
     return (stream.withColumn("event_time", F.col("ts").cast("timestamp"))
             .withWatermark("event_time", EVENT_DELAY)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+            .dropDuplicatesWithinWatermark(list(key)))
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "update",
@@ -57,12 +62,13 @@ INGEST_COLUMNS = ("event_id", "user_id", "event_type", "ts", "received_at", "ses
 
 def start_ingest_events(stream: DataFrame, store_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Append each event once to the event store (Parquet, by month).
+    """Append each event_id once to the event store (Parquet, by month); the
+    first copy to arrive is the one stored.
 
     The file sink commits each batch in its own log, so a retried batch is not
     written twice; deduplication state lives in the checkpoint, so a restart
     does not forget which events were stored."""
-    flat = event_time(stream).select(
+    flat = event_time(stream, ("event_id",)).select(
         "event_id", "user_id", "event_type", "ts", "received_at", "session_id", "device_type",
         F.col("data.product_id").alias("product_id"), F.col("data.category").alias("category"),
         F.col("data.search_term").alias("search_term"),

@@ -81,10 +81,11 @@ def test_sample_is_exact_and_reproducible(spark, duck, sf_dir):
 
 def test_search_without_results_matches_python(spark, duck, sf_dir):
     rows = duck.execute(
-        "SELECT DISTINCT event_id, user_id, data.search_term, data.results_count FROM user_events "
+        "SELECT DISTINCT event_id, user_id, ts, data.search_term, data.results_count "
+        "FROM user_events "
         "WHERE event_type = 'search' AND data.search_term IS NOT NULL").fetchall()
     searches, zero, users = Counter(), Counter(), defaultdict(set)
-    for _, user, term, results in rows:
+    for _, user, _, term, results in rows:
         key = normalize_term_py(term)
         if key is None:
             continue

@@ -65,9 +65,10 @@ def _exact_div(a: Column, b: Column) -> Column:
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame (a global aggregate) to every row.
 
-    The one-row side has a proven size of exactly one row, so it is broadcast
-    and joined on a constant key: no shuffle of ``df`` and no Cartesian plan."""
-    key = "__one_row_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key)
-            .drop(key))
+    Each column becomes a scalar subquery: Spark computes the aggregate once,
+    before the main stage, and inlines the value, so ``df`` is neither
+    shuffled nor joined. ``one_row`` must hold exactly one row, as a global
+    aggregate always does."""
+    for name in one_row.columns:
+        df = df.withColumn(name, one_row.select(name).scalar())
+    return df

@@ -18,7 +18,7 @@ from storelytics.runtime import ensure_checkpoint_dir
 
 def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
                    name_col: str | None = None, sep: str = "/",
-                   max_rounds: int = 70) -> DataFrame:
+                   max_rounds: int = 70, checkpoint_every: int = 4) -> DataFrame:
     """Root, depth and path of every node of a parent-pointer forest.
 
     ``nodes`` has one row per node id. A parent that is NULL or names no node
@@ -26,9 +26,10 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     ``name_col`` is given: names from the root down, joined by ``sep``). Nodes
     on a cycle, or leading into one, get NULL root, depth and path.
 
-    Each round is checkpointed to the shared checkpoint folder so the plan stays
-    short and a lost executor recomputes one round, not all of them; one count
-    per round detects convergence (the number of unresolved nodes stops falling).
+    Each round's state is cached, and every ``checkpoint_every`` rounds it is
+    checkpointed to the shared checkpoint folder, so the plan stays short and a
+    lost executor recomputes a few rounds, not all of them. One count per round
+    detects convergence (the number of unresolved nodes stops falling).
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -39,9 +40,9 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
              .select("id", F.col("known_id").alias("ptr"),
                      F.when(F.col("known_id").isNull(), 0).otherwise(1).alias("dist"),
                      "seg", F.col("known_id").isNull().alias("done")))
-    state = state.checkpoint(eager=True)
+    state = state.persist()
     previous = None
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         pending = state.filter(~F.col("done")).count()
         if pending == 0 or pending == previous:
             break
@@ -51,13 +52,16 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         j = state.join(target, state["ptr"] == target["t_id"], "left")
         reaches_root = F.col("t_id").isNotNull() & F.col("t_ptr").isNull()
         jump = ~F.col("done") & ~reaches_root
-        state = j.select(
+        nxt = j.select(
             "id",
             F.when(jump, F.col("t_ptr")).otherwise(F.col("ptr")).alias("ptr"),
             F.when(jump, F.col("dist") + F.col("t_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(jump, F.concat_ws(sep, "t_seg", "seg")).otherwise(F.col("seg")).alias("seg"),
             (F.col("done") | reaches_root).alias("done"),
-        ).checkpoint(eager=True)
+        )
+        nxt = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt.persist()
+        state.unpersist()
+        state = nxt
     # The last round only marked nodes whose pointer is now a root as done.
     target = state.select(F.col("id").alias("t_id"), F.col("seg").alias("t_seg"))
     out = state.join(target, state["ptr"] == target["t_id"], "left")

@@ -145,3 +145,17 @@ SHIPPING_FEES = {"standard": "5.99", "mid_tier": "9.99", "expedited": "14.99",
 def schema(table: str) -> StructType:
     """The declared schema of a table as a StructType."""
     return StructType.fromDDL(SCHEMAS[table])
+
+# Declared column defaults, applied when an export omits the column. Times
+# default to the load's as_of; expires_at, ended_at and converted_at have none.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "products": {"stock_quantity": 0},
+    "carts": {"is_active": True, "converted_to_order": False},
+    "cart_items": {"quantity": 1},
+    "store_orders": {"status": "pending", "tax_amount": "0.00", "shipping_fee": "0.00"},
+    "payments": {"payment_status": "pending"},
+    "return_lines": {"return_status": "initiated", "restocking_fee": "0.00",
+                     "refund_status": "pending"},
+}
+TIME_DEFAULT_COLUMNS = ("created_at", "updated_at", "order_date", "added_at",
+                        "transaction_date", "return_date", "last_active_at")

@@ -215,16 +215,18 @@ def induced_subgraph(edges: DataFrame, n_users: int = 200, n_products: int = 100
             .select("user_id", "product_id", "count"))
 
 
-def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
                  max_iter: int = 200) -> DataFrame:
     """Weighted PageRank over the bought-together graph.
 
     Each node passes ``damping`` of its rank to its out-neighbours in
     proportion to edge weight and every node gets (1 - damping) / N; rank mass
     held by a node without out-edges is spread evenly. Iterates until the
-    largest change falls below ``tol``. Edge weights are normalised once and
-    cached; the rank table is checkpointed every few rounds so lineage stays
-    short."""
+    largest relative change falls below ``tol`` (the remaining error is about
+    damping / (1 - damping) times that). Edge weights are normalised once and
+    cached. Each round reads the previous ranks twice, so an uncut plan would
+    double every round; the rank table is therefore checkpointed to the shared
+    folder every round."""
     spark = fbw_edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = fbw_edges.select(F.col("product_id").alias("src"), F.col("other_product_id").alias("dst"),
@@ -239,7 +241,7 @@ def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
         return nodes.select(F.col("id").alias("product_id"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    for i in range(max_iter):
+    for _ in range(max_iter):
         dangling = (ranks.join(has_out, "id", "left").filter(F.col("has_out").isNull())
                     .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling")))
         contrib = (edges.join(ranks.withColumnRenamed("id", "src"), "src")

@@ -18,7 +18,7 @@ from storelytics.runtime import ensure_checkpoint_dir
 
 def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
                    name_col: str | None = None, sep: str = "/",
-                   max_rounds: int = 70, checkpoint_every: int = 4) -> DataFrame:
+                   max_rounds: int = 70, checkpoint_every: int = 3) -> DataFrame:
     """Root, depth and path of every node of a parent-pointer forest.
 
     ``nodes`` has one row per node id. A parent that is NULL or names no node
@@ -26,9 +26,10 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     ``name_col`` is given: names from the root down, joined by ``sep``). Nodes
     on a cycle, or leading into one, get NULL root, depth and path.
 
-    Each round's state is cached, and every ``checkpoint_every`` rounds it is
-    checkpointed to the shared checkpoint folder, so the plan stays short and a
-    lost executor recomputes a few rounds, not all of them. One count per round
+    Each round reads the previous state twice, so its plan doubles per round;
+    the state is cached each round and checkpointed to the shared folder every
+    ``checkpoint_every`` rounds, which bounds the plan and lets a lost
+    executor recompute a few rounds, not all of them. One count per round
     detects convergence (the number of unresolved nodes stops falling).
     """
     spark = nodes.sparkSession

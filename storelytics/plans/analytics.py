@@ -350,12 +350,15 @@ FROM b GROUP BY day, band
 
 def daily_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily page views per product, materialised as a table partitioned by
-    month of view_date under the shared folder, and read back."""
+    month of view_date under the shared folder, and read back. Range
+    partitioning on (month, day, product) spreads a month over several tasks
+    and files instead of one."""
     t = StoreTables(spark, base_dir)
     out = run_dir(spark, "daily_page_views")
     (events.daily_page_views(t.user_events)
      .withColumn("month", F.date_format("view_date", "yyyy-MM"))
-     .repartition("month")
+     .repartitionByRange("month", "view_date", "product_id")
+     .sortWithinPartitions("view_date", "product_id")
      .write.partitionBy("month").mode("errorifexists").parquet(out))
     return spark.read.parquet(out).select("view_date", "product_id", "views", "viewers")
 

@@ -6,6 +6,11 @@ the old one; readers take one complete attempt per batch (the first by name
 among those with a _SUCCESS marker). Because a micro-batch's rows are
 determined by its offsets, every complete attempt holds the same rows, so the
 table is the same however often a batch is retried.
+
+A long-running stream would leave one folder per batch for readers to scan, so
+``compact`` writes a snapshot of the table up to a batch
+(``{path}/_snapshots/upto={N}/attempt={uuid}``); readers start from the newest
+complete snapshot and add only the batches after it.
 """
 
 from __future__ import annotations
@@ -35,8 +40,33 @@ class BatchVersionedTable:
             return
         df.write.parquet(f"{self.path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
 
-    def committed_paths(self, spark: SparkSession) -> list[str]:
-        """One complete attempt folder per batch."""
+    @staticmethod
+    def _complete_attempt(jvm, fs, folder) -> str | None:
+        attempts = sorted(
+            a.getPath().toString() for a in fs.listStatus(folder)
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        return attempts[0] if attempts else None
+
+    def latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
+        """(batch id, folder) of the newest complete snapshot, if any."""
+        jvm, fs = _fs(spark, self.path)
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots")
+        if not fs.exists(root):
+            return None
+        best = None
+        for snap in fs.listStatus(root):
+            name = snap.getPath().getName()
+            if not name.startswith("upto="):
+                continue
+            done = self._complete_attempt(jvm, fs, snap.getPath())
+            upto = int(name.split("=", 1)[1])
+            if done and (best is None or upto > best[0]):
+                best = (upto, done)
+        return best
+
+    def committed_paths(self, spark: SparkSession, after: int = -1) -> list[tuple[int, str]]:
+        """(batch id, folder) of one complete attempt per batch after ``after``."""
         jvm, fs = _fs(spark, self.path)
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         if not fs.exists(root):
@@ -46,21 +76,58 @@ class BatchVersionedTable:
             name = batch.getPath().getName()
             if not name.startswith("batch_id="):
                 continue
-            attempts = sorted(
-                a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                if a.getPath().getName().startswith("attempt=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-            if attempts:
-                chosen.append(attempts[0])
+            batch_id = int(name.split("=", 1)[1])
+            if batch_id <= after:
+                continue
+            done = self._complete_attempt(jvm, fs, batch.getPath())
+            if done:
+                chosen.append((batch_id, done))
         return sorted(chosen)
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
-        """All committed rows with their ``batch_id``; None while empty."""
-        paths = self.committed_paths(spark)
-        if not paths:
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """All committed rows with their ``batch_id`` (from the newest snapshot
+        on); None while empty."""
+        snap = self.latest_snapshot(spark)
+        after = snap[0] if snap else -1
+        batches = self.committed_paths(spark, after)
+        parts = []
+        if snap:
+            parts.append(spark.read.parquet(snap[1]))
+        if batches:
+            parts.append(spark.read.option("basePath", self.path)
+                         .parquet(*[p for _, p in batches]).drop("attempt"))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, spark: SparkSession, keys: Sequence[str], how: str = "latest") -> int | None:
+        """Snapshot the table up to its newest committed batch and return that
+        batch id. ``how`` says how rows of one key combine: 'latest' keeps the
+        row of the greatest batch, 'latest_batch' keeps all rows of the
+        greatest batch, 'sum' adds up the other columns. The snapshot keeps a
+        ``batch_id`` column, so reads after it answer as before."""
+        rows = self.read(spark)
+        if rows is None:
             return None
-        reader = spark.read.option("basePath", self.path)
-        return reader.parquet(*paths).drop("attempt")
+        upto = rows.agg(F.max("batch_id")).first()[0]
+        others = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        if how == "latest":
+            merged = (rows.groupBy(*keys)
+                      .agg(F.max_by(F.struct(*others, "batch_id"), F.col("batch_id")).alias("r"))
+                      .select(*keys, *[F.col(f"r.{c}").alias(c) for c in others + ["batch_id"]]))
+        elif how == "latest_batch":
+            last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+            merged = rows.join(last, [*keys, "batch_id"], "left_semi")
+        elif how == "sum":
+            merged = (rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in others])
+                      .withColumn("batch_id", F.lit(upto)))
+        else:
+            raise ValueError("how must be 'latest', 'latest_batch' or 'sum'")
+        merged.write.parquet(f"{self.path}/_snapshots/upto={int(upto)}/attempt={uuid.uuid4().hex}")
+        return int(upto)
 
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame | None:
         """For every key, the row from the greatest batch that wrote it."""

@@ -61,7 +61,7 @@ def avg_days_between_purchases(users: DataFrame, orders: DataFrame,
     """Mean calendar days between a user's consecutive non-cancelled orders,
     rounded half-up to one decimal; one row, NULL below two orders."""
     mine = orders.join(users_named(users, username), "user_id", "left_semi")
-    stats = _gap_stats(mine.withColumn("_all", F.lit(1)))
+    stats = _gap_stats(mine)
     return stats.select(
         F.when(F.col("orders") >= 2,
                div_half_up(F.date_diff("last_day", "first_day"), F.col("orders") - 1, 1, 10))

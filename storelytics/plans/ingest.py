@@ -275,9 +275,8 @@ def export_store_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         else:
             export.write_table_csv(df, path)
             back = export.read_table_csv(spark, path, name)
-        check = export.same_multiset(df, back).first()
-        if check["missing"] or check["extra"]:
-            raise ValueError(f"export of {name} does not read back identically: {check}")
+        if not export.same_rows(df, back):
+            raise ValueError(f"export of {name} does not read back identically")
         written = back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
         reports.append(written.select(F.lit(name).alias("table_name"), "rows_written"))
     result = reports[0]

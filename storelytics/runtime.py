@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,23 @@ def build_session(app_name: str = "storelytics", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir``; a cluster must name a folder that
-    every executor can reach (HDFS, S3, ...). Nothing falls back to a local
-    temporary folder.
+    It is read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint
+    folder); a cluster must name a folder that every executor can reach (HDFS,
+    S3, ...). Only a single-machine ``local`` session without one gets a fresh
+    temporary folder, which is then also set as its checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
-            path = None
+    sc = None
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect sessions have no SparkContext
+    if not path and sc is not None:
+        path = sc.getCheckpointDir()
+    if not path and sc is not None and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="storelytics-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints "

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.functions.columns import attach_one_row
 from storelytics.sources.model import schema
 
 CSV_OPTIONS = {
@@ -63,9 +62,20 @@ def read_documents_json(spark: SparkSession, path: str, table: str = "product_ca
     return spark.read.schema(schema(table)).json(path)
 
 
-def same_multiset(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row (rows_a, rows_b, missing, extra): rows of ``a`` absent from ``b``
-    and the reverse, counting repeats."""
-    missing = a.exceptAll(b).agg(F.count(F.lit(1)).alias("missing"))
-    extra = b.exceptAll(a).agg(F.count(F.lit(1)).alias("extra"))
-    return attach_one_row(missing, extra)
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row (rows, h1, h2) that does not depend on row order: the row count
+    and the sums of two differently seeded 64-bit hashes of every row. Equal
+    multisets give equal fingerprints; different ones collide with negligible
+    probability. One map-side global aggregate, no shuffle of the rows."""
+    # Spark's row hash skips NULLs, so each column also contributes a null
+    # marker; otherwise (NULL, x) and (x, NULL) would hash alike.
+    cols = [F.col(c) for c in df.columns] + [F.isnull(c) for c in df.columns]
+    return df.agg(F.count(F.lit(1)).alias("rows"),
+                  F.sum(F.xxhash64(F.lit(17), *cols).cast("decimal(38,0)")).alias("h1"),
+                  F.sum(F.xxhash64(F.lit(71), *cols).cast("decimal(38,0)")).alias("h2"))
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two DataFrames hold the same multiset of rows (by fingerprint)."""
+    fa, fb = fingerprint(a).first(), fingerprint(b).first()
+    return tuple(fa) == tuple(fb)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.operators import carts, derive, events, hierarchy, orders
 from storelytics.runtime import run_dir
+from storelytics.sources import loading
 from storelytics.sources.store import StoreTables
 
 # Category tree walk in SQL, shared by the reference queries below.
@@ -413,8 +414,17 @@ def search_without_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return events.search_without_results(StoreTables(spark, base_dir).user_events)
 
 
-def expire_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return events.expire_events(StoreTables(spark, base_dir).user_events, days=365)
+def expire_events(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01 00:00:00",
+                  days: int = 365) -> DataFrame:
+    """Retention on a month-partitioned copy of the raw events (repeats kept):
+    the copy is written under a fresh folder, only the months that lose rows
+    are rewritten or removed, and the kept rows are read back."""
+    raw = StoreTables(spark, base_dir).user_events
+    path = f"{run_dir(spark, 'expire_events')}/events"
+    marker = loading.write_event_store(raw.withColumn("month", F.date_format("ts", "yyyy-MM")),
+                                       path)
+    loading.expire_store_months(spark, path, marker, as_of, days)
+    return spark.read.parquet(path).select(*raw.columns)
 
 
 EXPIRE_EVENTS_SQL = """

@@ -39,6 +39,12 @@ def test_matches_reference_sql(spark, duck, sf_dir, job, sql, ordered):
     assert_same_rows(actual, expected, ordered=ordered, context=job.__name__)
 
 
+def test_expire_events_job_with_short_retention(spark, duck, sf_dir):
+    kept = spark_rows(a.expire_events(spark, sf_dir, days=90))
+    expected = duck_rows(duck, a.EXPIRE_EVENTS_SQL.replace("365", "90"))
+    assert_same_rows(kept, expected, context="expire_events job (90)")
+
+
 def test_expire_events_short_retention(spark, duck, sf_dir):
     from storelytics.operators.events import expire_events
     from storelytics.sources.store import StoreTables

@@ -53,9 +53,7 @@ def test_load_product_catalog_accepts_unique_valid_documents(spark, duck, sf_dir
 def test_event_store_expiry_rewrites_only_losing_months(spark, sf_dir, tmp_path):
     t = StoreTables(spark, sf_dir)
     path = str(tmp_path / "store")
-    loading.write_event_store(loading.event_store_rows(t.user_events), path)
-    marker = str(tmp_path / "store" / "_created_by_this_job")
-    open(marker, "w").close()
+    marker = loading.write_event_store(loading.event_store_rows(t.user_events), path)
     before = spark.read.parquet(path)
     months_before = {r[0] for r in before.select("month").distinct().collect()}
     changed = loading.expire_store_months(spark, path, marker, days=90)

@@ -289,7 +289,8 @@ def purchase_components(purchased: DataFrame, max_iter: int = 100) -> DataFrame:
         if changed == 0:
             break
     user_labels = (edges.join(labels, "product_id").groupBy("user_id")
-                   .agg(F.min("label").alias("label")))
+                   .agg(F.min("label").alias("label"))).checkpoint(eager=True)
+    edges.unpersist()
     out = (user_labels.select(F.lit("user").alias("node_type"), F.col("user_id").alias("node_id"),
                               F.col("label").alias("component_id"))
            .unionByName(labels.select(F.lit("product").alias("node_type"),

@@ -63,6 +63,10 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         nxt = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt.persist()
         state.unpersist()
         state = nxt
+    # Keep the final state in the checkpoint folder and release the cache.
+    final = state.checkpoint(eager=True)
+    state.unpersist()
+    state = final
     # The last round only marked nodes whose pointer is now a root as done.
     target = state.select(F.col("id").alias("t_id"), F.col("seg").alias("t_seg"))
     out = state.join(target, state["ptr"] == target["t_id"], "left")

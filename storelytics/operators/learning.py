@@ -101,7 +101,7 @@ def score_carts(model: PipelineModel, features: DataFrame, split_at: str) -> Dat
 
 
 def interaction_strength(events: DataFrame, purchased: DataFrame,
-                         purchase_weight: float = 5.0) -> DataFrame:
+                         purchase_weight: float = 1.0) -> DataFrame:
     """Implicit feedback per (user, product): weighted purchase lines plus views."""
     views = (page_views(events).filter(F.col("user_id").isNotNull())
              .groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("views")))
@@ -113,7 +113,7 @@ def interaction_strength(events: DataFrame, purchased: DataFrame,
 
 
 def recommend_products(strength: DataFrame, products: DataFrame, k: int = 10, rank: int = 16,
-                       max_iter: int = 10, reg: float = 0.05, alpha: float = 2.0,
+                       max_iter: int = 10, reg: float = 0.05, alpha: float = 1.0,
                        seed: int = 7) -> DataFrame:
     """Top-k products per user from implicit-feedback ALS.
 

@@ -9,6 +9,7 @@ from storelytics.functions.text import normalize_term_py
 from storelytics.operators import derive, graph
 from storelytics.plans import analytics, derived, graphs
 from storelytics.sources.store import StoreTables
+from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 
 def test_product_rank_is_the_pagerank_fixed_point(spark, duck, sf_dir):
@@ -103,13 +104,47 @@ def test_search_without_results_matches_python(spark, duck, sf_dir):
     assert normalize_term_py("Wireless  Headphones ") == normalize_term_py("wireless headphones")
 
 
-def test_assign_shipping_uses_latest_address(spark, sf_dir):
-    out = derived.assign_shipping(spark, sf_dir)
-    rows = out.collect()
-    assert len(rows) == StoreTables(spark, sf_dir).store_orders.count()
-    for r in rows[:200]:
-        if r["expected_shipping_date"] is not None:
-            assert r["expected_delivery_date"] >= r["expected_shipping_date"]
+def test_assign_shipping_uses_latest_address(spark, duck, sf_dir):
+    expected = duck_rows(duck, """
+        WITH latest AS (
+          SELECT user_id, arg_max(shipping_address_id, (order_date, order_id)) AS addr
+          FROM store_orders WHERE user_id IS NOT NULL AND shipping_address_id IS NOT NULL
+          GROUP BY user_id)
+        SELECT o.order_id, o.user_id, l.addr,
+               CAST(o.order_date AS DATE) + CAST(CASE o.shipping_option
+                   WHEN 'standard' THEN 3 WHEN 'mid_tier' THEN 2 WHEN 'expedited' THEN 1
+                   WHEN 'overnight' THEN 1 END AS INTEGER),
+               CAST(o.order_date AS DATE) + CAST(CASE o.shipping_option
+                   WHEN 'standard' THEN 7 WHEN 'mid_tier' THEN 5 WHEN 'expedited' THEN 3
+                   WHEN 'overnight' THEN 1 END AS INTEGER)
+        FROM store_orders o LEFT JOIN latest l ON l.user_id = o.user_id""")
+    actual = spark_rows(derived.assign_shipping(spark, sf_dir))
+    assert_same_rows(actual, expected, context="assign_shipping")
+
+
+def test_recommendations_beat_chance_on_held_out_purchases(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from storelytics.operators import learning
+
+    # Scale 0.1: the smaller tables have too few products for a meaningful hit rate.
+    t = StoreTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    split = F.to_timestamp_ntz(F.lit("2025-10-01 00:00:00"))
+    early = t.store_orders.filter(F.col("order_date") < split)
+    late = t.store_orders.filter(F.col("order_date") >= split)
+    train = learning.interaction_strength(
+        t.user_events.filter(F.col("ts") < split), graph.purchase_edges(early, t.order_items))
+    recs = learning.recommend_products(train, t.products, k=10)
+    held = graph.purchase_edges(late, t.order_items).select("user_id", "product_id").distinct()
+    users = recs.select("user_id").distinct().join(held.select("user_id").distinct(), "user_id")
+    hits = recs.join(held, ["user_id", "product_id"]).select("user_id").distinct().count()
+    n_users = users.count()
+    n_products = t.products.count()
+    per_user = held.join(users, "user_id").groupBy("user_id").count().agg(F.avg("count")).first()[0]
+    chance = 1 - (1 - per_user / n_products) ** 10
+    assert n_users > 0 and hits / n_users > 3 * chance, (hits, n_users, chance)
 
 
 def test_co_purchase_rewrite_equals_path_count(spark):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from storelytics.operators import approx, graph, learning
 from storelytics.runtime import run_dir
 from storelytics.sources.store import StoreTables

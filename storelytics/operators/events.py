@@ -233,8 +233,8 @@ def browsing_paths(events: DataFrame, product_id: int | None = None) -> DataFram
     time span, not by the number of events."""
     v = (page_views(events).filter(F.col("user_id").isNotNull())
          .withColumn("bucket", F.date_trunc("hour", "ts")))
-    order = F.struct("ts", "event_id")
-    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "event_id")
+    order = F.struct("ts", "event_id", "product_id")
+    w = Window.partitionBy("user_id", "bucket").orderBy("ts", "event_id", "product_id")
     inside = (v.withColumn("to_product_id", F.lead("product_id").over(w))
               .filter(F.col("to_product_id").isNotNull())
               .select(F.col("product_id").alias("from_product_id"), "to_product_id"))

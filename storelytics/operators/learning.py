@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storelytics.operators.carts import cart_lines
 from storelytics.operators.events import page_views
+from storelytics.runtime import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = ("is_guest", "has_session", "lines", "units", "log_value", "hour", "weekday",
                     "prior_orders", "log_prior_orders")
@@ -120,6 +121,7 @@ def recommend_products(strength: DataFrame, products: DataFrame, k: int = 10, ra
     ALS factorises the user-product strength matrix in blocks distributed by
     user and by product; ``recommendForAllUsers`` scores users against
     product factors block by block and keeps a bounded top-k per user."""
+    ensure_checkpoint_dir(strength.sparkSession)
     als = ALS(userCol="uid", itemCol="pid", ratingCol="strength", implicitPrefs=True, rank=rank,
               maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
               nonnegative=True)

@@ -403,7 +403,8 @@ WITH v AS (
   WHERE event_type = 'page_view' AND user_id IS NOT NULL AND data.product_id IS NOT NULL),
 n AS (
   SELECT product_id AS from_product_id,
-         lead(product_id) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS to_product_id
+         lead(product_id) OVER (PARTITION BY user_id ORDER BY ts, event_id, product_id)
+           AS to_product_id
   FROM v)
 SELECT from_product_id, to_product_id, count(*) AS transitions
 FROM n WHERE to_product_id IS NOT NULL GROUP BY 1, 2

@@ -227,7 +227,7 @@ def lines_with_root_category(orders: DataFrame, order_items: DataFrame, products
              .join(counted, "order_id"))
     product_roots = (products.select("product_id", "category_id")
                      .join(roots, "category_id", "left")
-                     .select("product_id", "root_category"))
+                     .select("product_id", "category_id", "root_category"))
     return (lines.join(product_roots, "product_id", "left")
             .withColumn("month", F.date_format("order_date", "yyyy-MM")))
 
@@ -254,3 +254,26 @@ def top_products_by_category(lines: DataFrame, products: DataFrame, k: int = 3)
     return (top.join(products.select("product_id", "product_name"), "product_id", "left")
             .select("root_category", F.col("rank").cast("int").alias("rank"), "product_id",
                     "product_name", "revenue"))
+
+
+ROLLUP_LEVELS = {0: "category", 1: "root", 3: "month", 7: "all"}
+
+
+def revenue_rollup(lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Line revenue, units and distinct orders with subtotals: per month, root
+    category and direct category, per month and root, per month, and overall.
+
+    ``level`` names the subtotal ('category', 'root', 'month', 'all'), so a
+    NULL that means "unknown category" is never confused with a subtotal row.
+    One rollup aggregation; the category names come from the small category
+    dimension."""
+    names = categories.select("category_id", F.col("category_name").alias("category"))
+    named = lines.join(names, "category_id", "left")
+    agg = (named.rollup("month", "root_category", "category")
+           .agg(F.sum("subtotal").cast("decimal(20,2)").alias("revenue"),
+                F.sum("quantity").cast("bigint").alias("units"),
+                F.count_distinct("order_id").cast("bigint").alias("orders"),
+                F.grouping_id().alias("gid")))
+    level = F.coalesce(*[F.when(F.col("gid") == g, F.lit(n)) for g, n in ROLLUP_LEVELS.items()])
+    return agg.select(level.alias("level"), "month", "root_category", "category", "revenue",
+                      "units", "orders")

@@ -66,6 +66,28 @@ FROM lines GROUP BY month, root_category
 """
 
 
+def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = StoreTables(spark, base_dir)
+    return orders.revenue_rollup(_lines(t), t.categories)
+
+
+REVENUE_ROLLUP_SQL = f"""
+WITH {_ROOTS_CTE},
+named AS (
+  SELECT l.*, c.category_name AS category FROM lines l
+  LEFT JOIN products p ON p.product_id = l.product_id
+  LEFT JOIN categories c ON c.category_id = p.category_id),
+g AS (
+  SELECT month, root_category, category, CAST(sum(subtotal) AS DECIMAL(20,2)) AS revenue,
+         CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT order_id) AS orders,
+         GROUPING(month, root_category, category) AS gid
+  FROM named GROUP BY ROLLUP (month, root_category, category))
+SELECT CASE gid WHEN 0 THEN 'category' WHEN 1 THEN 'root' WHEN 3 THEN 'month' ELSE 'all' END
+         AS level, month, root_category, category, revenue, units, orders
+FROM g
+"""
+
+
 def top_products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = StoreTables(spark, base_dir)
     return orders.top_products_by_category(_lines(t), t.products, k=3)

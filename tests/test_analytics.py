@@ -11,6 +11,7 @@ CASES = [
     (a.category_paths, a.CATEGORY_PATHS_SQL, False),
     (a.revenue_by_category_month, a.REVENUE_BY_CATEGORY_MONTH_SQL, False),
     (a.top_products_by_category, a.TOP_PRODUCTS_BY_CATEGORY_SQL, False),
+    (a.revenue_rollup, a.REVENUE_ROLLUP_SQL, False),
     (a.customer_lifetime_summary, a.CUSTOMER_LIFETIME_SUMMARY_SQL, False),
     (a.return_rate_by_product, a.RETURN_RATE_BY_PRODUCT_SQL, False),
     (a.conversion_funnel_daily, a.CONVERSION_FUNNEL_DAILY_SQL, False),

@@ -67,3 +67,19 @@ def test_event_store_expiry_rewrites_only_losing_months(spark, sf_dir, tmp_path)
     assert set(changed) == months_before - months_after | {"2025-10"}
     with pytest.raises(PermissionError):
         loading.expire_store_months(spark, path, str(tmp_path / "missing"), days=30)
+
+
+def test_operators_run_over_the_event_store(spark, sf_dir, tmp_path):
+    from storelytics.operators import events
+
+    t = StoreTables(spark, sf_dir)
+    path = str(tmp_path / "events")
+    loading.write_event_store(loading.event_store_rows(t.user_events), path)
+    stored = loading.events_from_store(spark, path, first_month="2025-07")
+    assert stored.schema.simpleString() == t.user_events.schema.simpleString()
+    assert sorted(spark_rows(events.product_popularity(stored))) == \
+        sorted(spark_rows(events.product_popularity(t.user_events)))
+    assert spark_rows(events.recently_viewed(stored)) == \
+        spark_rows(events.recently_viewed(t.user_events))
+    plan = events.search_term_frequency(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "user_id" in plan and "PushedFilters" in plan

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.functions.columns import attach_one_row, counted_status
-from storelytics.operators.events import normalized_search_counts, page_views
+from storelytics.operators.events import normalized_search_counts, page_view_rows
 
 
 def approx_unique_viewers(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per viewed product: exact view count and an estimate of distinct viewers."""
-    return (page_views(events).groupBy("product_id")
+    return (page_view_rows(events).groupBy("product_id")
             .agg(F.count_distinct("event_id").cast("bigint").alias("view_count"),
                  F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_viewers")))
 

@@ -44,10 +44,22 @@ def distinct_events(events: DataFrame, condition: Column | None = None,
     return df.select(*[flat[c].alias(c) if c in flat else F.col(c) for c in cols]).distinct()
 
 
+def is_page_view() -> Column:
+    """A page_view event that names a product."""
+    return (F.col("event_type") == "page_view") & F.col("data.product_id").isNotNull()
+
+
 def page_views(events: DataFrame, *extra: str) -> DataFrame:
     """Distinct page_view events with a product."""
-    cond = (F.col("event_type") == "page_view") & F.col("data.product_id").isNotNull()
-    return distinct_events(events, cond, ("event_id", "user_id", "ts", "product_id") + extra)
+    return distinct_events(events, is_page_view(),
+                           ("event_id", "user_id", "ts", "product_id") + extra)
+
+
+def page_view_rows(events: DataFrame) -> DataFrame:
+    """Page-view rows with a product, projected but not deduplicated, for
+    aggregates that count distinct event ids and users themselves."""
+    return events.filter(is_page_view()).select(
+        "event_id", "user_id", "ts", F.col("data.product_id").alias("product_id"))
 
 
 def recently_viewed(events: DataFrame, user: int = 1, as_of: str = DEFAULT_AS_OF,
@@ -68,7 +80,7 @@ def recently_viewed(events: DataFrame, user: int = 1, as_of: str = DEFAULT_AS_OF
 def product_popularity(events: DataFrame, limit: int | None = None) -> DataFrame:
     """Per product: page views (distinct event_ids) and exact distinct viewers,
     most viewed first."""
-    out = (page_views(events).groupBy("product_id")
+    out = (page_view_rows(events).groupBy("product_id")
            .agg(F.count_distinct("event_id").alias("view_count"),
                 F.count_distinct("user_id").alias("unique_viewer_count"))
            .orderBy(F.col("view_count").desc(), "product_id"))
@@ -174,7 +186,7 @@ def late_event_profile(events: DataFrame) -> DataFrame:
 
 def daily_page_views(events: DataFrame) -> DataFrame:
     """Page views and distinct viewers per calendar day and product."""
-    return (page_views(events).groupBy(F.to_date("ts").alias("view_date"), "product_id")
+    return (page_view_rows(events).groupBy(F.to_date("ts").alias("view_date"), "product_id")
             .agg(F.count_distinct("event_id").cast("bigint").alias("views"),
                  F.count_distinct("user_id").cast("bigint").alias("viewers")))
 

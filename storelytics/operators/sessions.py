@@ -86,7 +86,10 @@ def session_state(sessions: DataFrame, carts: DataFrame, cart_items: DataFrame,
                               & F.col("user_id").isNotNull())
     cart = (open_carts.groupBy("user_id")
             .agg(F.max_by("cart_id", F.struct("created_at", "cart_id")).alias("cart_id")))
-    totals = cart_totals(cart_items, products)
+    # Only each user's open cart is valued, so its lines are selected before
+    # the distinct, the price join and the aggregation.
+    open_lines = cart_items.join(cart.select("cart_id"), "cart_id", "left_semi")
+    totals = cart_totals(open_lines, products)
     cart = (cart.join(totals, "cart_id", "left")
             .select("user_id", "cart_id",
                     F.coalesce("item_count", F.lit(0)).cast("bigint").alias("cart_lines"),

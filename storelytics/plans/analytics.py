@@ -45,6 +45,7 @@ lines AS (
 
 
 def category_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Root, depth and name path of every category."""
     t = StoreTables(spark, base_dir)
     return hierarchy.category_paths(t.categories)
 
@@ -55,6 +56,7 @@ def _lines(t: StoreTables) -> DataFrame:
 
 
 def revenue_by_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly line revenue, units and orders per root category."""
     return orders.revenue_by_category_month(_lines(StoreTables(spark, base_dir)))
 
 
@@ -67,6 +69,7 @@ FROM lines GROUP BY month, root_category
 
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly line revenue with subtotals by root category and category."""
     t = StoreTables(spark, base_dir)
     return orders.revenue_rollup(_lines(t), t.categories)
 
@@ -89,6 +92,7 @@ FROM g
 
 
 def top_products_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 3 products with the highest revenue in each root category."""
     t = StoreTables(spark, base_dir)
     return orders.top_products_by_category(_lines(t), t.products, k=3)
 
@@ -108,6 +112,7 @@ FROM ranked r LEFT JOIN products p ON p.product_id = r.product_id WHERE r.rank <
 
 
 def customer_lifetime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: completed orders, spend, refunds, net value, first and last order."""
     t = StoreTables(spark, base_dir)
     return orders.customer_lifetime_summary(t.users, t.store_orders, t.return_lines)
 
@@ -129,6 +134,7 @@ FROM users u LEFT JOIN o ON o.user_id = u.user_id LEFT JOIN r ON r.user_id = u.u
 
 
 def return_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product: delivered units, returned units and return rate."""
     t = StoreTables(spark, base_dir)
     return orders.return_rate_by_product(t.store_orders, t.order_items, t.return_lines)
 
@@ -150,6 +156,7 @@ FROM d LEFT JOIN r ON r.product_id = d.product_id WHERE d.delivered_units > 0
 
 
 def conversion_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: users who viewed, who added to cart, and who converted a cart."""
     t = StoreTables(spark, base_dir)
     return events.conversion_funnel_daily(t.user_events, t.carts)
 
@@ -169,6 +176,7 @@ FROM a GROUP BY day
 
 
 def abandoned_cart_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products left in abandoned carts with carts, units and value, most valuable first."""
     t = StoreTables(spark, base_dir)
     return carts.abandoned_cart_products(t.carts, t.cart_items, t.products)
 
@@ -184,6 +192,7 @@ GROUP BY l.product_id ORDER BY value DESC, l.product_id
 
 
 def device_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cart conversion rate per device over the 60 days before 2026-01-01."""
     return carts.device_conversion(StoreTables(spark, base_dir).carts)
 
 
@@ -201,6 +210,7 @@ FROM c
 
 
 def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers per first-purchase cohort and month since."""
     return orders.monthly_cohort_retention(StoreTables(spark, base_dir).store_orders)
 
 
@@ -220,6 +230,7 @@ GROUP BY 1, 2
 
 
 def repeat_purchase_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean days between consecutive orders for every user with at least two."""
     return orders.repeat_purchase_gaps(StoreTables(spark, base_dir).store_orders)
 
 
@@ -238,6 +249,7 @@ FROM o WHERE n >= 2
 
 
 def shipping_delay_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promised shipping and delivery lead times per month and shipping option."""
     return orders.shipping_delay_report(StoreTables(spark, base_dir).store_orders)
 
 
@@ -262,6 +274,7 @@ FROM g
 
 
 def payment_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose payments do not settle them, with the issue found."""
     t = StoreTables(spark, base_dir)
     return orders.payment_reconciliation(t.store_orders, t.payments)
 
@@ -293,6 +306,7 @@ FROM k WHERE issue IS NOT NULL
 
 
 def order_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose stored total, tax or fee disagrees with the recomputed amounts."""
     t = StoreTables(spark, base_dir)
     return derive.order_reconciliation(t.store_orders, t.order_items)
 
@@ -331,11 +345,13 @@ FROM k WHERE len(issues) > 0
 
 
 def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's lines total, tax, shipping fee and total recomputed from its lines."""
     t = StoreTables(spark, base_dir)
     return derive.order_totals(t.store_orders, t.order_items)
 
 
 def user_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: events by type, sessions, devices and first and last event."""
     return events.user_activity_profile(StoreTables(spark, base_dir).user_events)
 
 
@@ -355,6 +371,7 @@ FROM e GROUP BY user_id
 
 
 def late_event_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival delay of events per arrival day and lateness band."""
     return events.late_event_profile(StoreTables(spark, base_dir).user_events)
 
 
@@ -397,6 +414,7 @@ FROM v GROUP BY 1, 2
 
 
 def enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with its product's category, its session's device and page URL."""
     t = StoreTables(spark, base_dir)
     return events.enrich_events(t.user_events, t.products, t.categories, t.sessions)
 
@@ -416,6 +434,7 @@ LEFT JOIN sessions s ON s.session_id = e.session_id
 
 
 def browsing_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of next-view transitions between products over all users."""
     return events.browsing_paths(StoreTables(spark, base_dir).user_events)
 
 
@@ -434,6 +453,7 @@ FROM n WHERE to_product_id IS NOT NULL GROUP BY 1, 2
 
 
 def search_without_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised search terms that returned nothing at least once."""
     return events.search_without_results(StoreTables(spark, base_dir).user_events)
 
 

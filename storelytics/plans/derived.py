@@ -9,6 +9,7 @@ from storelytics.sources.store import StoreTables
 
 
 def price_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order line re-priced from today's products, with change flags."""
     t = StoreTables(spark, base_dir)
     return derive.price_order_lines(t.order_items, t.products)
 
@@ -23,6 +24,7 @@ FROM order_items i LEFT JOIN products p ON p.product_id = i.product_id
 
 
 def derive_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One payment record per order: its total and date, declined if cancelled."""
     return derive.derive_payments(StoreTables(spark, base_dir).store_orders)
 
 
@@ -35,9 +37,11 @@ FROM store_orders
 
 
 def assign_shipping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's latest user shipping address and expected shipping and delivery dates."""
     return derive.assign_shipping(StoreTables(spark, base_dir).store_orders)
 
 
 def sample_delivered_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An exact, reproducible 8% sample of delivered orders (seed 42)."""
     return derive.sample_delivered_orders(StoreTables(spark, base_dir).store_orders,
                                           fraction=0.08, seed=42)

@@ -26,6 +26,7 @@ def _purchased(t: StoreTables) -> DataFrame:
 
 
 def purchase_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PURCHASED edges: order lines per (user, product)."""
     return _purchased(StoreTables(spark, base_dir))
 
 
@@ -38,6 +39,7 @@ GROUP BY 1, 2
 
 
 def frequently_bought_with_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directed product pairs with the number of orders holding both."""
     return graph.frequently_bought_with_edges(StoreTables(spark, base_dir).order_items)
 
 
@@ -50,6 +52,7 @@ GROUP BY 1, 2
 
 
 def top_bought_with(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 3 heaviest bought-together edges leaving products named 'Headphone'."""
     t = StoreTables(spark, base_dir)
     return graph.top_bought_with(t.products, graph.frequently_bought_with_edges(t.order_items))
 
@@ -68,6 +71,7 @@ ORDER BY m.co_purchase_count DESC, m.product_id, m.other_product_id
 
 
 def viewed_then_purchased(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 products most bought by viewers of product 101, weighted by views."""
     t = StoreTables(spark, base_dir)
     return graph.viewed_then_purchased(t.user_events, _purchased(t), t.products, 101, 5)
 
@@ -86,6 +90,7 @@ ORDER BY s.strength DESC, s.product_id
 
 
 def also_viewed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 products most viewed by viewers of product 101, over view pairs."""
     t = StoreTables(spark, base_dir)
     return graph.also_viewed(t.user_events, t.products, 101, 10)
 
@@ -106,6 +111,7 @@ ORDER BY s.viewers DESC, s.product_id
 
 
 def graph_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User, Product and Category nodes in one table."""
     t = StoreTables(spark, base_dir)
     return graph.graph_nodes(t.users, t.products, t.categories)
 
@@ -122,6 +128,7 @@ WHERE category_name IS NOT NULL
 
 
 def belongs_to_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product-to-category edges."""
     t = StoreTables(spark, base_dir)
     return graph.belongs_to_edges(t.products, t.categories)
 
@@ -133,6 +140,7 @@ JOIN categories c ON c.category_id = p.category_id
 
 
 def interaction_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """VIEWED, ADDED_TO_CART and SEARCHED edges, one per event."""
     return graph.interaction_edges(StoreTables(spark, base_dir).user_events)
 
 
@@ -154,6 +162,7 @@ ORDER BY event_id, received_at, rel NULLS FIRST, user_id NULLS FIRST, product_id
 
 
 def order_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PLACED, CONTAINS and per-line PURCHASED edges."""
     t = StoreTables(spark, base_dir)
     return graph.order_edges(t.store_orders, t.order_items)
 
@@ -173,6 +182,8 @@ WHERE i.product_id IS NOT NULL AND o.user_id IS NOT NULL
 
 
 def induced_subgraph(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase edges among the 200 smallest user ids and 1,000 smallest product ids, first
+    5,000."""
     return graph.induced_subgraph(_purchased(StoreTables(spark, base_dir)))
 
 
@@ -187,11 +198,13 @@ ORDER BY e.user_id, e.product_id LIMIT 5000
 
 
 def product_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted PageRank of products in the bought-together graph."""
     t = StoreTables(spark, base_dir)
     return graph.product_rank(graph.frequently_bought_with_edges(t.order_items))
 
 
 def purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected groups of users and products linked by purchases."""
     return graph.purchase_components(_purchased(StoreTables(spark, base_dir)))
 
 

@@ -23,6 +23,7 @@ def _tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
 
 
 def check_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that break value-set, quantity, length or not-null rules, with the rules broken."""
     return quality.check_rows(_tables(spark, base_dir, AUDITED_TABLES))
 
 
@@ -81,6 +82,7 @@ SELECT * FROM s WHERE len(failed_rules) > 0
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duplicated key and unique-column values with their occurrences."""
     return quality.check_unique(_tables(spark, base_dir, KEYED_TABLES))
 
 
@@ -101,6 +103,7 @@ CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orphan references per foreign key with the number of rows holding them."""
     return quality.check_foreign_keys(_tables(spark, base_dir, KEYED_TABLES))
 
 
@@ -132,6 +135,7 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_fk_sql(*fk) for fk in (
 
 
 def check_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product documents that miss required fields or whose attributes are not a JSON object."""
     return quality.check_documents(StoreTables(spark, base_dir).product_catalog)
 
 
@@ -150,6 +154,7 @@ SELECT * FROM r WHERE len(failed_rules) > 0
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count of every table as stored."""
     return quality.table_row_counts(_tables(spark, base_dir, ALL_TABLES))
 
 
@@ -160,6 +165,7 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
 
 
 def load_store_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the relational exports with rule checks and quarantine; report counts per table."""
     exports = {n: f"{base_dir.rstrip('/')}/{n}.parquet" for n in RELATIONAL_TABLES}
     return loading.load_store_tables(spark, exports, run_dir(spark, "store_tables"))
 
@@ -234,6 +240,7 @@ FROM counts
 
 
 def load_product_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load valid product documents with unique ids as the catalog table."""
     path = f"{base_dir.rstrip('/')}/product_catalog.parquet"
     return loading.load_product_catalog(spark, path, run_dir(spark, "product_catalog"))
 

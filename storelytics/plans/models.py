@@ -12,18 +12,22 @@ CONVERSION_SPLIT = "2025-12-15 00:00:00"
 
 
 def approx_unique_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and approximate distinct viewers per product."""
     return approx.approx_unique_viewers(StoreTables(spark, base_dir).user_events)
 
 
 def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct active users and exact events per day."""
     return approx.approx_daily_active_users(StoreTables(spark, base_dir).user_events)
 
 
 def approx_order_value_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly order count and approximate median, 90th and 99th percentile totals."""
     return approx.approx_order_value_percentiles(StoreTables(spark, base_dir).store_orders)
 
 
 def approx_top_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised search terms with at least 1% of all searches."""
     return approx.approx_top_search_terms(StoreTables(spark, base_dir).user_events)
 
 

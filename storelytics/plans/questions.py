@@ -9,6 +9,8 @@ from storelytics.sources.store import StoreTables
 
 
 def customer_recency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's non-cancelled order count and days since the last one, as of 2026-01-01;
+    never-buyers last."""
     t = StoreTables(spark, base_dir)
     return orders.customer_recency(t.users, t.store_orders)
 
@@ -28,6 +30,7 @@ ORDER BY days_since_last_purchase ASC NULLS LAST, u.user_id
 
 
 def products_in_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products directly in the 'fashion' category (name matched ignoring case and accents)."""
     t = StoreTables(spark, base_dir)
     return catalog.products_in_category(t.products, t.categories, "fashion")
 
@@ -41,6 +44,8 @@ WHERE p.category_id IN (SELECT category_id FROM categories
 
 
 def catalog_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, colour and material attributes and the variants of 'fashion' documents, with
+    the match count."""
     t = StoreTables(spark, base_dir)
     return catalog.catalog_attributes(t.product_catalog, "fashion")
 
@@ -61,6 +66,7 @@ FROM d
 
 
 def products_with_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """'fashion' products with the material and style of their valid documents."""
     t = StoreTables(spark, base_dir)
     return catalog.products_with_attributes(t.products, t.categories, t.product_catalog, "fashion")
 
@@ -82,6 +88,7 @@ FROM core c LEFT JOIN docs d ON d.product_id = c.product_id
 
 
 def recently_viewed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User 1's five most recently viewed products in the six months before 2026-01-01."""
     t = StoreTables(spark, base_dir)
     return events.recently_viewed(t.user_events, user=1)
 
@@ -100,6 +107,7 @@ FROM m ORDER BY m.last_viewed DESC, m.product_id LIMIT 5
 
 
 def low_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products with fewer than 5 in stock and a known category, lowest stock first."""
     t = StoreTables(spark, base_dir)
     return catalog.low_stock(t.products, t.categories, 5)
 
@@ -113,6 +121,7 @@ ORDER BY p.stock_quantity, p.product_id
 
 
 def catalog_by_variant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """'fashion' documents with a blue or aqua-blue variant or a size L variant."""
     t = StoreTables(spark, base_dir)
     return catalog.catalog_by_variant(t.product_catalog)
 
@@ -128,6 +137,7 @@ SELECT product_id, variants, attributes, (SELECT count(*) FROM d) AS match_count
 
 
 def products_by_variant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id, name and price of 'fashion' products whose documents pass the variant filter."""
     t = StoreTables(spark, base_dir)
     return catalog.products_by_variant(t.products, t.categories, t.product_catalog)
 
@@ -145,6 +155,7 @@ WHERE p.category_id IN (SELECT category_id FROM categories
 
 
 def product_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and distinct viewers per product, most viewed first."""
     t = StoreTables(spark, base_dir)
     return events.product_popularity(t.user_events)
 
@@ -158,6 +169,7 @@ GROUP BY 1 ORDER BY view_count DESC, product_id
 
 
 def search_terms_by_daypart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User 1's searches per exact term and time of day, with the last search time."""
     t = StoreTables(spark, base_dir)
     return events.search_terms_by_daypart(t.user_events, user=1)
 
@@ -178,6 +190,7 @@ FROM p GROUP BY 1, 2 ORDER BY frequency DESC, search_term, time_of_day
 
 
 def search_term_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often user 1 searched each exact term."""
     t = StoreTables(spark, base_dir)
     return events.search_term_frequency(t.user_events, user=1)
 
@@ -192,6 +205,8 @@ GROUP BY 1 ORDER BY frequency DESC, search_term
 
 
 def cart_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cart with lines: owner, device, line count and value at today's prices, newest
+    first."""
     t = StoreTables(spark, base_dir)
     return carts.cart_summary(t.carts, t.cart_items, t.products)
 
@@ -210,6 +225,7 @@ ORDER BY c.created_at DESC, c.cart_id
 
 
 def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order lines and payments of user 'sarah', newest order first."""
     t = StoreTables(spark, base_dir)
     return orders.order_history(t.users, t.store_orders, t.order_items, t.payments, "sarah")
 
@@ -228,6 +244,7 @@ ORDER BY o.order_date DESC, o.order_id, i.order_item_id, p.payment_id
 
 
 def returned_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The returned lines of user 'sarah' with refunds and statuses, newest first."""
     t = StoreTables(spark, base_dir)
     return orders.returned_items(t.users, t.return_lines, t.products, "sarah")
 
@@ -243,6 +260,7 @@ ORDER BY r.return_date DESC, r.return_item_id
 
 
 def avg_days_between_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean days between consecutive non-cancelled orders of user 'sarah'."""
     t = StoreTables(spark, base_dir)
     return orders.avg_days_between_purchases(t.users, t.store_orders, "sarah")
 
@@ -260,6 +278,7 @@ FROM o
 
 
 def cart_abandonment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of carts created in the 30 days before 2026-01-01 that were not converted."""
     t = StoreTables(spark, base_dir)
     return carts.cart_abandonment(t.carts)
 
@@ -278,6 +297,8 @@ FROM a
 
 
 def co_purchased(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 3 products most bought by buyers of electronics named 'Headphone' (or of all
+    electronics when none is)."""
     t = StoreTables(spark, base_dir)
     purchased = graph.purchase_edges(t.store_orders, t.order_items)
     return graph.co_purchased(t.products, t.categories, purchased)

@@ -10,6 +10,7 @@ from storelytics.sources.store import StoreTables
 
 
 def cross_device_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 users with at least two devices, by restore links then sessions."""
     return sessions.cross_device_users(StoreTables(spark, base_dir).sessions)
 
 
@@ -29,6 +30,7 @@ def write_session_snapshot(spark: SparkSession, snapshot: DataFrame) -> DataFram
 
 
 def warm_session_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the active-session cache snapshot as of 2026-01-01."""
     t = StoreTables(spark, base_dir)
     return write_session_snapshot(spark, sessions.warm_session_cache(t.sessions))
 
@@ -55,6 +57,7 @@ FROM s
 
 
 def lookup_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's cached session from a fresh snapshot, with a hit flag and the snapshot size."""
     t = StoreTables(spark, base_dir)
     snapshot = write_session_snapshot(spark, sessions.warm_session_cache(t.sessions))
     return sessions.lookup_sessions(t.users, snapshot)
@@ -73,6 +76,7 @@ FROM users u LEFT JOIN s ON s.user_id = u.user_id
 
 
 def session_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every session's restore-chain root, depth and device switch."""
     return hierarchy.session_lineage(StoreTables(spark, base_dir).sessions)
 
 
@@ -96,6 +100,7 @@ LEFT JOIN sessions p ON p.session_id = s.restored_from_session_id
 
 
 def session_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user: latest session, open cart with value, recent views and last activity."""
     t = StoreTables(spark, base_dir)
     return sessions.session_state(t.sessions, t.carts, t.cart_items, t.products, t.user_events)
 

@@ -2,6 +2,7 @@
 
 from storelytics.functions.columns import (
     attach_one_row,
+    broadcast_if_small,
     counted_status,
     days_ago,
     div_half_up,
@@ -13,6 +14,7 @@ from storelytics.functions.text import normalize_search_term
 
 __all__ = [
     "attach_one_row",
+    "broadcast_if_small",
     "counted_status",
     "days_ago",
     "div_half_up",

@@ -72,3 +72,15 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     for name in one_row.columns:
         df = df.withColumn(name, one_row.select(name).scalar())
     return df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count shows at most
+    ``max_rows`` rows, else ``df`` unchanged so Spark shuffle-joins it.
+
+    Used for the selective side of a lookup (one user's orders, one product's
+    viewers): Spark estimates such a side from its whole source table and
+    would shuffle the big side of the join. The check reads at most
+    ``max_rows + 1`` rows of it."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

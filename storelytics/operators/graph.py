@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.functions.columns import attach_one_row, matches_ci_ai
+from storelytics.functions.columns import attach_one_row, broadcast_if_small, matches_ci_ai
 from storelytics.operators.events import page_views
 from storelytics.runtime import ensure_checkpoint_dir
 
@@ -109,8 +109,9 @@ def viewed_then_purchased(events: DataFrame, purchased: DataFrame, products: Dat
                           product_id: int = 101, k: int = 5) -> DataFrame:
     """What the viewers of a product bought: strength(o) = sum over users of
     (views of X) x [bought o], X excluded, top k."""
-    views_of_x = (viewed_edges(events).filter(F.col("product_id") == product_id)
-                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("vx")))
+    views_of_x = broadcast_if_small(
+        viewed_edges(events).filter(F.col("product_id") == product_id)
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("vx")))
     pairs = purchased.select("user_id", "product_id").distinct()
     scores = (pairs.filter(F.col("product_id") != product_id)
               .join(views_of_x, "user_id")
@@ -123,8 +124,9 @@ def also_viewed(events: DataFrame, products: DataFrame, product_id: int = 101,
     """What else the viewers of a product viewed: viewers(o) = sum over users
     of (views of X) x (views of o), X excluded, top k."""
     views = viewed_edges(events)
-    views_of_x = (views.filter(F.col("product_id") == product_id)
-                  .groupBy("user_id").agg(F.count(F.lit(1)).alias("vx")))
+    views_of_x = broadcast_if_small(
+        views.filter(F.col("product_id") == product_id)
+        .groupBy("user_id").agg(F.count(F.lit(1)).alias("vx")))
     per_user = (views.filter(F.col("product_id") != product_id)
                 .join(views_of_x.select("user_id"), "user_id", "left_semi")
                 .groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("vo")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.columns import (
     DEFAULT_AS_OF,
+    broadcast_if_small,
     counted_status,
     div_half_up,
     matches_ci_ai,
@@ -15,8 +16,10 @@ from storelytics.functions.columns import (
 
 
 def users_named(users: DataFrame, username: str) -> DataFrame:
-    """User ids whose username equals ``username`` ignoring case and accents."""
-    return users.filter(matches_ci_ai("username", username)).select("user_id")
+    """User ids whose username equals ``username`` ignoring case and accents,
+    broadcast when a size check shows they are few (the usual case), so the
+    tables joined to them are filtered in place."""
+    return broadcast_if_small(users.filter(matches_ci_ai("username", username)).select("user_id"))
 
 
 def counted_orders(orders: DataFrame) -> DataFrame:
@@ -82,16 +85,21 @@ def order_history(users: DataFrame, orders: DataFrame, order_items: DataFrame,
                   payments: DataFrame, username: str = "sarah") -> DataFrame:
     """A user's orders with each line and each payment, newest order first.
 
-    The user's orders are selected first; the joins to lines and payments then
-    run against a small side that adaptive execution broadcasts."""
+    The user's orders are selected first and, when a size check shows they are
+    few, broadcast, so the line and payment tables are scanned in place rather
+    than shuffled; a user with very many orders falls back to shuffle joins."""
     mine = (orders.join(users_named(users, username), "user_id", "left_semi")
             .select("order_id", "order_date", F.col("status").alias("order_status"),
                     "shipping_option", "total_amount", "tax_amount", "shipping_fee",
                     "expected_delivery_date"))
-    lines = order_items.select("order_id", "order_item_id", "product_name", "quantity",
-                               "unit_price", "subtotal")
-    pays = payments.select("order_id", "payment_id", "payment_method", "payment_status")
-    return (mine.join(lines, "order_id").join(pays, "order_id")
+    mine = broadcast_if_small(mine)
+    keys = mine.select("order_id")
+    lines = (order_items.select("order_id", "order_item_id", "product_name", "quantity",
+                                "unit_price", "subtotal")
+             .join(mine, "order_id"))
+    pays = (payments.select("order_id", "payment_id", "payment_method", "payment_status")
+            .join(keys, "order_id", "left_semi"))
+    return (lines.join(pays, "order_id")
             .orderBy(F.col("order_date").desc(), "order_id", "order_item_id", "payment_id")
             .select("order_id", "order_date", "order_status", "product_name", "quantity",
                     "unit_price", "subtotal", "payment_method", "payment_status",
@@ -103,7 +111,8 @@ def returned_items(users: DataFrame, return_lines: DataFrame, products: DataFram
                    username: str = "sarah") -> DataFrame:
     """A user's returned lines with refund, fee, statuses and reason, named by
     the product's current name; newest return first."""
-    mine = return_lines.join(users_named(users, username), "user_id", "left_semi")
+    mine = broadcast_if_small(
+        return_lines.join(users_named(users, username), "user_id", "left_semi"))
     return (mine.join(products.select("product_id", "product_name"), "product_id")
             .orderBy(F.col("return_date").desc(), "return_item_id")
             .select("return_id", "return_date", "return_status", "product_id",

@@ -35,10 +35,16 @@ class BatchVersionedTable:
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows as a new attempt of that batch."""
-        if df.isEmpty():
-            return
-        df.write.parquet(f"{self.path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
+        """Write one batch's rows as a new attempt of that batch (nothing for an
+        empty batch). The batch is cached for the two actions so its plan,
+        stateful operators included, runs once."""
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                df.write.parquet(
+                    f"{self.path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
+        finally:
+            df.unpersist()
 
     @staticmethod
     def _complete_attempt(jvm, fs, folder) -> str | None:

@@ -230,7 +230,7 @@ def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
 def start_recent_views(stream: DataFrame, out_path: str, checkpoint: str, k: int = 5,
                        trigger: dict | None = None) -> StreamingQuery:
     """Per-user recency-ordered set of the last k distinct viewed products."""
-    events = (event_time(stream).filter(F.col("user_id").isNotNull())
+    events = (event_time(stream)
               .select("user_id", "event_id", "event_type", "event_time",
                       F.col("data.product_id").alias("product_id"),
                       F.unix_micros("event_time").alias("t_us")))
@@ -245,7 +245,8 @@ def read_recent_views(spark: SparkSession, out_path: str, ttl_days: int = 7) ->
     event time minus ``ttl_days``."""
     rows = BatchVersionedTable(out_path).latest_batch_rows(spark, ["user_id"])
     newest = rows.agg(F.max("user_max_us").alias("t_max"))
-    kept = (attach_one_row(rows.filter(F.col("product_id").isNotNull()), newest)
+    kept = (attach_one_row(rows.filter(F.col("product_id").isNotNull()
+                                       & F.col("user_id").isNotNull()), newest)
             .filter(F.col("last_viewed_us") > F.col("t_max") - F.lit(ttl_days * st.DAY_US)))
     return kept.select("user_id", F.col("rank").cast("int"), "product_id",
                        _to_ntz(F.timestamp_micros("last_viewed_us")).alias("last_viewed"))

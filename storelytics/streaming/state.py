@@ -91,8 +91,10 @@ def recent_views_user(key, batches: Iterator[pd.DataFrame], state, k: int = 5):
     with a newer view, which carries its own time. State expires when the
     watermark passes the newest view by the retention period. Every change
     emits the user's whole list (or a marker row without products) together
-    with the user's latest event time."""
-    user_id = int(key[0])
+    with the user's latest event time. Anonymous events form one group with a
+    NULL user that only tracks the latest event time, so the retention horizon
+    is measured against every event in the stream."""
+    user_id = None if key[0] is None or pd.isna(key[0]) else int(key[0])
     if state.exists:
         items_json, user_max = state.get
         items = {int(p): int(t) for p, t in json.loads(items_json)}
@@ -108,6 +110,8 @@ def recent_views_user(key, batches: Iterator[pd.DataFrame], state, k: int = 5):
         if len(pdf):
             m = int(pdf["t_us"].max())
             user_max = m if user_max is None else max(user_max, m)
+        if user_id is None:
+            continue
         views = pdf[(pdf["event_type"] == "page_view") & pdf["product_id"].notna()]
         for p, t in zip(views["product_id"], views["t_us"]):
             p, t = int(p), int(t)

@@ -270,7 +270,10 @@ def purchase_components(purchased: DataFrame, max_iter: int = 100) -> DataFrame:
 
     Min-label propagation alternates user and product sides: a user takes the
     smallest label among its products, a product the smallest among its users.
-    It stops when no label changes; labels are checkpointed every round."""
+    Every label is the id of a product in the same component, so each round
+    also jumps a product's label to its label-product's label, which shortens
+    long paths geometrically instead of one hop per round. It stops when no
+    label changes; labels are checkpointed every round."""
     spark = purchased.sparkSession
     ensure_checkpoint_dir(spark)
     edges = purchased.select("user_id", "product_id").distinct().persist()
@@ -280,10 +283,13 @@ def purchase_components(purchased: DataFrame, max_iter: int = 100) -> DataFrame:
     for _ in range(max_iter):
         user_labels = (edges.join(labels, "product_id").groupBy("user_id")
                        .agg(F.min("label").alias("label")))
-        new = (edges.join(user_labels, "user_id").groupBy("product_id")
+        hop = (edges.join(user_labels, "user_id").groupBy("product_id")
                .agg(F.min("label").alias("cand"))
                .join(labels, "product_id")
-               .select("product_id", F.least("cand", "label").alias("label"))
+               .select("product_id", F.least("cand", "label").alias("label")))
+        jump = hop.select(F.col("product_id").alias("label"), F.col("label").alias("jumped"))
+        new = (hop.join(jump, "label", "left")
+               .select("product_id", F.least("label", F.coalesce("jumped", "label")).alias("label"))
                .checkpoint(eager=True))
         changed = (new.join(labels.withColumnRenamed("label", "old"), "product_id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())

@@ -164,3 +164,15 @@ def test_co_purchase_rewrite_equals_path_count(spark):
     none = graph.co_purchased(products, categories, purchased, name_contains="zzz",
                               fallback=False)
     assert none.count() == 0
+
+
+def test_components_on_a_long_path(spark):
+    # A path product 1 - user 1 - product 2 - user 2 - ... - product 40.
+    rows = [(u, u) for u in range(1, 40)] + [(u, u + 1) for u in range(1, 40)]
+    rows += [(100, 500), (101, 500), (101, 501)]
+    purchased = spark.createDataFrame([(u, p, 1) for u, p in rows],
+                                      "user_id long, product_id long, count long")
+    got = {(r[0], r[1]): r[2] for r in graph.purchase_components(purchased).collect()}
+    assert {v for (kind, _), v in got.items() if kind == "product" and _ <= 40} == {1}
+    assert got[("user", 39)] == 1
+    assert got[("product", 501)] == 500 and got[("user", 100)] == 500

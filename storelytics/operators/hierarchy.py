@@ -82,9 +82,47 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     return out.select(*cols)
 
 
+def resolve_shallow_chains(nodes: DataFrame, id_col: str, parent_col: str,
+                           name_col: str | None = None, sep: str = "/",
+                           levels: int = 3) -> DataFrame:
+    """``resolve_chains`` for forests that are normally shallow (category trees).
+
+    Walks up ``levels`` parents with plain lookups against the node table (a
+    plan that grows by one join per level, with no action per level), then
+    one count checks that every node reached its root. If any did not (a
+    deeper tree or a cycle), the general pointer-doubling walk answers
+    instead, so the result is the same either way."""
+    base = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"),
+                        (F.col(name_col) if name_col else F.lit(None).cast("string")).alias("name"))
+    known = base.select(F.col("id").alias("known_id"))
+    valid = (base.join(known, base["parent"] == known["known_id"], "left")
+             .select("id", F.col("known_id").alias("ptr"), "name"))
+    lookup = valid.select(F.col("id").alias("a_id"), F.col("ptr").alias("a_ptr"),
+                          F.col("name").alias("a_name"))
+    frame = valid.select("id", "ptr", F.col("id").alias("top"), F.lit(0).alias("depth"),
+                         F.col("name").alias("path"))
+    for _ in range(levels):
+        j = frame.join(lookup, frame["ptr"] == lookup["a_id"], "left")
+        up = F.col("ptr").isNotNull()
+        frame = j.select(
+            "id",
+            F.when(up, F.col("a_ptr")).alias("ptr"),
+            F.when(up, F.col("a_id")).otherwise(F.col("top")).alias("top"),
+            F.when(up, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
+            F.when(up, F.concat_ws(sep, "a_name", "path")).otherwise(F.col("path")).alias("path"))
+    frame = frame.persist()
+    if frame.filter(F.col("ptr").isNotNull()).limit(1).count() > 0:
+        frame.unpersist()
+        return resolve_chains(nodes, id_col, parent_col, name_col, sep)
+    cols = [F.col("id"), F.col("top").alias("root_id"), F.col("depth").cast("int").alias("depth")]
+    if name_col:
+        cols.append(F.col("path"))
+    return frame.select(*cols)
+
+
 def category_paths(categories: DataFrame) -> DataFrame:
     """Root id, depth and '/'-joined name path of every category."""
-    r = resolve_chains(categories, "category_id", "parent_category_id", "category_name")
+    r = resolve_shallow_chains(categories, "category_id", "parent_category_id", "category_name")
     return r.select(F.col("id").alias("category_id"), "root_id", "depth", "path")
 
 

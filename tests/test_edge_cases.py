@@ -206,3 +206,22 @@ def test_browsing_paths_cross_hour_boundaries(spark):
 
 def test_event_data_schema_is_declared():
     assert EVENT_DATA_DDL.startswith("struct<product_id:bigint")
+
+
+def test_shallow_tree_walk_falls_back_for_deep_chains_and_cycles(spark):
+    from storelytics.operators import hierarchy
+
+    # Made-up categories: a chain 1 <- 2 <- ... <- 8, a two-node cycle 20 <-> 21,
+    # a node leading into the cycle, and a parent that does not exist.
+    rows = [(1, "c1", None, None)] + [(i, f"c{i}", i - 1, None) for i in range(2, 9)]
+    rows += [(20, "x", 21, None), (21, "y", 20, None), (22, "z", 20, None), (30, "w", 99, None)]
+    cats = spark.createDataFrame(rows, SCHEMAS["categories"])
+    got = {r[0]: tuple(r[1:]) for r in hierarchy.category_paths(cats).collect()}
+    full = {r[0]: tuple(r[1:]) for r in hierarchy.resolve_chains(
+        cats, "category_id", "parent_category_id", "category_name").collect()}
+    assert got == full
+    assert got[8] == (1, 7, "c1/c2/c3/c4/c5/c6/c7/c8")
+    assert got[20] == got[22] == (None, None, None)
+    assert got[30] == (30, 0, "w")
+    shallow = spark.createDataFrame(rows[:3], SCHEMAS["categories"])
+    assert {r[0]: r[2] for r in hierarchy.category_paths(shallow).collect()} == {1: 0, 2: 1, 3: 2}

@@ -243,11 +243,17 @@ def lines_with_root_category(orders: DataFrame, order_items: DataFrame, products
 
 def revenue_by_category_month(lines: DataFrame) -> DataFrame:
     """Monthly line revenue, units and distinct orders per root category, from
-    ``lines_with_root_category`` output."""
-    return (lines.groupBy("month", "root_category")
-            .agg(F.sum("subtotal").cast("decimal(20,2)").alias("revenue"),
-                 F.sum("quantity").cast("bigint").alias("units"),
-                 F.count_distinct("order_id").cast("bigint").alias("orders")))
+    ``lines_with_root_category`` output.
+
+    Lines are first summed per (month, root, order), then those sums per
+    (month, root): the order count is the number of groups, so no separate
+    distinct aggregation is needed."""
+    per_order = (lines.groupBy("month", "root_category", "order_id")
+                 .agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units")))
+    return (per_order.groupBy("month", "root_category")
+            .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+                 F.sum("units").cast("bigint").alias("units"),
+                 F.count(F.lit(1)).cast("bigint").alias("orders")))
 
 
 def top_products_by_category(lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.columns import DEFAULT_AS_OF, attach_one_row, ts_lit
 from storelytics.operators.carts import cart_totals
-from storelytics.operators.events import page_views
+from storelytics.operators.events import page_view_rows
 
 SNAPSHOT_FIELDS = ("session_id", "user_id", "device_type", "last_active_at", "expires_at",
                    "restored_from_session_id", "status")
@@ -78,9 +78,11 @@ def session_state(sessions: DataFrame, carts: DataFrame, cart_items: DataFrame,
     """Per-user restore record: latest session and device, open cart with its
     line count and value, the last ``recent`` distinct viewed products and
     the last activity time."""
-    latest = latest_session_per_user(sessions).select("user_id", "session_id", "device_type")
-    last_session_activity = sessions.groupBy("user_id").agg(
-        F.max("last_active_at").alias("s_last"))
+    key = F.struct(F.col("last_active_at").isNotNull(), "last_active_at", "session_id")
+    latest = (sessions.groupBy("user_id")
+              .agg(F.max_by(F.struct("session_id", "device_type"), key).alias("s"),
+                   F.max("last_active_at").alias("s_last"))
+              .select("user_id", "s.session_id", "s.device_type", "s_last"))
     open_carts = carts.filter((F.col("is_active") == F.lit(True))
                               & ~F.coalesce(F.col("converted_to_order"), F.lit(False))
                               & F.col("user_id").isNotNull())
@@ -94,7 +96,8 @@ def session_state(sessions: DataFrame, carts: DataFrame, cart_items: DataFrame,
             .select("user_id", "cart_id",
                     F.coalesce("item_count", F.lit(0)).cast("bigint").alias("cart_lines"),
                     F.coalesce("total_amount", F.lit(0).cast("decimal(20,2)")).alias("cart_total")))
-    views = (page_views(events).filter(F.col("user_id").isNotNull())
+    # A latest time is the same with or without replays, so raw rows suffice.
+    views = (page_view_rows(events).filter(F.col("user_id").isNotNull())
              .groupBy("user_id", "product_id").agg(F.max("ts").alias("last_ts")))
     w = Window.partitionBy("user_id").orderBy(F.col("last_ts").desc(), "product_id")
     recent_views = (views.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= recent)
@@ -103,7 +106,7 @@ def session_state(sessions: DataFrame, carts: DataFrame, cart_items: DataFrame,
                     .select("user_id", F.col("l.product_id").alias("recent_products")))
     last_event = (events.filter(F.col("user_id").isNotNull()).groupBy("user_id")
                   .agg(F.max("ts").alias("e_last")))
-    return (latest.join(last_session_activity, "user_id")
+    return (latest
             .join(cart, "user_id", "left")
             .join(recent_views, "user_id", "left")
             .join(last_event, "user_id", "left")

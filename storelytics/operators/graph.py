@@ -242,23 +242,30 @@ def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     if n == 0:
         return nodes.select(F.col("id").alias("product_id"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    has_out = out_w.select(F.col("src").alias("id"))
+    # Rank held by nodes without out-edges is spread evenly; the bought-together
+    # graph is symmetric, so usually there are none and the term is skipped.
+    sinks = nodes.join(has_out, "id", "left_anti").persist()
+    with_sinks = sinks.limit(1).count() > 0
     for _ in range(max_iter):
-        dangling = (ranks.join(has_out, "id", "left").filter(F.col("has_out").isNull())
-                    .agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dangling")))
         contrib = (edges.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        new = (attach_one_row(nodes.join(contrib, "id", "left"), dangling)
-               .select("id", (F.lit((1 - damping) / n)
-                              + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                                  + F.col("dangling") / F.lit(n))).alias("rank")))
-        new = new.checkpoint(eager=True)
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
-                 .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("d"))
-                 .first()["d"])
-        ranks = new
+                   .groupBy(F.col("dst").alias("id"))
+                   .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        spread = F.lit(0.0)
+        if with_sinks:
+            mass = sinks.join(ranks, "id").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("m"))
+            spread = mass.select("m").scalar() / F.lit(n)
+        step = (nodes.join(contrib, "id", "left")
+                .select("id", (F.lit((1 - damping) / n)
+                               + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + spread))
+                        .alias("rank"))
+                .join(ranks.withColumnRenamed("rank", "old"), "id")
+                .checkpoint(eager=True))
+        delta = step.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks = step.select("id", "rank")
         if delta is not None and delta < tol:
             break
+    sinks.unpersist()
     edges.unpersist()
     nodes.unpersist()
     return ranks.select(F.col("id").alias("product_id"), "rank")

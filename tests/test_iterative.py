@@ -176,3 +176,22 @@ def test_components_on_a_long_path(spark):
     assert {v for (kind, _), v in got.items() if kind == "product" and _ <= 40} == {1}
     assert got[("user", 39)] == 1
     assert got[("product", 501)] == 500 and got[("user", 100)] == 500
+
+
+def test_product_rank_spreads_rank_of_sink_nodes(spark):
+    edges = [(1, 2, 1), (2, 3, 2), (3, 1, 1), (1, 3, 1), (3, 4, 1)]  # product 4 has no out-edge
+    df = spark.createDataFrame(edges, "product_id long, other_product_id long, "
+                                      "co_purchase_count long")
+    nodes = [1, 2, 3, 4]
+    out = {a: sum(w for x, _, w in edges if x == a) for a in nodes}
+    rank = {v: 0.25 for v in nodes}
+    for _ in range(1000):
+        sink = sum(rank[v] for v in nodes if v not in {a for a, _, _ in edges})
+        nxt = {v: 0.15 / 4 + 0.85 * sink / 4 for v in nodes}
+        for a, b, w in edges:
+            nxt[b] += 0.85 * rank[a] * w / out[a]
+        rank = nxt
+    got = {r["product_id"]: r["rank"] for r in graph.product_rank(df).collect()}
+    assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
+    for v in nodes:
+        assert math.isclose(got[v], rank[v], rel_tol=1e-4), v

@@ -10,7 +10,7 @@ from storelytics.runtime import run_dir
 from storelytics.sources import loading
 from storelytics.sources.store import StoreTables
 
-# Category tree walk in SQL, shared by the reference queries below.
+# Category tree walk in SQL, shared by the SQL statements below.
 CATEGORY_PATHS_SQL = """
 WITH RECURSIVE walk(category_id, cur, parent, depth, path, visited) AS (
   SELECT category_id, category_id, parent_category_id, 0, category_name, [category_id]

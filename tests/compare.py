@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB reference SQL."""
+"""Row comparison between Spark results and SQL statements run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reporting jobs against their reference SQL at scale 0.01."""
+"""Reporting jobs against the SQL statement of their answer at scale 0.01."""
 
 from __future__ import annotations
 
@@ -33,10 +33,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf_dir, job, sql, ordered):
+def test_matches_sql(spark, duck, sf_dir, job, sql, ordered):
     actual = spark_rows(job(spark, sf_dir))
     expected = duck_rows(duck, sql)
-    assert expected, "reference returned no rows; the comparison would prove nothing"
+    assert expected, "the SQL statement returned no rows; the comparison would prove nothing"
     assert_same_rows(actual, expected, ordered=ordered, context=job.__name__)
 
 

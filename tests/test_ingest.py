@@ -1,4 +1,4 @@
-"""Loads, exports and audits against reference SQL and round-trip laws."""
+"""Loads, exports and audits against the SQL statement of their answer and round-trip laws."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf_dir, job, sql):
+def test_matches_sql(spark, duck, sf_dir, job, sql):
     actual = spark_rows(job(spark, sf_dir))
     expected = duck_rows(duck, sql)
     assert expected

@@ -1,4 +1,4 @@
-"""The business questions against their reference SQL at scale 0.01."""
+"""The business questions against the SQL statement of their answer at scale 0.01."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from storelytics.plans import questions as q
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
-# (job, reference SQL, whether the row order is part of the answer)
+# (job, SQL statement of its answer, whether the row order is part of the answer)
 CASES = [
     (q.customer_recency, q.CUSTOMER_RECENCY_SQL, True),
     (q.products_in_category, q.PRODUCTS_IN_CATEGORY_SQL, False),
@@ -29,10 +29,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf_dir, job, sql, ordered):
+def test_matches_sql(spark, duck, sf_dir, job, sql, ordered):
     actual = spark_rows(job(spark, sf_dir))
     expected = duck_rows(duck, sql)
-    assert expected, "reference returned no rows; the comparison would prove nothing"
+    assert expected, "the SQL statement returned no rows; the comparison would prove nothing"
     assert_same_rows(actual, expected, ordered=ordered, context=job.__name__)
 
 

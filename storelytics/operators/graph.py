@@ -73,13 +73,15 @@ def co_purchased(products: DataFrame, categories: DataFrame, purchased: DataFram
                .filter(F.col("name_match")
                        | ((F.col("any_match") == 0) & F.lit(bool(fallback))))
                .select("product_id", F.lit(1).alias("is_target")))
-    pairs = purchased.select("user_id", "product_id").distinct()
-    per_user = (pairs.join(targets, "product_id")
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("t")))
-    scores = (pairs.join(per_user, "user_id")
-              .join(targets, "product_id", "left")
+    flagged = (purchased.select("user_id", "product_id").distinct()
+               .join(targets, "product_id", "left")
+               .select("user_id", "product_id",
+                       F.coalesce("is_target", F.lit(0)).alias("is_target")))
+    per_user = (flagged.groupBy("user_id").agg(F.sum("is_target").alias("t"))
+                .filter(F.col("t") > 0))
+    scores = (flagged.join(per_user, "user_id")
               .groupBy("product_id")
-              .agg(F.sum(F.col("t") - F.coalesce("is_target", F.lit(0))).alias("co_purchase_count")))
+              .agg(F.sum(F.col("t") - F.col("is_target")).alias("co_purchase_count")))
     return _top_k(scores, "co_purchase_count", products, k)
 
 

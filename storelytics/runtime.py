@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "storelytics", master: str | None = None,
@@ -78,3 +78,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(spark)}/storelytics/_rdd_checkpoints")
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    The files survive lost executors, and reading them back cuts the lineage
+    and resets Spark's size estimates, which otherwise grow with every round of
+    an iterative job."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

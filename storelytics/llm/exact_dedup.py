@@ -15,11 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storelytics.runtime import materialize
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def text_digest(text: pa.Array) -> pa.Array:
     """SHA-256 (lower-case hex) of each text with A-Z in lower case; NULL counts as empty."""
     return pa.array([hashlib.sha256((t or b"").lower()).hexdigest()

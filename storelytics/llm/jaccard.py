@@ -10,7 +10,8 @@ taken in blocks of columns, and pairs leave as soon as their sizes rule them out
    documents. Very frequent shingles come last in the order.
 2. Every set carries the parity of its shingles in 1,024 bits. Two sets differ in
    at least as many shingles as their parities in bits, so a pair whose parities
-   differ more than its sizes allow is left out.
+   differ more than its sizes allow is left out. Large sets have 16,384 more bits,
+   which are compared once their pairs are known.
 3. For the pairs that remain the overlap is counted over all columns.
 
 Documents with equal sets are one row of the matrix. In a large group of near
@@ -33,6 +34,8 @@ from storelytics.operators.components import connected_components
 from storelytics.runtime import materialize
 
 _PARITY_LONGS = 16
+#: Sets of so many shingles also carry their parities in so many longs.
+_LARGE, _LARGE_LONGS = 1000, 256
 _FILTER_BITS = 26
 
 
@@ -79,7 +82,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: str = "0.
     sets = materialize(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
                        .mapInArrow(_first_block(words, limit, last),
                                    "doc_id long, text_key long, n_shingles long, set_key long, "
-                                   "parity array<long>, first array<long>"), "shingle-sets")
+                                   "parity array<long>, large_parity array<long>, "
+                                   "first array<long>"), "shingle-sets")
     some = sets.where("n_shingles > 0")
     columns = (some.select("set_key", F.explode("first").alias("shingle")))
     shared = (columns.groupBy("shingle")
@@ -90,7 +94,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: str = "0.
     sizes = materialize(
         some.join(keys, "set_key").groupBy("set_key", "weight")
         .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"),
-             F.first("parity").alias("parity")), "set-sizes")
+             F.first("parity").alias("parity"), F.first("large_parity").alias("large_parity")),
+        "set-sizes")
 
     # Each set against the most typical one of its columns.
     weighted = columns.join(sizes.select("set_key", "weight"), "set_key")
@@ -150,14 +155,13 @@ def _first_block(words: int, limit: Fraction, last: np.ndarray):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, parities, firsts = [], [], [], []
+            sizes, keys, parities, large, firsts = [], [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 n = len(s)
                 sizes.append(n)
                 keys.append(int(np.bitwise_xor.reduce(s * s * np.uint64(2) + s) if n else 0))
-                bits = np.bincount((s & np.uint64(64 * _PARITY_LONGS - 1)).astype(np.int64),
-                                   minlength=64 * _PARITY_LONGS) & 1
-                parities.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                parities.append(_parity(s, _PARITY_LONGS))
+                large.append(_parity(s, _LARGE_LONGS) if n >= _LARGE else np.empty(0, np.int64))
                 if len(ordered):
                     at = np.minimum(np.searchsorted(ordered, s), len(ordered) - 1)
                     rank = np.where(ordered[at] == s, order[at] + 1, 0)
@@ -165,12 +169,19 @@ def _first_block(words: int, limit: Fraction, last: np.ndarray):
                 firsts.append(s[:n - _at_least(limit * n) + 1 if n else 0].view(np.int64))
             yield pa.record_batch(
                 [batch.column(0).cast(pa.int64()), batch.column(2), pa.array(sizes, pa.int64()),
-                 pa.array(np.array(keys, np.uint64).view(np.int64)), _lists(parities), _lists(firsts)],
-                names=["doc_id", "text_key", "n_shingles", "set_key", "parity", "first"])
+                 pa.array(np.array(keys, np.uint64).view(np.int64)), _lists(parities), _lists(large),
+                 _lists(firsts)],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "parity", "large_parity", "first"])
 
     return rows
 
 
+def _parity(shingles: np.ndarray, longs: int) -> np.ndarray:
+    """The parity of the number of shingles that fall on each of ``64 * longs`` bits."""
+    bits = np.bincount((shingles & np.uint64(64 * longs - 1)).astype(np.int64), minlength=64 * longs)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     values = np.concatenate(rows) if rows else np.empty(0, np.int64)
@@ -182,15 +193,17 @@ def _at_least(value: Fraction) -> int:
 
 
 def _may_link(limit: Fraction) -> Column:
-    """Whether sizes and parities of the sets a and b allow the similarity.
-
-    Similar sets differ in at most ``(1 - t) / (1 + t)`` of the sum of their sizes."""
-    total = F.col("size_a") + F.col("size_b")
+    """Whether sizes and parities of the sets a and b allow the similarity."""
     apart = sum((F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k]))
                  for k in range(_PARITY_LONGS)), F.lit(0))
+    return ((F.least("size_a", "size_b") * limit.denominator
+             >= F.greatest("size_a", "size_b") * limit.numerator) & _near_enough(apart, limit))
+
+
+def _near_enough(apart: Column, limit: Fraction) -> Column:
+    """Similar sets differ in at most ``(1 - t) / (1 + t)`` of the sum of their sizes."""
     num, den = limit.numerator, limit.denominator
-    return ((F.least("size_a", "size_b") * den >= F.greatest("size_a", "size_b") * num)
-            & (apart * (den + num) <= total * (den - num)))
+    return apart * (den + num) <= (F.col("size_a") + F.col("size_b")) * (den - num)
 
 
 def _linked(spark: SparkSession, docs: DataFrame, words: int, limit: Fraction, sizes: DataFrame,
@@ -199,7 +212,12 @@ def _linked(spark: SparkSession, docs: DataFrame, words: int, limit: Fraction, s
 
     The sets are built again from the texts that are needed. A bitmap of fixed
     size picks them while reading; a join then drops the few it lets through."""
-    pairs = materialize(pairs, "set-pairs")
+    side = [sizes.select(F.col("set_key").alias(x), F.col("size").alias(f"size_{x}"),
+                         F.col("large_parity").alias(f"large_{x}")) for x in "ab"]
+    apart = F.aggregate(F.zip_with("large_a", "large_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, n: total + F.coalesce(n, F.lit(0)))
+    pairs = materialize(pairs.join(side[0], "a").join(side[1], "b").where(_near_enough(apart, limit))
+                        .select("a", "b"), "set-pairs")
     needed = (pairs.select(F.col("a").alias("set_key"))
               .unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
               .join(sizes, "set_key").select("set_key", "text_key"))

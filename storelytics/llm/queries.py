@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelytics.llm import exact_dedup, jaccard, mixing, packing, quality
+from storelytics.llm import exact_dedup, jaccard, line_dedup, mixing, packing, quality, warc
+from storelytics.runtime import run_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,17 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens packed into sequences of at most 1,024."""
     return packing.pack_documents(_table(spark, base_dir, "documents"), packing.default_tokenizer())
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that many documents repeat, as a digest."""
+    kept = line_dedup.drop_repeated_lines(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", line_dedup.sha256("text").alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    path = run_dir(spark, "page-archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -39,12 +39,12 @@ _LARGE, _LARGE_LONGS = 1000, 256
 _FILTER_BITS = 26
 
 
-def frequent_shingles(docs: DataFrame, words: int, share: float = 1e-3,
+def frequent_shingles(docs: DataFrame, words: int, share: float = 2e-4,
                       most: int = 1 << 17) -> np.ndarray:
     """Shingles found in a large share of documents, the rarest first.
 
-    A shingle is counted where at least ``share`` of a batch of documents (and
-    three) have it. At most ``most`` are returned, 8 bytes each. They only
+    A shingle is counted where at least ``share`` of a batch of documents, and
+    three of them, have it. At most ``most`` are returned, 8 bytes each. They only
     order the columns: which pairs are found does not depend on them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,14 +85,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: str = "0.
                                    "parity array<long>, large_parity array<long>, "
                                    "first array<long>"), "shingle-sets")
     some = sets.where("n_shingles > 0")
-    columns = (some.select("set_key", F.explode("first").alias("shingle")))
-    shared = (columns.groupBy("shingle")
-              .agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"),
-                   F.count("*").alias("n")).where("low < high"))
+    columns = some.select("set_key", F.explode("first").alias("shingle"))
+    shared = (columns.groupBy("shingle").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
+              .where("low < high").select("shingle"))
     columns = materialize(columns.join(shared, "shingle").distinct(), "shared-columns")
-    keys = columns.groupBy("set_key").agg(F.sum("n").alias("weight"))
+    # The more of a set's first block others share, the more typical it is.
+    weights = columns.groupBy("set_key").agg(F.count("*").alias("weight"))
     sizes = materialize(
-        some.join(keys, "set_key").groupBy("set_key", "weight")
+        some.join(weights, "set_key").groupBy("set_key", "weight")
         .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size"),
              F.first("parity").alias("parity"), F.first("large_parity").alias("large_parity")),
         "set-sizes")
@@ -110,12 +110,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: str = "0.
     groups = materialize(connected_components(links, "a", "b"), "near-groups")
 
     # Sets of one column that are still apart, unless the column holds just two.
-    placed = (columns.where("n > 2").select("shingle", "set_key")
+    placed = (columns
               .join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
               .withColumn("component", F.coalesce("component", "set_key")))
     apart = (placed.groupBy("shingle")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                  F.count("*").alias("n")).where("low < high AND n > 2").select("shingle"))
     placed = materialize(placed.join(apart, "shingle").join(
         sizes.select("set_key", "size", "parity"), "set_key"), "columns-apart")
     left, right = (placed.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelytics.llm import exact_dedup, jaccard, line_dedup, mixing, packing, quality, warc
+from storelytics.llm import (
+    exact_dedup,
+    jaccard,
+    line_dedup,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    substring_dedup,
+    url_filter,
+    warc,
+)
 from storelytics.runtime import run_dir
 
 
@@ -52,3 +63,18 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     warc.write_archives(_table(spark, base_dir, "pages"), path)
     return warc.read_archives(spark, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages the address rules allow or block."""
+    return url_filter.judge_pages(_table(spark, base_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages that an earlier document has too."""
+    return substring_dedup.repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"))

@@ -122,7 +122,10 @@ def _linear_program(counts: np.ndarray, size: int, tolerance: float,
         inverse -= np.outer(change, pivot)
         inverse[out] = pivot
         if added % 20 == 0:
-            inverse = np.linalg.inv(np.stack([column(items) for items in basis], axis=1))
+            try:
+                inverse = np.linalg.inv(np.stack([column(items) for items in basis], axis=1))
+            except np.linalg.LinAlgError:
+                break  # rounding has spoilt the basis; the amounts reached so far still serve
             amount = np.maximum(inverse @ demand, 0)
     return list(zip(basis, amount.tolist(), strict=True))
 

@@ -80,12 +80,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
 
     Used for the selective side of a lookup (one user's orders, one product's
     viewers): Spark estimates such a side from its whole source table and
-    would shuffle the big side of the join. The check reads at most
-    ``max_rows + 1`` rows of it; a side that passes is kept cached (it is
-    small), so the query that follows does not compute it again."""
-    cached = df.persist()
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    would shuffle the big side of the join. The check counts at most
+    ``max_rows + 1`` rows. Nothing is cached: a later call sees the tables as
+    they are then."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

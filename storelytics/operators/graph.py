@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelytics.functions.columns import attach_one_row, broadcast_if_small, matches_ci_ai
+from storelytics.operators.components import connected_components
 from storelytics.operators.events import page_views
-from storelytics.runtime import ensure_checkpoint_dir
+from storelytics.runtime import materialize
 
 
 def purchase_edges(orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -229,10 +230,9 @@ def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     largest relative change falls below ``tol`` (the remaining error is about
     damping / (1 - damping) times that). Edge weights are normalised once and
     cached. Each round reads the previous ranks twice, so an uncut plan would
-    double every round; the rank table is therefore checkpointed to the shared
-    folder every round."""
-    spark = fbw_edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    double every round; the rank table is therefore written to the shared
+    folder every round. Raises ``RuntimeError`` if the ranks have not settled
+    after ``max_iter`` rounds."""
     e = fbw_edges.select(F.col("product_id").alias("src"), F.col("other_product_id").alias("dst"),
                          F.col("co_purchase_count").cast("double").alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -243,7 +243,7 @@ def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("product_id"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
     has_out = out_w.select(F.col("src").alias("id"))
     # Rank held by nodes without out-edges is spread evenly; the bought-together
     # graph is symmetric, so usually there are none and the term is skipped.
@@ -257,60 +257,31 @@ def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
         if with_sinks:
             mass = sinks.join(ranks, "id").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("m"))
             spread = mass.select("m").scalar() / F.lit(n)
-        step = (nodes.join(contrib, "id", "left")
+        step = materialize(nodes.join(contrib, "id", "left")
                 .select("id", (F.lit((1 - damping) / n)
                                + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + spread))
                         .alias("rank"))
-                .join(ranks.withColumnRenamed("rank", "old"), "id")
-                .checkpoint(eager=True))
+                .join(ranks.withColumnRenamed("rank", "old"), "id"), "product-rank")
         delta = step.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = step.select("id", "rank")
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"product ranks did not settle within {max_iter} rounds")
     sinks.unpersist()
     edges.unpersist()
     nodes.unpersist()
     return ranks.select(F.col("id").alias("product_id"), "rank")
 
 
-def purchase_components(purchased: DataFrame, max_iter: int = 100) -> DataFrame:
+def purchase_components(purchased: DataFrame) -> DataFrame:
     """Connected components of the bipartite user-product purchase graph;
     component_id is the smallest product id in the component.
 
-    Min-label propagation alternates user and product sides: a user takes the
-    smallest label among its products, a product the smallest among its users.
-    Every label is the id of a product in the same component, so each round
-    also jumps a product's label to its label-product's label, which shortens
-    long paths geometrically instead of one hop per round. It stops when no
-    label changes; labels are checkpointed every round."""
-    spark = purchased.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = purchased.select("user_id", "product_id").distinct().persist()
-    labels = (edges.select("product_id").distinct()
-              .select("product_id", F.col("product_id").alias("label"))).checkpoint(eager=True)
-    user_labels = None
-    for _ in range(max_iter):
-        user_labels = (edges.join(labels, "product_id").groupBy("user_id")
-                       .agg(F.min("label").alias("label")))
-        hop = (edges.join(user_labels, "user_id").groupBy("product_id")
-               .agg(F.min("label").alias("cand"))
-               .join(labels, "product_id")
-               .select("product_id", F.least("cand", "label").alias("label")))
-        jump = hop.select(F.col("product_id").alias("label"), F.col("label").alias("jumped"))
-        new = (hop.join(jump, "label", "left")
-               .select("product_id", F.least("label", F.coalesce("jumped", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "product_id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    user_labels = (edges.join(labels, "product_id").groupBy("user_id")
-                   .agg(F.min("label").alias("label"))).checkpoint(eager=True)
-    edges.unpersist()
-    out = (user_labels.select(F.lit("user").alias("node_type"), F.col("user_id").alias("node_id"),
-                              F.col("label").alias("component_id"))
-           .unionByName(labels.select(F.lit("product").alias("node_type"),
-                                      F.col("product_id").alias("node_id"),
-                                      F.col("label").alias("component_id"))))
-    return out
+    Products order before users, so the smallest node of a component is its
+    smallest product (see ``connected_components``)."""
+    product = F.struct(F.lit(0).alias("user"), F.col("product_id").alias("id"))
+    user = F.struct(F.lit(1).alias("user"), F.col("user_id").alias("id"))
+    groups = connected_components(purchased.select(product.alias("src"), user.alias("dst")))
+    return groups.select(F.when(F.col("node.user") == 1, "user").otherwise("product").alias("node_type"),
+                         F.col("node.id").alias("node_id"), F.col("component.id").alias("component_id"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelytics.runtime import ensure_checkpoint_dir
+from storelytics.runtime import ensure_checkpoint_dir, materialize
 
 
 def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
@@ -110,9 +110,8 @@ def resolve_shallow_chains(nodes: DataFrame, id_col: str, parent_col: str,
             F.when(up, F.col("a_id")).otherwise(F.col("top")).alias("top"),
             F.when(up, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
             F.when(up, F.concat_ws(sep, "a_name", "path")).otherwise(F.col("path")).alias("path"))
-    frame = frame.persist()
-    if frame.filter(F.col("ptr").isNotNull()).limit(1).count() > 0:
-        frame.unpersist()
+    frame = materialize(frame, "shallow-chains")
+    if not frame.filter(F.col("ptr").isNotNull()).isEmpty():
         return resolve_chains(nodes, id_col, parent_col, name_col, sep)
     cols = [F.col("id"), F.col("top").alias("root_id"), F.col("depth").cast("int").alias("depth")]
     if name_col:

@@ -62,24 +62,39 @@ INGEST_COLUMNS = ("event_id", "user_id", "event_type", "ts", "received_at", "ses
 
 def start_ingest_events(stream: DataFrame, store_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Append each event_id once to the event store (Parquet, by month); the
-    first copy to arrive is the one stored.
-
-    The file sink commits each batch in its own log, so a retried batch is not
-    written twice; deduplication state lives in the checkpoint, so a restart
-    does not forget which events were stored."""
-    flat = event_time(stream, ("event_id",)).select(
+    """Append each event_id once to the event store; the first copy to arrive is
+    the one stored.
+
+    Of the copies in one batch the one with the smallest received_at counts, and
+    none does if an earlier batch has stored the event. Copies share their event
+    time, so only stored events from the batch's span of time are read. The store
+    is versioned by batch: a retried batch is not stored twice, and a restart
+    forgets nothing."""
+    flat = stream.select(
         "event_id", "user_id", "event_type", "ts", "received_at", "session_id", "device_type",
         F.col("data.product_id").alias("product_id"), F.col("data.category").alias("category"),
-        F.col("data.search_term").alias("search_term"),
-        F.date_format("ts", "yyyy-MM").alias("month"))
-    return (flat.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).partitionBy("month")
-            .trigger(**(trigger or {"availableNow": True})).start(store_path))
+        F.col("data.search_term").alias("search_term"))
+    table = BatchVersionedTable(store_path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rest = [c for c in INGEST_COLUMNS if c not in ("event_id", "received_at")]
+        fresh = (batch.groupBy("event_id").agg(F.min(F.struct("received_at", *rest)).alias("first"))
+                 .select("event_id", "first.*").select(*INGEST_COLUMNS))
+        earlier = [path for n, path in table.committed_paths(spark) if n < batch_id]
+        if earlier:
+            low, high = batch.agg(F.min("ts"), F.max("ts")).first()
+            stored = spark.read.schema(batch.schema).parquet(*earlier).filter(
+                F.col("ts").between(F.lit(low), F.lit(high))).select("event_id")
+            fresh = fresh.join(stored, "event_id", "left_anti")
+        table.write(fresh, batch_id)
+
+    return _start(flat, checkpoint, trigger, "append", store)
 
 
 def read_ingested_events(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*INGEST_COLUMNS)
+    paths = [path for _, path in BatchVersionedTable(store_path).committed_paths(spark)]
+    return spark.read.parquet(*paths).select(*INGEST_COLUMNS)
 
 
 # Page-view counters -------------------------------------------------------------

@@ -16,20 +16,24 @@ from storelytics.operators.events import normalized_search_counts, page_view_row
 
 def approx_unique_viewers(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per viewed product: exact view count and an estimate of distinct viewers."""
-    return (page_view_rows(events).groupBy("product_id")
-            .agg(F.count_distinct("event_id").cast("bigint").alias("view_count"),
-                 F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_viewers")))
+    views = page_view_rows(events)
+    # Apart, as one aggregation of both would build a sketch for every event id.
+    exact = views.groupBy("product_id").agg(
+        F.count_distinct("event_id").cast("bigint").alias("view_count"))
+    sketched = views.groupBy(F.col("product_id").alias("p")).agg(
+        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_viewers"))
+    return exact.join(sketched, F.col("product_id").eqNullSafe(F.col("p"))).drop("p")
 
 
 def approx_daily_active_users(events: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per day with a signed-in event: estimated distinct users and the exact
     number of distinct events (anonymous ones included)."""
     day = events.select(F.to_date("ts").alias("day"), "user_id", "event_id")
-    return (day.groupBy("day")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
-                 F.count_distinct("event_id").cast("bigint").alias("events"),
-                 F.count("user_id").alias("signed_in"))
-            .filter(F.col("signed_in") > 0).drop("signed_in"))
+    exact = day.groupBy("day").agg(F.count_distinct("event_id").cast("bigint").alias("events"))
+    sketched = day.filter(F.col("user_id").isNotNull()).groupBy(F.col("day").alias("d")).agg(
+        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+    return (exact.join(sketched, F.col("day").eqNullSafe(F.col("d")))
+            .select("day", "approx_users", "events"))
 
 
 def approx_order_value_percentiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:

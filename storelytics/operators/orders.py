@@ -120,6 +120,19 @@ def returned_items(users: DataFrame, return_lines: DataFrame, products: DataFram
                     "refund_status", "reason"))
 
 
+def returned_items_by_user(users: DataFrame, return_lines: DataFrame, products: DataFrame,
+                           username: str | None = None) -> DataFrame:
+    """Every user's returned lines, named by the product's current name; each
+    user's newest return first. ``username`` restricts them to one user."""
+    buyers = users if username is None else users.filter(matches_ci_ai("username", username))
+    return (return_lines.drop("product_name").join(buyers.select("user_id", "username"), "user_id")
+            .join(products.select("product_id", "product_name"), "product_id")
+            .orderBy("user_id", F.col("return_date").desc(), "return_item_id")
+            .select("user_id", "username", "return_item_id", "return_id", "return_date",
+                    "return_status", "product_id", "product_name", "quantity", "refund_amount",
+                    "restocking_fee", "refund_status", "reason"))
+
+
 def customer_lifetime_summary(users: DataFrame, orders: DataFrame,
                               return_lines: DataFrame) -> DataFrame:
     """Per user: completed orders, spend, refunds, net value, first and last

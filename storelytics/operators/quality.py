@@ -97,15 +97,16 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Orphan references for every declared foreign key (NULL passes): one row
     per (child table, column, value) with the number of child rows holding it.
-    Each key is one anti-join against the parent's distinct keys."""
+    Child rows are counted per key before the keys are looked up among the
+    parent's, so no raw rows are shuffled."""
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         parents = tables[parent].select(F.col(pcol).alias("__k")).distinct()
-        refs = tables[child].filter(F.col(col).isNotNull()).select(F.col(col).alias("__k"))
-        parts.append(refs.join(parents, "__k", "left_anti").groupBy("__k")
-                     .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
+        refs = (tables[child].filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("__k"))
+                .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")))
+        parts.append(refs.join(parents, "__k", "left_anti")
                      .select(F.lit(child).alias("child_table"), F.lit(col).alias("fk_column"),
                              F.col("__k").cast("string").alias("orphan_value"), "orphan_rows"))
     return _union(parts, "child_table string, fk_column string, orphan_value string, "
@@ -181,3 +182,29 @@ def _union(parts: list[DataFrame], ddl: str, tables: Mapping[str, DataFrame]) ->
 __all__ = ["PRIMARY_KEYS", "check_documents", "check_foreign_keys", "check_rows",
            "check_unique", "cascade_delete_users", "failed_rules", "row_rules",
            "table_row_counts"]
+
+
+def catalog_consistency(products: DataFrame, categories: DataFrame,
+                        catalog: DataFrame) -> DataFrame:
+    """Products and documents that do not agree, with the names of their issues.
+
+    no_document: a product without a document; no_product: a document whose
+    product does not exist (documents without a product_id are one such row);
+    several_documents: more than one document; category_differs: a document
+    with another category than its product."""
+    owned = (products.join(categories.select("category_id", "category_name"), "category_id", "left")
+             .select("product_id", F.struct("category_name").alias("product")))
+    documents = catalog.groupBy("product_id", "category").agg(F.count("*").alias("n"))
+    differs = F.col("product").isNotNull() & F.col("n").isNotNull() & ~F.col("category").eqNullSafe(
+        F.col("product.category_name"))
+    per_product = (owned.join(documents, "product_id", "full").groupBy("product_id")
+                   .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("documents"),
+                        F.max(F.col("product").isNotNull()).alias("known"),
+                        F.max(differs).alias("differs")))
+    issues = F.array_compact(F.array(
+        F.when(F.col("differs"), "category_differs"),
+        F.when(F.col("documents") == 0, "no_document"),
+        F.when(~F.col("known"), "no_product"),
+        F.when((F.col("documents") > 1) & F.col("product_id").isNotNull(), "several_documents")))
+    return (per_product.select("product_id", F.col("documents").cast("bigint"), issues.alias("issues"))
+            .filter(F.size("issues") > 0))

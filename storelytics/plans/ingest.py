@@ -297,3 +297,32 @@ EXPORT_STORE_TABLES_SQL = "\nUNION ALL\n".join(
         "categories", "users", "products", "sessions", "carts", "cart_items", "store_orders",
         "order_items", "payments", "return_lines", "product_catalog"))
 
+
+
+def catalog_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products and product documents that do not agree, with the issues of each."""
+    t = StoreTables(spark, base_dir)
+    return quality.catalog_consistency(t.products, t.categories, t.product_catalog)
+
+
+CATALOG_CONSISTENCY_SQL = """
+WITH p AS (SELECT product_id, category_name FROM products LEFT JOIN categories USING (category_id)),
+ids AS (SELECT product_id FROM products UNION SELECT product_id FROM product_catalog),
+r AS (
+  SELECT i.product_id,
+         (SELECT count(*) FROM product_catalog c
+          WHERE c.product_id IS NOT DISTINCT FROM i.product_id) AS documents,
+         EXISTS (SELECT 1 FROM p WHERE p.product_id = i.product_id) AS known,
+         EXISTS (SELECT 1 FROM p JOIN product_catalog c ON c.product_id = p.product_id
+                 WHERE p.product_id = i.product_id
+                   AND c.category IS DISTINCT FROM p.category_name) AS differs
+  FROM ids i)
+SELECT product_id, documents, issues FROM (
+  SELECT product_id, documents, list_filter([
+    CASE WHEN differs THEN 'category_differs' END,
+    CASE WHEN documents = 0 THEN 'no_document' END,
+    CASE WHEN NOT known THEN 'no_product' END,
+    CASE WHEN documents > 1 AND product_id IS NOT NULL THEN 'several_documents' END],
+    lambda x: x IS NOT NULL) AS issues
+  FROM r) WHERE len(issues) > 0
+"""

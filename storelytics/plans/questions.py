@@ -326,3 +326,19 @@ FROM (SELECT * FROM paths WHERE n > 0 ORDER BY n DESC, product_id LIMIT 3) x
 LEFT JOIN products p ON p.product_id = x.product_id
 ORDER BY co_purchase_count DESC, x.product_id
 """
+
+
+def returned_items_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's returned lines with refunds, fees and reasons, newest first."""
+    t = StoreTables(spark, base_dir)
+    return orders.returned_items_by_user(t.users, t.return_lines, t.products)
+
+
+RETURNED_ITEMS_BY_USER_SQL = """
+SELECT u.user_id, u.username, r.return_item_id, r.return_id, r.return_date, r.return_status,
+       r.product_id, p.product_name, r.quantity, r.refund_amount, r.restocking_fee,
+       r.refund_status, r.reason
+FROM return_lines r JOIN users u ON u.user_id = r.user_id
+JOIN products p ON p.product_id = r.product_id
+ORDER BY u.user_id, r.return_date DESC, r.return_item_id
+"""

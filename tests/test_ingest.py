@@ -15,6 +15,7 @@ CASES = [
     (j.check_unique, j.CHECK_UNIQUE_SQL),
     (j.check_foreign_keys, j.CHECK_FOREIGN_KEYS_SQL),
     (j.check_documents, j.CHECK_DOCUMENTS_SQL),
+    (j.catalog_consistency, j.CATALOG_CONSISTENCY_SQL),
     (j.table_row_counts, j.TABLE_ROW_COUNTS_SQL),
     (j.load_store_tables, j.LOAD_STORE_TABLES_SQL),
     (j.load_user_events, j.LOAD_USER_EVENTS_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (q.avg_days_between_purchases, q.AVG_DAYS_BETWEEN_PURCHASES_SQL, True),
     (q.cart_abandonment, q.CART_ABANDONMENT_SQL, True),
     (q.co_purchased, q.CO_PURCHASED_SQL, True),
+    (q.returned_items_by_user, q.RETURNED_ITEMS_BY_USER_SQL, True),
 ]
 
 

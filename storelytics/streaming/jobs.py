@@ -35,10 +35,13 @@ def event_time(stream: DataFrame, key: tuple[str, ...] = REPLAY_KEY) -> DataFram
     """Add ``event_time`` (ts as a TIMESTAMP, as watermarks require) and drop
     replays: rows equal on ``key`` while their event time is within the
     watermark delay. Replays follow the first copy within minutes, so they
-    are always caught; a reused event_id with different content is kept."""
+    are always caught; a reused event_id with different content is kept. The
+    state holds a 128-bit digest of each event, not its content."""
+    content = F.to_json(F.struct(*key), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     return (stream.withColumn("event_time", F.col("ts").cast("timestamp"))
+            .withColumn("_replay", F.unhex(F.md5(content)))
             .withWatermark("event_time", EVENT_DELAY)
-            .dropDuplicatesWithinWatermark(list(key)))
+            .dropDuplicatesWithinWatermark(["_replay"]).drop("_replay"))
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "update",
@@ -244,11 +247,15 @@ def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
 
 def start_recent_views(stream: DataFrame, out_path: str, checkpoint: str, k: int = 5,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Per-user recency-ordered set of the last k distinct viewed products."""
-    events = (event_time(stream)
-              .select("user_id", "event_id", "event_type", "event_time",
-                      F.col("data.product_id").alias("product_id"),
-                      F.unix_micros("event_time").alias("t_us")))
+    """Per-user recency-ordered set of the last k distinct viewed products.
+
+    A replay changes no latest view, so replays need not be dropped."""
+    viewed = F.when(F.col("event_type") == "page_view", F.col("data.product_id"))
+    events = (stream.select("user_id", viewed.alias("product_id"),
+                            F.unix_micros(F.col("ts").cast("timestamp")).alias("t_us"))
+              .mapInArrow(st.signed_in_views, "user_id long, product_id long, t_us long")
+              .withColumn("event_time", F.timestamp_micros("t_us"))
+              .withWatermark("event_time", EVENT_DELAY))
     views = events.groupBy("user_id").applyInPandasWithState(
         partial(st.recent_views_user, k=k), st.RECENT_OUTPUT, st.RECENT_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)

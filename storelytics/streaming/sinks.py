@@ -125,8 +125,7 @@ class BatchVersionedTable:
                       .agg(F.max_by(F.struct(*others, "batch_id"), F.col("batch_id")).alias("r"))
                       .select(*keys, *[F.col(f"r.{c}").alias(c) for c in others + ["batch_id"]]))
         elif how == "latest_batch":
-            last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-            merged = rows.join(last, [*keys, "batch_id"], "left_semi")
+            merged = self._newest(rows, keys)
         elif how == "sum":
             merged = (rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in others])
                       .withColumn("batch_id", F.lit(upto)))
@@ -151,5 +150,14 @@ class BatchVersionedTable:
         rows = self.read(spark)
         if rows is None:
             return None
-        last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, [*keys, "batch_id"], "left_semi").drop("batch_id")
+        return self._newest(rows, keys).drop("batch_id")
+
+    @staticmethod
+    def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows of the greatest batch that wrote their key; NULL is a key too."""
+        last = (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+                .agg(F.max("batch_id").alias("_batch_id")))
+        same = F.col("batch_id") == F.col("_batch_id")
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+        return rows.join(last, same, "left_semi")

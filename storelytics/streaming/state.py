@@ -9,6 +9,8 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 DAY_US = 86_400_000_000
 SESSION_GAP_US = DAY_US
@@ -19,6 +21,17 @@ SESSION_OUTPUT = ("user_id long, session_start_us long, session_end_us long, eve
 SESSION_STATE = "sessions string"
 
 
+def _batch_sessions(events: pd.DataFrame) -> Iterator[dict]:
+    """The sessions that one batch of a user's events forms on its own."""
+    events = events.sort_values(["t_us", "event_id"])
+    for _, session in events.groupby((events["t_us"].diff() > SESSION_GAP_US).cumsum()):
+        last = session.iloc[-1]
+        device = None if pd.isna(last["device_type"]) else str(last["device_type"])
+        yield {"start": int(session["t_us"].iloc[0]), "last": int(last["t_us"]), "count": len(session),
+               "devices": sorted(session["device_type"].dropna().unique()),
+               "ld": [int(last["t_us"]), int(last["event_id"]), device]}
+
+
 def _merge_sessions(items: list[dict]) -> list[dict]:
     """Merge time-sorted sessions whose gap is at most the session gap."""
     merged: list[dict] = []
@@ -49,10 +62,7 @@ def sessionize_user(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
     old = json.loads(state.get[0]) if state.exists else []
     items = [dict(s) for s in old]
     for pdf in batches:
-        for t, e, dev in zip(pdf["t_us"], pdf["event_id"], pdf["device_type"]):
-            d = None if pd.isna(dev) else str(dev)
-            items.append({"start": int(t), "last": int(t), "count": 1,
-                          "devices": [d] if d is not None else [], "ld": [int(t), int(e), d]})
+        items.extend(_batch_sessions(pdf))
     merged = _merge_sessions(items)
     before = {s["start"]: s for s in old}
     rows = []
@@ -84,6 +94,20 @@ RECENT_OUTPUT = ("user_id long, rank int, product_id long, last_viewed_us long,
 RECENT_STATE = "items string, user_max_us long"
 
 
+def signed_in_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Product views of signed-in users, and for each batch of events one row
+    without a user that holds the latest time of them all."""
+    for batch in batches:
+        latest = pc.max(batch.column("t_us"))
+        if latest.is_valid:
+            yield batch.filter(pc.and_(pc.and_(
+                pc.is_valid(batch.column("user_id")), pc.is_valid(batch.column("product_id"))),
+                pc.is_valid(batch.column("t_us"))))
+            yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                                   pa.array([latest.as_py()], pa.int64())],
+                                  names=["user_id", "product_id", "t_us"])
+
+
 def recent_views_user(key, batches: Iterator[pd.DataFrame], state, k: int = 5):
     """The user's k most recently viewed distinct products.
 
@@ -91,9 +115,9 @@ def recent_views_user(key, batches: Iterator[pd.DataFrame], state, k: int = 5):
     with a newer view, which carries its own time. State expires when the
     watermark passes the newest view by the retention period. Every change
     emits the user's whole list (or a marker row without products) together
-    with the user's latest event time. Anonymous events form one group with a
-    NULL user that only tracks the latest event time, so the retention horizon
-    is measured against every event in the stream."""
+    with the latest time seen. The rows without a user (see ``signed_in_views``)
+    only track the latest event time, so the retention horizon is measured
+    against every event in the stream."""
     user_id = None if key[0] is None or pd.isna(key[0]) else int(key[0])
     if state.exists:
         items_json, user_max = state.get
@@ -112,11 +136,8 @@ def recent_views_user(key, batches: Iterator[pd.DataFrame], state, k: int = 5):
             user_max = m if user_max is None else max(user_max, m)
         if user_id is None:
             continue
-        views = pdf[(pdf["event_type"] == "page_view") & pdf["product_id"].notna()]
-        for p, t in zip(views["product_id"], views["t_us"]):
-            p, t = int(p), int(t)
-            if t > items.get(p, -1):
-                items[p] = t
+        for p, t in pdf.groupby("product_id")["t_us"].max().items():
+            items[int(p)] = max(int(t), items.get(int(p), int(t)))
     top = sorted(items.items(), key=lambda pt: (-pt[1], pt[0]))[:k]
     state.update((json.dumps(top), user_max))
     if top:

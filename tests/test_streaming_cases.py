@@ -53,3 +53,13 @@ def test_live_cart_remove_before_add(spark, tmp_path):
     rows = _run(spark, tmp_path, [batch1, batch2], jobs.start_live_cart, jobs.read_live_cart)
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [(5, 4, 2, t0 + dt.timedelta(minutes=1))]
+
+
+def test_recent_views_expire_by_the_latest_event_of_anyone(spark, tmp_path):
+    t0, day = T(2025, 10, 1, 12), dt.timedelta(days=1)
+    views = [_event(1, 5, "page_view", t0, t0, 3), _event(2, 5, "page_view", t0 + 3 * day, t0 + 3 * day, 4),
+             _event(3, 5, "page_view", t0 + 2 * day, t0 + 3 * day, 4), _event(4, 5, "click", t0, t0, 8)]
+    # An anonymous click, eight days on, is all that the second batch brings.
+    later = [_event(5, None, "click", t0 + 8 * day, t0 + 8 * day)]
+    rows = _run(spark, tmp_path, [views, later], jobs.start_recent_views, jobs.read_recent_views)
+    assert [tuple(r) for r in rows.collect()] == [(5, 1, 4, t0 + 3 * day)]

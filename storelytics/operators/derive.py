@@ -76,12 +76,12 @@ def order_reconciliation(orders: DataFrame, order_items: DataFrame,
             .filter(F.size("issues") > 0))
 
 
-def assign_shipping(orders: DataFrame, ship_days: dict[str, int] | None = None,
+def assign_shipping(orders: DataFrame, addresses: DataFrame, ship_days: dict[str, int] | None = None,
                     delivery_days: dict[str, int] | None = None) -> DataFrame:
-    """Each order with its user's latest shipping address (the address on the
-    user's most recent order that names one) and expected shipping and
-    delivery dates: the order date plus per-option day offsets. Orders with an
-    unknown option or no user keep NULLs there."""
+    """Each order with its user's latest shipping address (the one with the
+    greatest address_id) and expected shipping and delivery dates: the order
+    date plus per-option day offsets. The address is NULL without a user or a
+    shipping address, the dates are NULL for an unknown option."""
     ship_days = ship_days or {"standard": 3, "mid_tier": 2, "expedited": 1, "overnight": 1}
     delivery_days = delivery_days or {"standard": 7, "mid_tier": 5, "expedited": 3,
                                       "overnight": 1}
@@ -93,14 +93,12 @@ def assign_shipping(orders: DataFrame, ship_days: dict[str, int] | None = None,
             expr = F.when(c == option, d) if expr is None else expr.when(c == option, d)
         return expr
 
-    latest = (orders.filter(F.col("user_id").isNotNull() & F.col("shipping_address_id").isNotNull())
-              .groupBy("user_id")
-              .agg(F.max_by("shipping_address_id", F.struct("order_date", "order_id"))
-                   .alias("latest_address_id")))
+    latest = (addresses.filter(F.col("address_type") == "shipping")
+              .groupBy("user_id").agg(F.max("address_id").alias("shipping_address_id")))
     day = F.to_date("order_date")
     return (orders.select("order_id", "user_id", "order_date", "shipping_option")
             .join(latest, "user_id", "left")
-            .select("order_id", "user_id", F.col("latest_address_id").alias("shipping_address_id"),
+            .select("order_id", "shipping_address_id",
                     F.date_add(day, offset(ship_days)).alias("expected_shipping_date"),
                     F.date_add(day, offset(delivery_days)).alias("expected_delivery_date")))
 
@@ -169,50 +167,52 @@ def sample_delivered_orders(orders: DataFrame, fraction: float = 0.08, seed: int
     return below.unionByName(edge)
 
 
-def build_catalog(products: DataFrame, roots: DataFrame, categories: DataFrame,
-                  attributes: DataFrame, variants: DataFrame,
-                  tags: DataFrame | None = None) -> DataFrame:
-    """Nest flat rows into one product document per product.
+def build_catalog(products: DataFrame, roots: DataFrame, categories: DataFrame, documents: DataFrame,
+                  attributes: DataFrame, variants: DataFrame, tags: DataFrame) -> DataFrame:
+    """Nest flat rows into product documents.
 
-    ``attributes``: (product_id, key, value_json) with each value as JSON text;
-    ``variants``: (product_id, variant_no, color, size); ``tags``: (product_id,
-    tag). SKUs follow the product's root category: 'EL-{id}-{n}' for
-    electronics, 'HD-{id}-{n}' for home_decor, 'FA-{id}-{size}-{first three
-    letters of the colour}' for fashion and 'GN-{id}-{n}' otherwise. Returns
-    product_id, category, attributes (JSON object text with keys sorted),
-    variants array<struct<sku,color,size>>, tags array<string>."""
+    ``documents``: (document_id, product_id), any number for a product; a
+    product without one gets an empty document. ``attributes``: (document_id,
+    key, value_json) with each value as JSON text; ``variants``: (document_id,
+    variant_no, color, size); ``tags``: (document_id, tag_no, tag). SKUs follow
+    the product's root category: 'EL-{id}-{n}' for electronics, 'HD-{id}-{n}'
+    for home_decor, 'FA-{id}-{size}-{first three letters of the colour}' for
+    fashion and 'GN-{id}-{n}' otherwise. Returns product_id, category,
+    attributes (a VARIANT object), variants array<struct<sku,color,size>> and
+    tags array<string>, all empty rather than NULL without rows."""
     cat = (products.select("product_id", "category_id")
            .join(categories.select("category_id", "category_name"), "category_id", "left")
            .join(roots, "category_id", "left")
            .select("product_id", F.col("category_name").alias("category"), "root_category"))
-    kv = (attributes.groupBy("product_id")
-          .agg(F.sort_array(F.collect_list(F.struct("key", "value_json"))).alias("kv")))
+    kv = (attributes.select("document_id", "key", F.coalesce("value_json", F.lit("null")).alias("value_json"))
+          .groupBy("document_id").agg(F.sort_array(F.collect_list(F.struct("key", "value_json"))).alias("kv")))
     # to_json(struct(k)) gives {"k":"name"}; its inside is the quoted, escaped key.
-    attrs = kv.select("product_id", F.concat(
+    attrs = kv.select("document_id", F.concat(
         F.lit("{"),
         F.array_join(F.transform("kv", lambda e: F.concat(
             F.regexp_extract(F.to_json(F.struct(e["key"].alias("k"))), r'^\{"k":(.*)\}$', 1),
             F.lit(":"), e["value_json"])), ","),
         F.lit("}")).alias("attributes"))
-    root = F.col("root_category")
-    n = F.col("variant_no").cast("string")
+    var = (variants.groupBy("document_id")
+           .agg(F.sort_array(F.collect_list(F.struct("variant_no", "color", "size"))).alias("variants")))
+    labels = (tags.groupBy("document_id")
+              .agg(F.sort_array(F.collect_list(F.struct("tag_no", "tag")))["tag"].alias("tags")))
     pid = F.col("product_id").cast("string")
-    sku = (F.when(root == "electronics", F.concat(F.lit("EL-"), pid, F.lit("-"), n))
-           .when(root == "home_decor", F.concat(F.lit("HD-"), pid, F.lit("-"), n))
-           .when(root == "fashion", F.concat(F.lit("FA-"), pid, F.lit("-"), F.col("size"),
-                                             F.lit("-"), F.substring("color", 1, 3)))
-           .otherwise(F.concat(F.lit("GN-"), pid, F.lit("-"), n)))
-    var = (variants.join(cat.select("product_id", "root_category"), "product_id", "left")
-           .groupBy("product_id")
-           .agg(F.sort_array(F.collect_list(F.struct(
-               "variant_no", sku.alias("sku"), "color", "size"))).alias("v"))
-           .select("product_id", F.transform("v", lambda e: F.struct(
-               e["sku"].alias("sku"), e["color"].alias("color"), e["size"].alias("size")))
-               .alias("variants")))
-    out = cat.join(attrs, "product_id", "left").join(var, "product_id", "left")
-    if tags is not None:
-        t = tags.groupBy("product_id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-        out = out.join(t, "product_id", "left")
-    else:
-        out = out.withColumn("tags", F.lit(None).cast("array<string>"))
-    return out.select("product_id", "category", "attributes", "variants", "tags")
+    prefix = (F.when(F.col("root_category") == "electronics", "EL-")
+              .when(F.col("root_category") == "home_decor", "HD-").otherwise("GN-"))
+
+    def sku(v):
+        size, color = F.coalesce(v["size"], F.lit("")), F.coalesce(v["color"], F.lit(""))
+        return (F.when(F.col("root_category") == "fashion",
+                       F.concat(F.lit("FA-"), pid, F.lit("-"), size, F.lit("-"), F.substring(color, 1, 3)))
+                .otherwise(F.concat(prefix, pid, F.lit("-"), v["variant_no"].cast("string"))))
+
+    return (cat.join(documents.select("document_id", "product_id"), "product_id", "left")
+            .join(attrs, "document_id", "left").join(var, "document_id", "left")
+            .join(labels, "document_id", "left")
+            .select("product_id", "category",
+                    F.parse_json(F.coalesce("attributes", F.lit("{}"))).alias("attributes"),
+                    F.coalesce(F.transform("variants", lambda v: F.struct(
+                        sku(v).alias("sku"), v["color"].alias("color"), v["size"].alias("size"))),
+                        F.array()).alias("variants"),
+                    F.coalesce("tags", F.array().cast("array<string>")).alias("tags")))

@@ -38,7 +38,8 @@ FROM store_orders
 
 def assign_shipping(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's latest user shipping address and expected shipping and delivery dates."""
-    return derive.assign_shipping(StoreTables(spark, base_dir).store_orders)
+    t = StoreTables(spark, base_dir)
+    return derive.assign_shipping(t.store_orders, t.addresses)
 
 
 def sample_delivered_orders(spark: SparkSession, base_dir: str) -> DataFrame:

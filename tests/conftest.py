@@ -45,7 +45,7 @@ def small_dir():
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     con = duckdb.connect()
-    for name in STORE_TABLES:
+    for name in (*STORE_TABLES, "addresses"):
         path = os.path.join(sf_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     yield con

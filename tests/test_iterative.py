@@ -107,10 +107,9 @@ def test_search_without_results_matches_python(spark, duck, sf_dir):
 def test_assign_shipping_uses_latest_address(spark, duck, sf_dir):
     expected = duck_rows(duck, """
         WITH latest AS (
-          SELECT user_id, arg_max(shipping_address_id, (order_date, order_id)) AS addr
-          FROM store_orders WHERE user_id IS NOT NULL AND shipping_address_id IS NOT NULL
-          GROUP BY user_id)
-        SELECT o.order_id, o.user_id, l.addr,
+          SELECT user_id, max(address_id) AS addr FROM addresses
+          WHERE address_type = 'shipping' GROUP BY user_id)
+        SELECT o.order_id, l.addr,
                CAST(o.order_date AS DATE) + CAST(CASE o.shipping_option
                    WHEN 'standard' THEN 3 WHEN 'mid_tier' THEN 2 WHEN 'expedited' THEN 1
                    WHEN 'overnight' THEN 1 END AS INTEGER),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelytics.operators import carts, derive, events, hierarchy, orders
+from storelytics.operators import carts, derive, events, hierarchy, journeys, orders
 from storelytics.runtime import run_dir
 from storelytics.sources import loading
 from storelytics.sources.store import StoreTables
@@ -473,3 +473,26 @@ def expire_events(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01 0
 EXPIRE_EVENTS_SQL = """
 SELECT * FROM user_events WHERE ts > TIMESTAMP '2026-01-01 00:00:00' - INTERVAL 365 DAY
 """
+
+
+def purchase_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The buyer's earlier views of the product behind every order line."""
+    t = StoreTables(spark, base_dir)
+    return journeys.purchase_journeys(t.user_events, t.store_orders, t.order_items)
+
+
+PURCHASE_JOURNEYS_SQL = """
+WITH views AS (
+  SELECT user_id, data.product_id AS product_id, ts, count(*) AS n, min(device_type) AS device
+  FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM user_events WHERE event_type = 'page_view')
+  GROUP BY ALL),
+seen AS (
+  SELECT i.order_item_id, i.order_id, o.user_id, i.product_id,
+         CAST(coalesce(sum(v.n), 0) AS BIGINT) AS views, min(v.ts) AS first_view, max(v.ts) AS last_view,
+         first(v.device ORDER BY v.ts) AS first_device, first(v.device ORDER BY v.ts DESC) AS last_device
+  FROM order_items i JOIN store_orders o ON o.order_id = i.order_id
+  LEFT JOIN views v ON v.user_id = o.user_id AND v.product_id = i.product_id AND v.ts < o.order_date
+  WHERE o.user_id IS NOT NULL AND i.product_id IS NOT NULL
+  GROUP BY ALL)
+SELECT *, coalesce(first_device <> last_device, false) AS device_changed FROM seen
+"""

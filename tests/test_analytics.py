@@ -29,6 +29,7 @@ CASES = [
     (a.enrich_events, a.ENRICH_EVENTS_SQL, False),
     (a.browsing_paths, a.BROWSING_PATHS_SQL, False),
     (a.expire_events, a.EXPIRE_EVENTS_SQL, False),
+    (a.purchase_journeys, a.PURCHASE_JOURNEYS_SQL, False),
 ]
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from storelytics.operators import carts, catalog, derive, events, graph, orders, sessions
+from storelytics.operators import carts, catalog, derive, events, graph, journeys, orders, sessions
 from storelytics.sources.model import EVENT_DATA_DDL, SCHEMAS
 
 D = Decimal
@@ -225,3 +225,27 @@ def test_shallow_tree_walk_falls_back_for_deep_chains_and_cycles(spark):
     assert got[30] == (30, 0, "w")
     shallow = spark.createDataFrame(rows[:3], SCHEMAS["categories"])
     assert {r[0]: r[2] for r in hierarchy.category_paths(shallow).collect()} == {1: 0, 2: 1, 3: 2}
+
+
+def test_purchase_journeys_count_only_earlier_views(spark):
+    def view(event_id, ts, device, user=1, product=5):
+        return (event_id, user, "page_view", ts, ts, None, device, (product, None, None, None, None, None, None))
+
+    ev = spark.createDataFrame([
+        view(1, T(2025, 3, 1, 9), None), view(2, T(2025, 3, 1, 9), "tablet"),   # one moment, one device known
+        view(3, T(2025, 3, 4, 8), "mobile"), view(3, T(2025, 3, 4, 8), "mobile"),  # a replay
+        view(4, T(2025, 3, 4, 10), "laptop"),                                   # at the moment of order 11
+        view(5, T(2025, 3, 1), "mobile", user=2), view(6, T(2025, 3, 1), "mobile", product=6),
+    ], SCHEMAS["user_events"])
+    sold = spark.createDataFrame(
+        [(10, 1, T(2025, 3, 1, 9)), (11, 1, T(2025, 3, 4, 10)), (12, 1, T(2025, 4, 1)), (13, None, T(2025, 4, 1))],
+        "order_id long, user_id long, order_date timestamp_ntz")
+    lines = spark.createDataFrame([(100, 10, 5), (101, 11, 5), (102, 12, 5), (103, 13, 5), (104, 12, None)],
+                                  "order_item_id long, order_id long, product_id long")
+    got = {r["order_item_id"]: tuple(r)[4:] for r in journeys.purchase_journeys(ev, sold, lines).collect()}
+    start = T(2025, 3, 1, 9)
+    assert got == {
+        100: (0, None, None, None, None, False),
+        101: (3, start, T(2025, 3, 4, 8), "tablet", "mobile", True),
+        102: (4, start, T(2025, 3, 4, 10), "tablet", "laptop", True),
+    }

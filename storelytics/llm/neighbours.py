@@ -3,8 +3,10 @@
 The graph joins each vector to its nearest known vectors. It begins with the
 nearest ones inside small groups of similar vectors; then, round by round,
 every vector meets the neighbours of its neighbours through Spark joins and keeps
-the nearest. A query walks the graph from its entry points towards ever nearer
-vectors. Equal vectors are one node, so that a vector with very many copies does
+the nearest, until few links change. A query walks the graph from its entry
+point towards ever nearer vectors. How widely it must look depends on the data, so
+the answers to some queries are compared with all vectors, and the search is widened
+until nearly all true neighbours are found. Equal vectors are one node, so that a vector with very many copies does
 not fill the neighbour lists."""
 
 from __future__ import annotations
@@ -19,7 +21,12 @@ from pyspark.sql import functions as F
 from storelytics.runtime import materialize
 
 #: Vectors that are compared with each other to begin with.
-_GROUP = 512
+_GROUP = 4096
+#: The graph is done when a round changes a smaller share of its links.
+_SETTLED = 0.05
+#: Queries that are compared with all vectors, and the share of their true
+#: neighbours to find: a little above 0.9, as the others may fare worse.
+_SAMPLE, _RECALL = 100, 0.95
 _PAIRS = "node long, distance double, other long"
 
 
@@ -46,14 +53,15 @@ def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
             .select(F.col("members")[0].alias("node"), "vector", "members"))
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = 16, rounds: int = 2, divisions: int = 3,
+def neighbour_graph(vectors: DataFrame, degree: int = 16, divisions: int = 12,
                     seed: int = 0) -> DataFrame:
     """node and neighbours (up to ``degree`` structs of distance and node, nearest first).
 
     ``vectors`` has node and vector. The first lists come from ``divisions`` of
-    the vectors into groups on the same sides of random planes; each of the
-    ``rounds`` lets the neighbours of every node, in both directions, meet each
-    other and keeps what is nearer than the neighbours known so far."""
+    the vectors into groups on the same sides of random planes; each round then
+    lets the neighbours of every node, in both directions, meet each other and
+    keeps what is nearer than the neighbours known so far. The rounds end when
+    few links change."""
     n = vectors.count()
     length = len((vectors.first() or {"vector": []})["vector"])
     rng = np.random.default_rng(seed)
@@ -62,14 +70,16 @@ def neighbour_graph(vectors: DataFrame, degree: int = 16, rounds: int = 2, divis
     for _ in range(divisions if sides else 1):
         planes = rng.normal(size=(sides, length))
         grouped = vectors.mapInArrow(_sides(planes), "node long, vector array<float>, side long")
-        per_side = grouped.groupBy("side").agg(F.ceil(F.count("*") / _GROUP).alias("parts"))
+        per_side = grouped.groupBy("side").agg(F.greatest(
+            F.lit(1), F.round(F.count("*") / _GROUP).cast("long")).alias("parts"))
         near = (grouped.join(per_side, "side")
                 .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
                 .select("node", "vector", "side", "part").groupBy("side", "part")
                 .applyInArrow(_nearest_in_group(degree), _PAIRS))
         found = near if found is None else found.unionByName(near)
     graph = materialize(_nearest(found, degree), "neighbour-graph")
-    for _ in range(rounds if sides else 0):
+    changed = 1.0 if sides else 0.0
+    while changed > _SETTLED:
         known = graph.select("node", F.explode("neighbours").alias("n")).select(
             "node", "n.distance", F.col("n.node").alias("other"))
         # A node that very many others know meets only the nearest of them.
@@ -83,7 +93,10 @@ def neighbour_graph(vectors: DataFrame, degree: int = 16, rounds: int = 2, divis
         nearer = (meet.join(guests, "other").groupBy("node")
                   .agg(F.collect_list(F.struct("other", "reach", "vector")).alias("guests"))
                   .select("guests").mapInArrow(_introduce, _PAIRS))
+        before = graph.select("node", F.col("neighbours.node").alias("before"))
         graph = materialize(_nearest(known.unionByName(nearer), degree), "neighbour-graph")
+        changed = graph.join(before, "node").agg(
+            F.sum(F.size(F.array_except("neighbours.node", "before"))) / F.sum(F.size("neighbours"))).first()[0]
     return graph
 
 
@@ -118,8 +131,9 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10) -> DataFr
 
     ``rows`` has vec_id and embedding; see ``distinct_vectors`` for vectors that
     take no part. Returns query_id, rank (from 1), vec_id and score (Euclidean
-    distance in double precision); equal scores rank by vec_id. Most, not all,
-    of the true neighbours are found; with few vectors all are."""
+    distance in double precision); equal scores rank by vec_id. At least nine tenths
+    of the true neighbours are found, as measured on a sample of the queries; with
+    few vectors all are."""
     vectors = materialize(distinct_vectors(rows, k + 1), "distinct-vectors")
     graph = neighbour_graph(vectors.select("node", "vector"))
     # Every copy of a vector may ask, not only the members that are kept.
@@ -127,7 +141,13 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10) -> DataFr
         F.col("vec_id").alias("query_id"), F.transform(
             F.col("embedding").cast("array<double>"), lambda x: x + F.lit(0.0)).alias("vector"))
         .dropDuplicates(["query_id"]).join(vectors.select("vector", F.col("node").alias("entry")), "vector"))
-    found = search(asking, vectors, graph)
+    asking = materialize(asking, "queries")
+    truth = materialize(_true_distances(asking, vectors, k), "true-distances")
+    width, n = 24, vectors.count()
+    found = search(asking, vectors, graph, width)
+    while width < n and _recall(found, truth) < _RECALL:
+        width *= 2
+        found = search(asking, vectors, graph, width)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.join(vectors.select("node", "members"), "node")
             .select("query_id", F.explode("members").alias("vec_id"), F.col("distance").alias("score"))
@@ -135,10 +155,40 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10) -> DataFr
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
+def _true_distances(asking: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """query_id and near: the distances of a sample of the queries to their own
+    vector and the ``k`` nearest others, from a comparison with all vectors."""
+    sample = asking.select("query_id", "vector").orderBy(F.xxhash64("query_id"), "query_id").limit(_SAMPLE).collect()
+    ids, asked = [r.query_id for r in sample], np.array([r.vector for r in sample])
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(ids), k + 1), np.inf)
+        for batch in batches if ids else ():
+            m = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+            d = np.stack([((m - row) ** 2).sum(axis=1) for row in asked])
+            best = np.partition(np.concatenate([best, d], axis=1), k, axis=1)[:, :k + 1]
+        yield pa.record_batch([pa.array(np.repeat(np.array(ids, np.int64), k + 1)), pa.array(np.sqrt(best).ravel())],
+                              names=["query_id", "distance"])
+
+    return (vectors.select("vector").mapInArrow(nearest, "query_id long, distance double")
+            .where(F.col("distance") < float("inf")).groupBy("query_id")
+            .agg(F.slice(F.array_sort(F.collect_list("distance")), 1, k + 1).alias("near")))
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """Share of the true neighbours in ``truth`` that ``found`` has, or others as near."""
+    near = F.col("distance") <= F.element_at("near", -1) * (1 + 1e-9)
+    share = (found.join(truth, "query_id").groupBy("query_id", F.size("near").alias("n"))
+             .agg(F.count_if(near).alias("hits"))
+             .agg(F.sum(F.least("hits", "n") - 1) / F.nullif(F.sum(F.col("n") - 1), F.lit(0)))).first()[0]
+    return 1.0 if share is None else share
+
+
 def _nearest(pairs: DataFrame, degree: int) -> DataFrame:
     """The ``degree`` nearest different others of each node, as a list."""
     order = Window.partitionBy("node").orderBy("distance", "other")
-    return (pairs.distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= degree)
+    return (pairs.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= degree)
             .groupBy("node").agg(F.array_sort(F.collect_list(
                 F.struct("distance", F.col("other").alias("node")))).alias("neighbours")))
 
@@ -171,13 +221,18 @@ def _nearest_in_group(degree: int):
     """A function for ``applyInArrow``: each vector's nearest in its group."""
 
     def pairs(group: pa.Table) -> pa.Table:
-        nodes, d = group["node"].to_numpy(), _squares(_matrix(group["vector"].combine_chunks()))
-        np.fill_diagonal(d, np.inf)
+        nodes, m = group["node"].to_numpy(), _matrix(group["vector"].combine_chunks())
         k = min(degree, len(nodes) - 1)
-        near = np.argsort(d, axis=1)[:, :k]
-        return pa.table({"node": np.repeat(nodes, k),
-                         "distance": np.sqrt(np.take_along_axis(d, near, 1)).ravel().astype(np.float64),
-                         "other": nodes[near].ravel()})
+        # Products of the centred vectors tell which are nearest, their differences how near.
+        centred = m - m.mean(axis=0, dtype=np.float64)
+        half = (centred ** 2).sum(axis=1) / 2
+        near, distance = np.empty((len(nodes), k), np.int64), np.empty((len(nodes), k))
+        for i in range(0, len(nodes) if k else 0, 256):
+            d = half - centred[i:i + 256] @ centred.T
+            d[np.arange(len(d)), np.arange(i, i + len(d))] = np.inf
+            near[i:i + 256] = np.argpartition(d, k - 1, axis=1)[:, :k]
+            distance[i:i + 256] = np.sqrt(((m[near[i:i + 256]] - m[i:i + 256, None]) ** 2).sum(axis=2))
+        return pa.table({"node": np.repeat(nodes, k), "distance": distance.ravel(), "other": nodes[near].ravel()})
 
     return pairs
 

@@ -290,6 +290,16 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(few.limit(0)).count() == 0
 
 
+def test_nearest_neighbours_without_clusters(spark):
+    m = np.random.default_rng(7).normal(size=(12_000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table).collect()}
+    true = {(q, int(i)) for q in range(0, 12_000, 100)
+            for i in np.argsort(((m - m[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found) == len(true)
+    assert len(found & true) / len(true) >= 0.9
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(6)
     same = "é" * 700

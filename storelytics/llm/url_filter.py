@@ -53,14 +53,19 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
     return F.array_max(F.array(none, *fits))
 
 
+def plain_spelling(url: Column) -> Column:
+    """The address that other spellings of ``url`` redirect to: https, no ``www.``,
+    no query, fragment or final slash."""
+    return F.concat(F.lit("https://"), F.regexp_replace(url_host(url), r"^www\.", ""),
+                    F.regexp_replace(url_path(url), "/$", ""))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Pairs (src, dst) of addresses that stand for the same page.
 
-    Taken from each row of ``pages`` (url, html): the target of a canonical link,
-    the target of an immediate redirect in a meta element, and the plain
-    spelling of the page's own address (https, no ``www.``, no query, fragment or
-    final slash), which its other spellings redirect to. Targets may be whole
-    addresses or begin with ``//`` or ``/``; others are left out."""
+    Taken from each row of ``pages`` (url, html): the target of a canonical link
+    and the target of an immediate redirect in a meta element. Targets may be
+    whole addresses or begin with ``//`` or ``/``; others are left out."""
     url, html = F.col("url"), F.col("html")
     tag = {"canonical": r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>""",
            "refresh": r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>"""}
@@ -68,8 +73,6 @@ def page_links(pages: DataFrame) -> DataFrame:
                                  r"""(?i)\bhref=["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, tag["refresh"], 0),
                                r"""(?i)\burl=["']?([^"'\s>]+)""", 1)
-    plain = F.concat(F.lit("https://"), F.regexp_replace(url_host(url), r"^www\.", ""),
-                     F.regexp_replace(url_path(url), "/$", ""))
     scheme = F.regexp_extract(url, "^([^:]*):", 1)
 
     def whole(target: Column) -> Column:
@@ -78,7 +81,7 @@ def page_links(pages: DataFrame) -> DataFrame:
                 .when(target.contains("://"), target))
 
     return (pages.where(url.contains("://"))
-            .select(url.alias("src"), F.explode(F.array(plain, whole(canonical), whole(refresh))).alias("dst"))
+            .select(url.alias("src"), F.explode(F.array(whole(canonical), whole(refresh))).alias("dst"))
             .where("dst IS NOT NULL AND src != dst"))
 
 
@@ -88,7 +91,8 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
 
     Returns page_id, host, path, rule (host and path of the longest rule that
     fits, else NULL), verdict (allow or block) and inherited (whether the
-    verdict comes from equivalent pages). A page without a rule is allowed if an
+    verdict comes from equivalent pages). Equivalent pages need not be rows of
+    ``pages``: the rules judge the targets of links too. A page without a rule is allowed if an
     equivalent page is allowed by a rule, else blocked if one is blocked by a
     rule, else allowed. ``links`` (src, dst) may add redirects known from
     elsewhere. A NULL url, or one without ``://``, has an empty host and path,
@@ -96,11 +100,19 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
     judged = materialize(
         pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
         .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules)), "pages-judged")
-    edges = page_links(pages)
+    named = page_links(pages)
     if links is not None:
-        edges = edges.unionByName(links.select("src", "dst"))
+        named = named.unionByName(links.select("src", "dst"))
+    named = materialize(named, "page-links")
+    linked = named.select(F.explode(F.array("src", "dst")).alias("url"))
+    spellings = (pages.select("url").unionByName(linked).where(F.col("url").contains("://"))
+                 .select(F.col("url").alias("src"), plain_spelling(F.col("url")).alias("dst")))
+    edges = named.unionByName(spellings)
     groups = materialize(connected_components(edges), "page-groups").withColumnRenamed("node", "url")
-    verdicts = (judged.where("match IS NOT NULL").groupBy("url").agg(F.max("match.allow").alias("allow"))
+    # Plain spellings that nobody uses only join addresses; no rule judges them.
+    rule = matching_rule(url_host(F.col("url")), url_path(F.col("url")), rules)
+    verdicts = (judged.select("url", "match").unionByName(linked.withColumn("match", rule))
+                .where("match IS NOT NULL").groupBy("url").agg(F.max("match.allow").alias("allow"))
                 .join(groups, "url").groupBy("component").agg(F.max("allow").alias("group_allow")))
     inherited = groups.join(verdicts, "component").select("url", "group_allow")
     open_pages = judged.where("match IS NULL").join(inherited, "url", "left")

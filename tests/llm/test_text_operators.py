@@ -344,6 +344,15 @@ def test_page_verdicts(spark):
     }
 
 
+def test_page_verdicts_from_targets_that_are_no_pages(spark):
+    table = spark.createDataFrame([
+        (1, "http://c.org/x", '<link rel="canonical" href="http://b.net/es/1">'), (2, "http://c.org/z", None),
+        (3, "http://d.org/", '<meta http-equiv="refresh" content="0; url=http://www.c.org/x/">'),
+    ], "page_id long, url string, html string")
+    found = {r.page_id: (r.verdict, r.inherited) for r in url_filter.judge_pages(table).collect()}
+    assert found == {1: ("block", True), 2: ("allow", False), 3: ("block", True)}
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

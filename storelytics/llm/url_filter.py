@@ -55,9 +55,10 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
 
 def plain_spelling(url: Column) -> Column:
     """The address that other spellings of ``url`` redirect to: https, no ``www.``,
-    no query, fragment or final slash."""
+    no fragment or final slash. The query stays, as it may name another page."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]+)", 1)
     return F.concat(F.lit("https://"), F.regexp_replace(url_host(url), r"^www\.", ""),
-                    F.regexp_replace(url_path(url), "/$", ""))
+                    F.regexp_replace(url_path(url), "/$", ""), query)
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -353,6 +353,15 @@ def test_page_verdicts_from_targets_that_are_no_pages(spark):
     assert found == {1: ("block", True), 2: ("allow", False), 3: ("block", True)}
 
 
+def test_page_verdicts_keep_queries_apart(spark):
+    table = spark.createDataFrame([
+        (1, "http://c.org/view?id=1", '<link rel="canonical" href="http://b.net/es/1">'),
+        (2, "http://c.org/view?id=2", None), (3, "https://www.c.org/view/?id=1#top", None),
+    ], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(table).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block"}
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     pages = spark.createDataFrame([], "page_id long, url string, html string")

@@ -80,16 +80,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
                         ("intact", pa.bool_())])
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+             .where("length > 0"))
     found = materialize(
-        spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-        .where("length > 0").select("path", "content")
+        files.select("path", "content")
         .mapInArrow(candidates, "file string, position long, successor long, file_bytes long, "
                     "page_id long, url string, record_type string, refers_to long, "
                     "payload_digest string, payload_bytes long, intact boolean"), "warc-candidates")
     records = found.join(reachable(found), ["file", "position"], "left_semi")
-    broken = (found.where("successor = file_bytes").select("file").distinct()
-              .join(records.groupBy("file").agg(F.max("successor").alias("end")), "file", "right")
-              .join(found.select("file", "file_bytes").distinct(), "file").where("end != file_bytes"))
+    ends = records.groupBy("file").agg(F.max("successor").alias("end"))
+    broken = (files.select(F.col("path").alias("file"), "length").join(ends, "file", "left")
+              .where("end IS NULL OR end != length"))
     damaged = records.where("NOT intact")
     if not broken.isEmpty() or not damaged.isEmpty():
         raise ValueError(f"damaged archives under {path}")

@@ -320,6 +320,19 @@ def test_archives_round_trip(spark):
             5 if revisit else None)
 
 
+@pytest.mark.parametrize("start", ["WARC/1.0", "WXRC/1.1"])
+def test_archives_without_a_readable_record_raise(spark, start):
+    path = run_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([(1, "http://a.example/", "x")], "page_id long, url string, html string"),
+                        path)
+    assert warc.read_archives(spark, path).count() == 1
+    # A record made up for the test, with a first line that cannot be read.
+    record = f"{start}\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\nx"
+    spark.createDataFrame([(record,)], "value string").write.mode("append").option("lineSep", "\r\n\r\n").text(path)
+    with pytest.raises(ValueError, match="damaged archives"):
+        warc.read_archives(spark, path)
+
+
 def test_page_verdicts(spark):
     pages = [
         (1, "https://WWW.Example.com/en/a?x", None), (2, "http://example.com/en/a", ""),

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.llm import (
+    divergence,
     exact_dedup,
     jaccard,
+    lexical_search,
     line_dedup,
     mixing,
     neighbours,
     packing,
     quality,
     substring_dedup,
+    token_files,
     url_filter,
     warc,
 )
@@ -78,3 +81,20 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest_neighbours(_table(spark, base_dir, "embeddings"))
+
+
+def token_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token ids written to Arrow files and found there again."""
+    path = run_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, base_dir, "documents"), path, token_files.default_tokenizer())
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(_table(spark, base_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_matches(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

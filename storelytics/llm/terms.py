@@ -28,19 +28,23 @@ LETTERS = _LETTER
 LETTERS_AND_DIGITS = _LETTER | _DIGIT
 #: Everything but space and the control characters 9 to 13.
 NO_SPACE = ~_SPACE
+#: ASCII letters and digits, and signs that no common split pattern joins to them.
+WORDS_AND_SIGNS = LETTERS_AND_DIGITS & (_BYTES < 128), np.isin(_BYTES, [*b"!#%&*,.:;?"])
 
 _SAME = _BYTES.astype(np.uint8)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
 
 
 def text_terms(column: pa.Array, term_bytes: np.ndarray, lower: bool = True,
+               apart: tuple[np.ndarray, np.ndarray] | None = None,
                ) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     """The terms of a text column, block by block: how many rows are read to
     their end so far, the row of each term, and the terms.
 
     ``term_bytes`` tells for every byte whether it belongs to a term; terms are
-    the longest runs of such bytes, with A-Z in lower case if ``lower``. A NULL
-    text has none. Long texts are cut between terms."""
+    the longest runs of such bytes, with A-Z in lower case if ``lower``. Terms
+    are also cut where a byte of one class of ``apart`` follows one of the other.
+    A NULL text has none. Long texts are cut between terms."""
     data, offsets = text_bytes(column)
     start, stop = int(offsets[0]), int(offsets[-1])
     while True:
@@ -50,6 +54,9 @@ def text_terms(column: pa.Array, term_bytes: np.ndarray, lower: bool = True,
         edges = np.zeros(len(piece) + 1, bool)  # rows may follow each other without a gap
         edges[offsets[np.searchsorted(offsets, start):np.searchsorted(offsets, end, "right")] - start] = True
         edges[0] = edges[-1] = True
+        if apart:
+            one, two = apart[0][piece], apart[1][piece]
+            edges[1:-1] |= one[:-1] & two[1:] | two[:-1] & one[1:]
         begins = np.flatnonzero(inside & (edges[:-1] | ~np.concatenate(([False], inside[:-1]))))
         ends = np.flatnonzero(inside & (edges[1:] | ~np.concatenate((inside[1:], [False])))) + 1
         bounds = np.zeros(len(begins) + 1, np.int64)

@@ -12,6 +12,7 @@ gets any sequence and its mask as views, without parsing or copying:
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,11 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelytics.llm.terms import NO_SPACE, text_terms
+from storelytics.llm.terms import NO_SPACE, WORDS_AND_SIGNS, text_terms
 
 #: Sequences of a record batch.
 BATCH_SEQUENCES = 512
 _WORDS_KNOWN = 400_000
+#: Words of letters that stay letters, each one, in lower case and composed form.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _FILES = "part int, file string, documents long, tokens long"
 
 
@@ -37,37 +40,64 @@ def default_tokenizer() -> str:
 
 
 class WordEncoder:
-    """Ids of texts by a tokenizer that never joins characters across white space.
+    """Ids of texts by a tokenizer that never joins characters across white space
+    or between letters and signs such as commas.
 
-    Each different word is encoded once and remembered, at most ``_WORDS_KNOWN``
-    of them at a time; texts repeat most of their words."""
+    Each different word is encoded once and remembered while it is in use; texts
+    repeat most of their words."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        if self.tokenizer.encode("a b", add_special_tokens=False).ids != [
-                i for word in "ab" for i in self.tokenizer.encode(word, add_special_tokens=False).ids]:
-            raise ValueError(f"{path} does not drop white space between words")
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        if self._ids("a b, 1.") != [i for word in ("a", "b", ",", "1", ".") for i in self._ids(word)]:
+            raise ValueError(f"{path} does not split texts between words and signs")
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _pieces(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > _WORDS_KNOWN:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
+        """The ids of each word as bytes."""
+        new = []
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
         for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update(zip(some, (np.array(x.ids, self.dtype).tobytes() for x in found), strict=True))
-        return [self.known[w] for w in words]
+            self._encode(new[i:i + 10_000])
+        pieces = [self.known[w] for w in words]
+        if len(self.known) > _WORDS_KNOWN:
+            self.known, self.older = {}, self.known
+        return pieces
+
+    def _encode(self, words: list[str]) -> None:
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        ids = np.array(self._ids(" ".join(plain)), self.dtype)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(plain):  # ids tell where words end, so one call does for all
+            size, ids = self.dtype.itemsize, ids.tobytes()
+            bounds = [0, *(ends * size).tolist()]
+            self.known.update(zip(plain, map(ids.__getitem__, map(slice, bounds, bounds[1:])), strict=True))
+            words = [w for w in words if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update(zip(words, (np.array(x.ids, self.dtype).tobytes() for x in found), strict=True))
 
     def rows(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of the texts, each followed by ``end_id``, in blocks, and where in
         the block texts end."""
         finished = 0
-        for done, rows, words in text_terms(column, NO_SPACE, lower=False):
+        for done, rows, words in text_terms(column, NO_SPACE, lower=False, apart=WORDS_AND_SIGNS):
             words = words.dictionary_encode()
             pieces = [*self._pieces(words.dictionary.to_pylist()), np.array([end_id], self.dtype).tobytes()]
             codes = np.insert(words.indices.to_numpy(), np.searchsorted(rows, np.arange(finished, done), "right"),

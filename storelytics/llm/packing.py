@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,25 @@ def load_tokenizer(path: str):
         pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """A function that gives the ids of a text by a tokenizer file.
+
+    The faster library gives up on long runs of white space; such texts are
+    encoded by the library that the file was made for."""
+    from tokenizers import Tokenizer
+
+    encoding = load_tokenizer(path)
+    patient = cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(patient().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFrame:
     """The pieces of each document: whole sequences, then the rest.
 
@@ -64,12 +84,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024) -> DataFrame
     file that every executor can read."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(tokenizer)
+        encode = text_encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"),
-                                np.uint32(0)).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(0)).astype("<u4")
                 for start, length in _cuts(len(ids), size, zlib.crc32(ids) % _FINELY_CUT == 0):
                     piece = ids[start:start + length]
                     rows.append((doc_id, start, length, zlib.crc32(piece), len(ids)))

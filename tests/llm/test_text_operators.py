@@ -184,10 +184,10 @@ def test_packing_round_trip(docs, texts):
 
     path = packing.default_tokenizer()
     tokenizer = Tokenizer.from_file(path)
-    short = {i: t for i, t in texts.items() if i != 71} | {80: "a <|endoftext|> b  c  d\r\n\n e'll 12"}
-    rows = docs.sparkSession.createDataFrame(list(short.items()), "doc_id long, text string")
+    texts = texts | {80: "a <|endoftext|> b  c  d\r\n\n e'll 12", 81: "a" + " " * 3_000_000 + "b\n <|endoftext|>"}
+    rows = docs.sparkSession.createDataFrame(list(texts.items()), "doc_id long, text string")
     ids = {i: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4")
-           for i, t in short.items()}
+           for i, t in texts.items()}
     used, pieces = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(rows, path, 256).collect():
         piece = ids[r.doc_id][r.start:r.start + r.length]

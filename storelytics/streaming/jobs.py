@@ -9,6 +9,7 @@ the job's output folder into its current result table.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,13 @@ from storelytics.functions.columns import attach_one_row
 from storelytics.functions.text import normalize_search_term
 from storelytics.operators.graph import frequently_bought_with_edges
 from storelytics.streaming import state as st
-from storelytics.streaming.sinks import BatchVersionedTable
+from storelytics.streaming.sinks import (
+    append_batch,
+    create_table,
+    every_batch,
+    newest,
+    newest_sets,
+)
 
 # Events arrive up to three days after they happen; the watermark allows one
 # hour more, so no event is dropped for lateness while state stays bounded.
@@ -44,13 +51,16 @@ def event_time(stream: DataFrame, key: tuple[str, ...] = REPLAY_KEY) -> DataFram
             .dropDuplicatesWithinWatermark(["_replay"]).drop("_replay"))
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "update",
-           batch_fn=None, name: str | None = None) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    return w.foreachBatch(batch_fn).start()
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn, mode: str = "update") -> StreamingQuery:
+    return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(batch_fn).start())
+
+
+def _start_table(df: DataFrame, out_path: str, checkpoint: str, trigger: dict | None,
+                 mode: str = "update") -> StreamingQuery:
+    """Append every batch of results to the table at ``out_path``."""
+    create_table(df.sparkSession, out_path, df.schema)
+    return _start(df, checkpoint, trigger, partial(append_batch, path=out_path), mode)
 
 
 def _to_ntz(col) -> F.Column:
@@ -64,40 +74,45 @@ INGEST_COLUMNS = ("event_id", "user_id", "event_type", "ts", "received_at", "ses
 
 
 def start_ingest_events(stream: DataFrame, store_path: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, copy_days: int = 3) -> StreamingQuery:
     """Append each event_id once to the event store; the first copy to arrive is
     the one stored.
 
-    Of the copies in one batch the one with the smallest received_at counts, and
-    none does if an earlier batch has stored the event. Copies share their event
-    time, so only stored events from the batch's span of time are read. The store
-    is versioned by batch: a retried batch is not stored twice, and a restart
-    forgets nothing."""
+    ``stream`` brings events in the order of received_at. Of the copies in one
+    batch the one with the smallest received_at counts, and none does if the
+    event is stored already. The store is partitioned by day of arrival, and
+    copies of an event arrive within ``copy_days`` days of each other, so a batch
+    reads the event ids of those days only, whatever the events' own times. A
+    batch that is repeated after a failure finds what it has stored and adds
+    only the rest."""
     flat = stream.select(
         "event_id", "user_id", "event_type", "ts", "received_at", "session_id", "device_type",
         F.col("data.product_id").alias("product_id"), F.col("data.category").alias("category"),
         F.col("data.search_term").alias("search_term"))
-    table = BatchVersionedTable(store_path)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    # This day has no events; it holds the schema while the store is empty.
+    first_day = "1970-01-01"
+    (stream.sparkSession.createDataFrame([], flat.schema).write.mode("ignore")
+     .parquet(f"{store_path}/arrival_day={first_day}"))
+
+    def store(batch: DataFrame, _: int) -> None:
+        low, high = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        if low is None:
+            return
+        days = [first_day, *(str(high.date() - dt.timedelta(days=n))
+                             for n in range((high.date() - low.date()).days + copy_days + 1))]
+        stored = (batch.sparkSession.read.option("basePath", store_path)
+                  .parquet(f"{store_path}/arrival_day={{{','.join(days)}}}").select("event_id"))
         rest = [c for c in INGEST_COLUMNS if c not in ("event_id", "received_at")]
-        fresh = (batch.groupBy("event_id").agg(F.min(F.struct("received_at", *rest)).alias("first"))
-                 .select("event_id", "first.*").select(*INGEST_COLUMNS))
-        earlier = [path for n, path in table.committed_paths(spark) if n < batch_id]
-        if earlier:
-            low, high = batch.agg(F.min("ts"), F.max("ts")).first()
-            stored = spark.read.schema(batch.schema).parquet(*earlier).filter(
-                F.col("ts").between(F.lit(low), F.lit(high))).select("event_id")
-            fresh = fresh.join(stored, "event_id", "left_anti")
-        table.write(fresh, batch_id)
+        (batch.groupBy("event_id").agg(F.min(F.struct("received_at", *rest)).alias("first"))
+         .join(stored, "event_id", "left_anti").select("event_id", "first.*")
+         .withColumn("arrival_day", F.to_date("received_at"))
+         .write.partitionBy("arrival_day").mode("append").parquet(store_path))
 
-    return _start(flat, checkpoint, trigger, "append", store)
+    return _start(flat, checkpoint, trigger, store, "append")
 
 
 def read_ingested_events(spark: SparkSession, store_path: str) -> DataFrame:
-    paths = [path for _, path in BatchVersionedTable(store_path).committed_paths(spark)]
-    return spark.read.parquet(*paths).select(*INGEST_COLUMNS)
+    return spark.read.parquet(store_path).select(*INGEST_COLUMNS)
 
 
 # Page-view counters -------------------------------------------------------------
@@ -111,13 +126,12 @@ def start_page_view_counts(stream: DataFrame, out_path: str, checkpoint: str,
                       F.col("data.product_id").alias("product_id"))
              .agg(F.count(F.lit(1)).alias("views"))
              .select(_to_ntz(F.col("w.start")).alias("window_start"), "product_id", "views"))
-    table = BatchVersionedTable(out_path)
-    return _start(views, checkpoint, trigger, batch_fn=table.write)
+    return _start_table(views, out_path, checkpoint, trigger)
 
 
 def read_page_view_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Window counts plus each product's lifetime count (the sum of its windows)."""
-    latest = BatchVersionedTable(out_path).latest(spark, ["window_start", "product_id"])
+    latest = newest(spark.read.parquet(out_path), ["window_start", "product_id"])
     lifetime = latest.groupBy("product_id").agg(F.sum("views").alias("lifetime_views"))
     return latest.join(lifetime, "product_id").select(
         "window_start", "product_id", F.col("views").cast("bigint"),
@@ -138,11 +152,11 @@ def start_live_search_trends(stream: DataFrame, out_path: str, checkpoint: str,
                      F.count_if(F.col("data.results_count") == 0).alias("zero_result"))
                 .select(_to_ntz(F.col("w.start")).alias("hour_start"), "term", "searches",
                         "zero_result"))
-    return _start(searches, checkpoint, trigger, batch_fn=BatchVersionedTable(out_path).write)
+    return _start_table(searches, out_path, checkpoint, trigger)
 
 
 def read_live_search_trends(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = BatchVersionedTable(out_path).latest(spark, ["hour_start", "term"])
+    latest = newest(spark.read.parquet(out_path), ["hour_start", "term"])
     return latest.select("hour_start", "term", F.col("searches").cast("bigint"),
                          F.col("zero_result").cast("bigint"))
 
@@ -160,11 +174,11 @@ def start_live_cart(stream: DataFrame, out_path: str, checkpoint: str,
                     & F.col("user_id").isNotNull() & F.col("data.product_id").isNotNull())
             .groupBy("user_id", F.col("data.product_id").alias("product_id"))
             .agg(F.sum(sign).alias("quantity"), F.max("ts").alias("last_change")))
-    return _start(cart, checkpoint, trigger, batch_fn=BatchVersionedTable(out_path).write)
+    return _start_table(cart, out_path, checkpoint, trigger)
 
 
 def read_live_cart(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = BatchVersionedTable(out_path).latest(spark, ["user_id", "product_id"])
+    latest = newest(spark.read.parquet(out_path), ["user_id", "product_id"])
     return (latest.filter(F.col("quantity") > 0)
             .select("user_id", "product_id", F.col("quantity").cast("bigint"), "last_change"))
 
@@ -183,14 +197,12 @@ def start_live_inventory(lines: DataFrame, orders: DataFrame, products: DataFram
     ordered = (lines.filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
                .join(recent, "order_id").join(known, "product_id")
                .groupBy("product_id").agg(F.sum("quantity").alias("ordered_units")))
-    return _start(ordered, checkpoint, trigger, batch_fn=BatchVersionedTable(out_path).write)
+    return _start_table(ordered, out_path, checkpoint, trigger)
 
 
 def read_live_inventory(spark: SparkSession, out_path: str, products: DataFrame) -> DataFrame:
-    latest = BatchVersionedTable(out_path).latest(spark, ["product_id"])
+    latest = newest(spark.read.parquet(out_path), ["product_id"])
     stock = products.select("product_id", "stock_quantity")
-    if latest is None:
-        latest = spark.createDataFrame([], "product_id bigint, ordered_units bigint")
     j = stock.join(latest, "product_id", "left")
     units = F.coalesce(F.col("ordered_units"), F.lit(0)).cast("bigint")
     return j.select("product_id", units.alias("ordered_units"),
@@ -200,23 +212,24 @@ def read_live_inventory(spark: SparkSession, out_path: str, products: DataFrame)
 
 # Bought-together refresh --------------------------------------------------------
 
-def _bought_with_increment(table: BatchVersionedTable, batch: DataFrame, batch_id: int) -> None:
-    table.write(frequently_bought_with_edges(batch), batch_id)
-
+BOUGHT_WITH_KEY = ["product_id", "other_product_id"]
 
 def start_refresh_bought_with(lines: DataFrame, out_path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Each batch's pair counts become that batch's increment of the edge
     table. All lines of one order arrive in one batch, so per-batch counts of
     distinct orders add up to the counts over all orders."""
-    table = BatchVersionedTable(out_path)
-    return _start(lines, checkpoint, trigger, mode="append",
-                  batch_fn=partial(_bought_with_increment, table))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_batch(frequently_bought_with_edges(batch), batch_id, out_path)
+
+    create_table(lines.sparkSession, out_path, frequently_bought_with_edges(
+        lines.sparkSession.createDataFrame([], lines.schema)).schema)
+    return _start(lines, checkpoint, trigger, add, "append")
 
 
 def read_bought_with(spark: SparkSession, out_path: str) -> DataFrame:
-    rows = BatchVersionedTable(out_path).read(spark)
-    return (rows.groupBy("product_id", "other_product_id")
+    return (every_batch(spark.read.parquet(out_path), BOUGHT_WITH_KEY).groupBy(*BOUGHT_WITH_KEY)
             .agg(F.sum("co_purchase_count").cast("bigint").alias("co_purchase_count")))
 
 
@@ -232,11 +245,11 @@ def start_sessionize(stream: DataFrame, out_path: str, checkpoint: str,
     sessions = events.groupBy("user_id").applyInPandasWithState(
         st.sessionize_user, st.SESSION_OUTPUT, st.SESSION_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
-    return _start(sessions, checkpoint, trigger, batch_fn=BatchVersionedTable(out_path).write)
+    return _start_table(sessions, out_path, checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
-    latest = BatchVersionedTable(out_path).latest(spark, ["user_id", "session_start_us"])
+    latest = newest(spark.read.parquet(out_path), ["user_id", "session_start_us"])
     return (latest.filter(~F.col("deleted"))
             .select("user_id",
                     _to_ntz(F.timestamp_micros("session_start_us")).alias("session_start"),
@@ -259,16 +272,16 @@ def start_recent_views(stream: DataFrame, out_path: str, checkpoint: str, k: int
     views = events.groupBy("user_id").applyInPandasWithState(
         partial(st.recent_views_user, k=k), st.RECENT_OUTPUT, st.RECENT_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
-    return _start(views, checkpoint, trigger, batch_fn=BatchVersionedTable(out_path).write)
+    return _start_table(views, out_path, checkpoint, trigger)
 
 
 def read_recent_views(spark: SparkSession, out_path: str, ttl_days: int = 7) -> DataFrame:
     """Each user's latest list, keeping views newer than the stream's latest
     event time minus ``ttl_days``."""
-    rows = BatchVersionedTable(out_path).latest_batch_rows(spark, ["user_id"])
-    newest = rows.agg(F.max("user_max_us").alias("t_max"))
+    rows = newest_sets(spark.read.parquet(out_path), ["user_id"])
+    latest = rows.agg(F.max("user_max_us").alias("t_max"))
     kept = (attach_one_row(rows.filter(F.col("product_id").isNotNull()
-                                       & F.col("user_id").isNotNull()), newest)
+                                       & F.col("user_id").isNotNull()), latest)
             .filter(F.col("last_viewed_us") > F.col("t_max") - F.lit(ttl_days * st.DAY_US)))
     return kept.select("user_id", F.col("rank").cast("int"), "product_id",
                        _to_ntz(F.timestamp_micros("last_viewed_us")).alias("last_viewed"))

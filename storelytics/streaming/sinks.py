@@ -1,163 +1,57 @@
-"""Batch-versioned tables: an idempotent sink for ``foreachBatch``.
+"""Result tables of streaming jobs, appended to batch by batch.
 
-Each micro-batch writes its rows to ``{path}/batch_id={N}/attempt={uuid}``. A
-replayed batch writes a new attempt with the same rows instead of deleting
-the old one; readers take one complete attempt per batch (the first by name
-among those with a _SUCCESS marker). Because a micro-batch's rows are
-determined by its offsets, every complete attempt holds the same rows, so the
-table is the same however often a batch is retried.
+Each row carries the ``batch_id`` of the micro-batch that wrote it. A batch that is
+repeated after a failure appends the same rows once more, whole or in part, and
+readers keep one row for every key from the newest batch that wrote the key. So
+nothing has to be deleted, and a table is the same however often a batch ran.
 
-A long-running stream would leave one folder per batch for readers to scan, so
-``compact`` writes a snapshot of the table up to a batch
-(``{path}/_snapshots/upto={N}/attempt={uuid}``); readers start from the newest
-complete snapshot and add only the batches after it.
-"""
+``compact`` is an ordinary job that writes such a table anew without outdated rows.
+To go on from there, stop the stream and start it with the new folder and its old
+checkpoint."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-class BatchVersionedTable:
-    """A table written one micro-batch at a time, versioned by batch id."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch's rows as a new attempt of that batch (nothing for an
-        empty batch). The batch is cached for the two actions so its plan,
-        stateful operators included, runs once."""
-        df = df.persist()
-        try:
-            if not df.isEmpty():
-                df.write.parquet(
-                    f"{self.path}/batch_id={int(batch_id)}/attempt={uuid.uuid4().hex}")
-        finally:
-            df.unpersist()
-
-    @staticmethod
-    def _complete_attempt(jvm, fs, folder) -> str | None:
-        attempts = sorted(
-            a.getPath().toString() for a in fs.listStatus(folder)
-            if a.getPath().getName().startswith("attempt=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
-        return attempts[0] if attempts else None
-
-    def latest_snapshot(self, spark: SparkSession) -> tuple[int, str] | None:
-        """(batch id, folder) of the newest complete snapshot, if any."""
-        jvm, fs = _fs(spark, self.path)
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_snapshots")
-        if not fs.exists(root):
-            return None
-        best = None
-        for snap in fs.listStatus(root):
-            name = snap.getPath().getName()
-            if not name.startswith("upto="):
-                continue
-            done = self._complete_attempt(jvm, fs, snap.getPath())
-            upto = int(name.split("=", 1)[1])
-            if done and (best is None or upto > best[0]):
-                best = (upto, done)
-        return best
-
-    def committed_paths(self, spark: SparkSession, after: int = -1) -> list[tuple[int, str]]:
-        """(batch id, folder) of one complete attempt per batch after ``after``."""
-        jvm, fs = _fs(spark, self.path)
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        chosen = []
-        for batch in fs.listStatus(root):
-            name = batch.getPath().getName()
-            if not name.startswith("batch_id="):
-                continue
-            batch_id = int(name.split("=", 1)[1])
-            if batch_id <= after:
-                continue
-            done = self._complete_attempt(jvm, fs, batch.getPath())
-            if done:
-                chosen.append((batch_id, done))
-        return sorted(chosen)
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """All committed rows with their ``batch_id`` (from the newest snapshot
-        on); None while empty."""
-        snap = self.latest_snapshot(spark)
-        after = snap[0] if snap else -1
-        batches = self.committed_paths(spark, after)
-        parts = []
-        if snap:
-            parts.append(spark.read.parquet(snap[1]))
-        if batches:
-            parts.append(spark.read.option("basePath", self.path)
-                         .parquet(*[p for _, p in batches]).drop("attempt"))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def compact(self, spark: SparkSession, keys: Sequence[str], how: str = "latest") -> int | None:
-        """Snapshot the table up to its newest committed batch and return that
-        batch id. ``how`` says how rows of one key combine: 'latest' keeps the
-        row of the greatest batch, 'latest_batch' keeps all rows of the
-        greatest batch, 'sum' adds up the other columns. The snapshot keeps a
-        ``batch_id`` column, so reads after it answer as before."""
-        rows = self.read(spark)
-        if rows is None:
-            return None
-        upto = rows.agg(F.max("batch_id")).first()[0]
-        others = [c for c in rows.columns if c not in keys and c != "batch_id"]
-        if how == "latest":
-            merged = (rows.groupBy(*keys)
-                      .agg(F.max_by(F.struct(*others, "batch_id"), F.col("batch_id")).alias("r"))
-                      .select(*keys, *[F.col(f"r.{c}").alias(c) for c in others + ["batch_id"]]))
-        elif how == "latest_batch":
-            merged = self._newest(rows, keys)
-        elif how == "sum":
-            merged = (rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in others])
-                      .withColumn("batch_id", F.lit(upto)))
-        else:
-            raise ValueError("how must be 'latest', 'latest_batch' or 'sum'")
-        merged.write.parquet(f"{self.path}/_snapshots/upto={int(upto)}/attempt={uuid.uuid4().hex}")
-        return int(upto)
-
-    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame | None:
-        """For every key, the row from the greatest batch that wrote it."""
-        rows = self.read(spark)
-        if rows is None:
-            return None
-        others = [c for c in rows.columns if c not in keys and c != "batch_id"]
-        return (rows.groupBy(*keys)
-                .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("r"))
-                .select(*keys, *[F.col(f"r.{c}").alias(c) for c in others]))
-
-    def latest_batch_rows(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame | None:
-        """For every key, all rows of the greatest batch that wrote the key
-        (for outputs that replace a whole set per key)."""
-        rows = self.read(spark)
-        if rows is None:
-            return None
-        return self._newest(rows, keys).drop("batch_id")
-
-    @staticmethod
-    def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of the greatest batch that wrote their key; NULL is a key too."""
-        last = (rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
-                .agg(F.max("batch_id").alias("_batch_id")))
-        same = F.col("batch_id") == F.col("_batch_id")
-        for k in keys:
-            same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-        return rows.join(last, same, "left_semi")
+def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """An empty table at ``path``, unless there is one."""
+    empty = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
+    empty.write.mode("ignore").parquet(path)
+
+
+def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append a micro-batch's rows."""
+    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+
+def newest(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every key, the row that the newest batch with that key wrote, with its batch_id."""
+    others = [c for c in table.columns if c not in keys]
+    return (table.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("r"))
+            .select(*keys, *[F.col(f"r.{c}").alias(c) for c in others]))
+
+
+def newest_sets(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every key, NULL included, all different rows that the newest batch with
+    that key wrote, for results that replace a whole set of rows."""
+    last = (table.groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+            .agg(F.max("batch_id").alias("_batch_id")))
+    same = F.col("batch_id") == F.col("_batch_id")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return table.join(last, same, "left_semi").distinct()
+
+
+def every_batch(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for every key and batch, for increments that are summed up."""
+    return table.dropDuplicates([*keys, "batch_id"])
+
+
+def compact(spark: SparkSession, path: str, new_path: str, keys: Sequence[str], keep=newest) -> None:
+    """Write the rows that ``keep`` leaves of the table at ``path`` to ``new_path``."""
+    keep(spark.read.parquet(path), keys).write.mode("errorifexists").parquet(new_path)

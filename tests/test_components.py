@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from collections import defaultdict
+from pathlib import Path
 
 from storelytics.operators.components import connected_components
 from storelytics.operators.graph import purchase_components
@@ -32,7 +33,9 @@ def test_purchase_path_is_one_component(spark):
 
 def test_changed_tables_are_read_again(spark, small_dir, tmp_path):
     folder = tmp_path / "store"
-    shutil.copytree(small_dir, folder)
+    folder.mkdir()
+    for source in Path(small_dir).glob("*.parquet"):
+        shutil.copyfile(source, folder / source.name)  # without the modes of read-only data
     before = (questions.order_history(spark, str(folder)).count(),
               analytics.category_paths(spark, str(folder)).count())
     assert all(before)

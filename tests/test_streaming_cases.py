@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from storelytics.sources.model import SCHEMAS, schema
 from storelytics.streaming import jobs
 
@@ -63,3 +65,32 @@ def test_recent_views_expire_by_the_latest_event_of_anyone(spark, tmp_path):
     later = [_event(5, None, "click", t0 + 8 * day, t0 + 8 * day)]
     rows = _run(spark, tmp_path, [views, later], jobs.start_recent_views, jobs.read_recent_views)
     assert [tuple(r) for r in rows.collect()] == [(5, 1, 4, t0 + 3 * day)]
+
+
+def test_copies_are_one_event_whatever_their_times(spark, tmp_path):
+    """The first copy to arrive is stored, also if a later one has another time, user or type."""
+    t0, day = T(2025, 8, 1, 12), dt.timedelta(days=1)
+    batches = [[_event(1, 5, "click", t0, t0 + 3 * day)],
+               [_event(1, 6, "search", t0 + 4 * day, t0 + 6 * day), _event(2, 5, "click", t0, t0 + 6 * day, 8),
+                _event(2, 5, "click", t0 + day, t0 + 5 * day, 9)],
+               [_event(2, 7, "click", t0, t0 + 8 * day), _event(3, None, "click", t0, t0 + 8 * day)]]
+    rows = _run(spark, tmp_path, batches, jobs.start_ingest_events, jobs.read_ingested_events)
+    assert sorted((r.event_id, r.user_id, r.received_at, r.product_id) for r in rows.collect()) == [
+        (1, 5, t0 + 3 * day, None), (2, 5, t0 + 5 * day, 9), (3, None, t0 + 8 * day, None)]
+
+
+def test_repeated_batch_is_not_stored_twice(spark, tmp_path):
+    """A second query without the first one's checkpoint reads all files again."""
+    rows = [_event(n, 5, "click", T(2025, 8, 1 + n), T(2025, 8, 1 + n)) for n in range(9)]
+    _run(spark, tmp_path, [rows], jobs.start_ingest_events, jobs.read_ingested_events)
+    stream = spark.readStream.schema(schema("user_events")).parquet(str(tmp_path / "in"))
+    jobs.start_ingest_events(stream, str(tmp_path / "out"), str(tmp_path / "new")).awaitTermination()
+    assert jobs.read_ingested_events(spark, str(tmp_path / "out")).count() == 9
+
+
+@pytest.mark.parametrize("start, read", [
+    (jobs.start_ingest_events, jobs.read_ingested_events), (jobs.start_page_view_counts, jobs.read_page_view_counts),
+    (jobs.start_live_search_trends, jobs.read_live_search_trends), (jobs.start_live_cart, jobs.read_live_cart),
+    (jobs.start_sessionize, jobs.read_sessions), (jobs.start_recent_views, jobs.read_recent_views)])
+def test_streams_without_events(spark, tmp_path, start, read):
+    assert _run(spark, tmp_path, [[]], start, read).count() == 0

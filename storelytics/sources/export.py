@@ -1,4 +1,4 @@
-"""Exports: headed CSV for relational tables and JSON Lines for documents.
+"""Files that the store exchanges: headed CSV for relational tables, JSON for documents.
 
 The CSV options are chosen so reading an export back with the table's schema
 gives the same rows: fields are double-quoted when needed with quotes doubled,
@@ -62,6 +62,24 @@ def read_documents_json(spark: SparkSession, path: str, table: str = "product_ca
     return spark.read.schema(schema(table)).json(path)
 
 
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files of another system, every column as text and empty fields NULL.
+
+    Line ends may be LF or CRLF and never become part of a value; line breaks,
+    carriage returns, quotes and spaces inside quoted values stay. A quoted value
+    may span lines, so each file is read by one task: large exports should come as
+    several files, each with its header."""
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if not k.endswith("Format")}
+    return spark.read.options(**options).csv(path)
+
+
+def read_json_arrays(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Files that hold a JSON array of objects each, with the table's declared schema.
+
+    One task reads each file, and its array must fit in that task's memory."""
+    return spark.read.schema(schema(table)).json(path, multiLine=True, mode="FAILFAST")
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """One row (rows, h1, h2) that does not depend on row order: the row count
     and the sums of two differently seeded 64-bit hashes of every row. Equal

@@ -20,6 +20,8 @@ SCHEMAS: dict[str, str] = {
     "users": "user_id bigint, username string, email string, password_hash string, "
              "first_name string, last_name string, phone string, created_at timestamp_ntz, "
              "updated_at timestamp_ntz",
+    "addresses": "address_id bigint, user_id bigint, address_type string, street string, "
+                 "city string, state string, zip_code string, country string, is_default boolean",
     "products": "product_id bigint, category_id bigint, product_name string, description string, "
                 "base_price decimal(10,2), stock_quantity int, created_at timestamp_ntz, "
                 "updated_at timestamp_ntz",
@@ -149,6 +151,7 @@ def schema(table: str) -> StructType:
 # Declared column defaults, applied when an export omits the column. Times
 # default to the load's as_of; expires_at, ended_at and converted_at have none.
 DEFAULTS: dict[str, dict[str, object]] = {
+    "addresses": {"country": "US", "is_default": False},
     "products": {"stock_quantity": 0},
     "carts": {"is_active": True, "converted_to_order": False},
     "cart_items": {"quantity": 1},

@@ -5,25 +5,40 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from storelytics.sources.loading import apply_defaults, clean_raw_table, upsert_by_key
+from storelytics.sources import loading
+from storelytics.sources.loading import apply_defaults, upsert_by_key
 
 
-def test_clean_raw_table_types_text_exports(spark):
-    # Rows as a CSV reader returns them: all text, some with a trailing CR.
-    raw = spark.createDataFrame(
-        [("1", "7", "", "mobile", "2025-11-02 10:00:00", "2025-11-02 10:00:00", "True",
-          "false\r", ""),
-         ("2", "", "sess_x", "", "bad time", "2025-11-02 10:00:00", "", "TRUE", "\r")],
-        "cart_id string, user_id string, session_id string, device_type string, "
-        "created_at string, updated_at string, is_active string, converted_to_order string, "
-        "converted_at string")
-    rows = clean_raw_table(raw, "carts").orderBy("cart_id").collect()
-    assert rows[0]["user_id"] == 7 and rows[0]["session_id"] is None
-    assert rows[0]["is_active"] is True and rows[0]["converted_to_order"] is False
-    assert rows[0]["created_at"] == dt.datetime(2025, 11, 2, 10, 0)
-    assert rows[1]["user_id"] is None and rows[1]["created_at"] is None
-    assert rows[1]["is_active"] is None and rows[1]["converted_to_order"] is True
-    assert rows[1]["converted_at"] is None
+def test_raw_files_become_typed_tables(spark, tmp_path):
+    """Files made up for the test: line breaks and quotes in values, CRLF and LF, missing columns."""
+    (tmp_path / "carts").mkdir()
+    (tmp_path / "carts" / "a.csv").write_bytes(
+        b"cart_id,user_id,session_id,device_type,created_at,updated_at,is_active,converted_to_order,converted_at\r\n"
+        b'1,7,"",mobile,2025-11-02 10:00:00,2025-11-02 10:00:00.123456,True,False,\r\n'
+        b'2,,"s\r",x,bad time,2025-11-02 10:00:00,,true,2025-11-03 00:00:00\r\n')
+    (tmp_path / "addresses.csv").write_bytes(
+        'street,address_id,user_id,zip_code\n" 1 ""Main"",\r\nétage 2 ",5,6,01234\n,6,6,\n'.encode())
+    (tmp_path / "docs.json").write_text(
+        '[{"product_id": 1, "category": "é\\r", "attributes": "{}", "variants": [{"sku": "a", "size": null}]},\n\n'
+        ' {"product_id": 2, "tags": ["x", "y"],\n "attributes": null}]')
+    report = loading.load_raw_exports(
+        spark, {"carts": str(tmp_path / "carts"), "addresses": str(tmp_path / "addresses.csv")},
+        {"product_catalog": str(tmp_path / "docs.json")}, str(tmp_path / "out"))
+    carts, addresses, documents = (
+        spark.read.parquet(str(tmp_path / "out" / t)).orderBy(k).collect()
+        for t, k in (("carts", "cart_id"), ("addresses", "address_id"), ("product_catalog", "product_id")))
+    t0 = dt.datetime(2025, 11, 2, 10)
+    assert [tuple(r) for r in carts] == [
+        (1, 7, None, "mobile", t0, t0.replace(microsecond=123456), True, False, None),
+        (2, None, "s\r", "x", None, t0, False, False, dt.datetime(2025, 11, 3))]
+    assert [tuple(r) for r in addresses] == [
+        (5, 6, None, ' 1 "Main",\r\nétage 2 ', None, None, "01234", "US", False),
+        (6, 6, None, None, None, None, None, "US", False)]
+    assert documents[0].category == "é\r" and documents[0].variants[0].sku == "a" and documents[1].tags == ["x", "y"]
+    rows = {(r.table_name, r.column_name): (r.rows, r.filled, r.max_length) for r in report.collect()}
+    assert len(rows) == 9 + 9 + 5
+    assert rows["addresses", "street"] == (2, 1, 20) and rows["addresses", "country"] == (2, 2, 2)
+    assert rows["carts", "user_id"] == (2, 1, None) and rows["addresses", "city"] == (2, 0, None)
 
 
 def test_apply_defaults_fills_only_missing_columns(spark):

@@ -183,6 +183,42 @@ def read_live_cart(spark: SparkSession, out_path: str) -> DataFrame:
             .select("user_id", "product_id", F.col("quantity").cast("bigint"), "last_change"))
 
 
+# Late payments ------------------------------------------------------------------
+
+def start_late_payment_alerts(orders: DataFrame, payments: DataFrame, out_path: str, checkpoint: str,
+                              minutes: int = 60, early: str = "30 days", delay: str = "1 hour",
+                              trigger: dict | None = None) -> StreamingQuery:
+    """One alert for every order that no approved payment settles within ``minutes``.
+
+    Each order is joined with its payments up to the deadline, however they
+    ended. An order is decided when both streams have passed its deadline by
+    ``delay``, the time by which rows may come out of order, so either stream may
+    run ahead and a payment after the deadline changes nothing. Payments count
+    from ``early`` before the order on; older ones are forgotten, and so are
+    payments without an order."""
+    placed = (orders.withColumn("order_time", F.col("order_date").cast("timestamp"))
+              .withWatermark("order_time", delay)
+              .select("order_time", "order_id", "user_id", "order_date", "total_amount", "status"))
+    paid = (payments.withColumn("paid_time", F.col("transaction_date").cast("timestamp"))
+            .withWatermark("paid_time", delay)
+            .select("paid_time", F.col("order_id").alias("paid_order"), "payment_status"))
+    in_time = F.expr(f"order_id = paid_order AND paid_time <= order_time + INTERVAL {int(minutes)} MINUTES "
+                     f"AND paid_time >= order_time - INTERVAL {early}")
+    # A filter of cancelled orders would move in front of the watermark, which
+    # every order should carry on; an aggregate keeps it here.
+    alerts = (placed.join(paid, in_time, "left_outer").groupBy(*placed.drop("status").columns)
+              .agg(F.count("paid_time").alias("attempts"), F.count_if(
+                  (F.col("payment_status") == "approved") | (F.col("status") == "cancelled")).alias("settled"))
+              .where("settled = 0")
+              .select("order_id", "user_id", "order_date", "total_amount",
+                      (F.col("order_date") + F.expr(f"INTERVAL {int(minutes)} MINUTES")).alias("deadline"), "attempts"))
+    return _start_table(alerts, out_path, checkpoint, trigger, "append")
+
+
+def read_late_payment_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    return newest(spark.read.parquet(out_path), ["order_id"]).drop("batch_id")
+
+
 # Live inventory -----------------------------------------------------------------
 
 def start_live_inventory(lines: DataFrame, orders: DataFrame, products: DataFrame,

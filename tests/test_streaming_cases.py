@@ -94,3 +94,31 @@ def test_repeated_batch_is_not_stored_twice(spark, tmp_path):
     (jobs.start_sessionize, jobs.read_sessions), (jobs.start_recent_views, jobs.read_recent_views)])
 def test_streams_without_events(spark, tmp_path, start, read):
     assert _run(spark, tmp_path, [[]], start, read).count() == 0
+
+
+@pytest.mark.parametrize("first", ["orders", "payments", "both"])
+def test_late_payments_whichever_stream_is_ahead(spark, tmp_path, first):
+    """Orders every day at noon; the last orders and payments only carry the clock on."""
+    t0, day, minute = T(2025, 3, 1, 12), dt.timedelta(days=1), dt.timedelta(minutes=1)
+    orders = [(n, 7, t0 + n * day, status) for n, status in
+              enumerate(["pending", None, "cancelled", "shipped", "shipped", "shipped"])] + [(99, 7, t0 + 99 * day, "shipped")]
+    payments = [(0, "approved", t0 + 60 * minute), (1, "declined", t0 + day + 3 * minute),
+                (1, "approved", t0 + day + 61 * minute), (3, "approved", t0 + 3 * day - minute),
+                (4, "pending", t0 + 4 * day), (4, None, t0 + 4 * day + minute), (42, "approved", t0 + 9 * day),
+                (77, "approved", t0 + 99 * day)]
+    order_schema = "order_id long, user_id long, order_date timestamp_ntz, status string, total_amount decimal(10,2)"
+    payment_schema = "order_id long, payment_status string, transaction_date timestamp_ntz"
+    order_rows = [(*o, None) for o in orders]
+    steps = {"orders": [(order_rows, []), ([], payments)], "payments": [([], payments), (order_rows, [])],
+             "both": [(order_rows[:3], payments[:2]), (order_rows[3:6], payments[2:7]), (order_rows[6:], payments[7:])]}
+    tick = ([(100, 7, t0 + 190 * day, "shipped", None)], [(77, "approved", t0 + 190 * day)])
+    for batches in [*steps[first], tick]:
+        streams = []
+        for name, rows, columns in zip(("orders", "payments"), batches, (order_schema, payment_schema), strict=True):
+            table = spark.createDataFrame(rows, columns)
+            table.coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            streams.append(spark.readStream.schema(table.schema).parquet(str(tmp_path / name)))
+        jobs.start_late_payment_alerts(*streams, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    alerts = jobs.read_late_payment_alerts(spark, str(tmp_path / "out")).collect()
+    assert sorted((a.order_id, a.deadline, a.attempts) for a in alerts) == [
+        (1, t0 + day + 60 * minute, 1), (4, t0 + 4 * day + 60 * minute, 2), (5, t0 + 5 * day + 60 * minute, 0)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelytics.operators import approx, graph, learning
+from storelytics.operators import approx, forecast, graph, learning
 from storelytics.runtime import run_dir
 from storelytics.sources.store import StoreTables
 
@@ -55,3 +55,7 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).orderBy("user_id", "rank")
 
 
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units of every product expected to sell in four weeks, and what the stock lacks."""
+    t = StoreTables(spark, base_dir)
+    return forecast.demand_forecast(t.products, t.store_orders, t.order_items)

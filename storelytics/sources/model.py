@@ -139,6 +139,19 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("return_lines", "order_item_id", "order_items", "order_item_id"),
 )
 
+# Keys to and from addresses, which the audits leave out.
+ADDRESS_KEYS: tuple[tuple[str, str, str, str], ...] = (
+    ("addresses", "user_id", "users", "user_id"),
+    ("store_orders", "shipping_address_id", "addresses", "address_id"),
+    ("payments", "billing_address_id", "addresses", "address_id"),
+)
+
+# (table, column) of the keys whose rows are deleted with the row they refer to,
+# and of those that are set to NULL then. All other keys forbid the delete.
+CASCADES = {("addresses", "user_id"), ("sessions", "user_id"), ("cart_items", "cart_id"),
+            ("order_items", "order_id")}
+UNLINKS = {("sessions", "restored_from_session_id")}
+
 # Shipping fee per option, in the store's currency.
 SHIPPING_FEES = {"standard": "5.99", "mid_tier": "9.99", "expedited": "14.99",
                  "overnight": "24.99"}

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 from storelytics.functions.text import normalize_term_py
+from storelytics.operators import forecast
 from storelytics.plans import models
 from storelytics.sources.store import StoreTables
+from tests.conftest import data_dir
 
 
 def test_approx_unique_viewers_within_bound(spark, duck, sf_dir):
@@ -110,3 +112,26 @@ def test_product_recommendations_top_k(spark, sf_dir):
         assert len(user_rows) <= 10
         scores = [r["score"] for r in sorted(user_rows, key=lambda r: r["rank"])]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_demand_forecast_beats_repeating_the_last_weeks(spark, duck):
+    folder = data_dir("sf0.1")
+    found = {r.product_id: r for r in models.demand_forecast(spark, folder).collect()}
+    units = {}
+    for name, first in (("last", "2025-11-06"), ("real", "2025-12-04")):
+        units[name] = dict(duck.execute(f"""
+            SELECT i.product_id, CAST(sum(quantity) AS BIGINT) FROM read_parquet('{folder}/order_items.parquet') i
+            JOIN read_parquet('{folder}/store_orders.parquet') o USING (order_id)
+            WHERE quantity > 0 AND coalesce(status <> 'cancelled', true) AND order_date >= TIMESTAMP '{first}'
+              AND order_date < TIMESTAMP '{first}' + INTERVAL 28 DAY GROUP BY 1""").fetchall())
+    real = units["real"]
+    error = sum(abs(r.forecast_units - real.get(p, 0)) for p, r in found.items())
+    assert error <= 0.85 * sum(abs(units["last"].get(p, 0) - real.get(p, 0)) for p in found)
+    assert all(r.forecast_units >= 0 and r.shortfall == max(0.0, r.forecast_units - r.stock_quantity)
+               for r in found.values())
+
+
+def test_demand_forecast_without_orders(spark, small_dir):
+    t = StoreTables(spark, small_dir)
+    none = forecast.demand_forecast(t.products, t.store_orders, t.order_items, as_of="2020-01-01 00:00:00").collect()
+    assert len(none) == t.products.count() and {r.forecast_units for r in none} == {0.0}

@@ -121,4 +121,5 @@ def test_late_payments_whichever_stream_is_ahead(spark, tmp_path, first):
         jobs.start_late_payment_alerts(*streams, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     alerts = jobs.read_late_payment_alerts(spark, str(tmp_path / "out")).collect()
     assert sorted((a.order_id, a.deadline, a.attempts) for a in alerts) == [
-        (1, t0 + day + 60 * minute, 1), (4, t0 + 4 * day + 60 * minute, 2), (5, t0 + 5 * day + 60 * minute, 0)]
+        (1, t0 + day + 60 * minute, 1), (4, t0 + 4 * day + 60 * minute, 2), (5, t0 + 5 * day + 60 * minute, 0),
+        (99, t0 + 99 * day + 60 * minute, 0)]

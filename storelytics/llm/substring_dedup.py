@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelytics.llm.textspans import BLOCK, row_blocks, text_bytes, word_spans
@@ -61,6 +61,13 @@ def unit_ends(data: np.ndarray, start: int, ends: np.ndarray, sizes: np.ndarray)
     return np.sort(np.concatenate(places)) if len(places) > 1 else ends
 
 
+def text_hash(docs: DataFrame) -> Column:
+    """What tells rows of one doc_id apart: a hash of the text, or 0 if no doc_id
+    of ``docs`` repeats, which keeps the many chunks small."""
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    return F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text")
+
+
 def chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
     """doc_id, text_hash, digest, and the bytes from ``begin`` to ``end``, of each chunk of each text."""
 
@@ -90,14 +97,14 @@ def chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
                  *(pa.array(np.concatenate(x) if x else [], pa.int32()) for x in (begins, stops))],
                 names=["doc_id", "text_hash", "digest", "begin", "end"])
 
-    return (docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return (docs.where("doc_id IS NOT NULL").select("doc_id", text_hash(docs).alias("text_hash"), "text")
             .mapInArrow(cut, "doc_id long, text_hash long, digest binary, begin int, end int"))
 
 
 def repeated_passages(docs: DataFrame, chunk_words: int = 28) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that a document with a smaller doc_id has too.
 
-    Returns doc_id, text_hash (Spark's xxhash64 of the text), begin and end (bytes
+    Returns doc_id, text_hash (see the function of that name), begin and end (bytes
     of the UTF-8 text), and first_doc_id, the smallest doc_id that has the
     passage's first chunk and keeps it. Chunks that overlap are one passage. Every
     repeated passage of 50 words or more is found, up to the words before its
@@ -107,8 +114,7 @@ def repeated_passages(docs: DataFrame, chunk_words: int = 28) -> DataFrame:
     doc_id count as one document, but each text has its own passages."""
     found = materialize(chunks(docs, chunk_words), "text-chunks")
     shared = materialize(found.groupBy("digest").agg(
-        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("n"))
-        .where("first_doc_id < last_doc_id").drop("last_doc_id"), "shared-chunks")
+        F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1"), "shared-chunks")
     many = F.col("n") > found.count() / _FREQUENT  # so there are fewer than _FREQUENT such digests
     frequent = F.broadcast(shared.where(many))
     repeats = found.join(frequent, "digest").unionByName(
@@ -143,7 +149,7 @@ def drop_repeated_passages(docs: DataFrame, chunk_words: int = 28) -> DataFrame:
             out.append(t and b"".join([*kept, t[start:]]))
         return pa.array(out, pa.binary()).cast(pa.string())
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), text_hash(docs).alias("_hash"))
     joined = rows.join(spans, (F.col("_id") == F.col("_doc_id")) & (F.col("_hash") == F.col("text_hash")), "left")
     return joined.select(F.col("row").withField("text", F.when(
         F.col("spans").isNull(), F.col("row.text")).otherwise(without("row.text", "spans"))).alias("row")

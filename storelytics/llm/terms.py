@@ -36,7 +36,7 @@ _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYT
 
 
 def text_terms(column: pa.Array, term_bytes: np.ndarray, lower: bool = True,
-               apart: tuple[np.ndarray, np.ndarray] | None = None,
+               apart: tuple[np.ndarray, np.ndarray] | None = None, block: int | None = None,
                ) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     """The terms of a text column, block by block: how many rows are read to
     their end so far, the row of each term, and the terms.
@@ -44,11 +44,12 @@ def text_terms(column: pa.Array, term_bytes: np.ndarray, lower: bool = True,
     ``term_bytes`` tells for every byte whether it belongs to a term; terms are
     the longest runs of such bytes, with A-Z in lower case if ``lower``. Terms
     are also cut where a byte of one class of ``apart`` follows one of the other.
-    A NULL text has none. Long texts are cut between terms."""
+    A NULL text has none. Long texts are cut between terms, about every ``block`` bytes."""
+    block = block or BLOCK
     data, offsets = text_bytes(column)
     start, stop = int(offsets[0]), int(offsets[-1])
     while True:
-        end = _block_end(data, offsets, term_bytes, start, stop)
+        end = _block_end(data, offsets, term_bytes, start, stop, block)
         piece = data[start:end]
         inside = term_bytes[piece]
         edges = np.zeros(len(piece) + 1, bool)  # rows may follow each other without a gap
@@ -71,10 +72,11 @@ def text_terms(column: pa.Array, term_bytes: np.ndarray, lower: bool = True,
             return
 
 
-def _block_end(data: np.ndarray, offsets: np.ndarray, term_bytes: np.ndarray, start: int, stop: int) -> int:
+def _block_end(data: np.ndarray, offsets: np.ndarray, term_bytes: np.ndarray, start: int, stop: int,
+               block: int) -> int:
     """Where a block from ``start`` ends: at the end of a text, or between terms
     if a single text is longer than a block."""
-    end = start + BLOCK
+    end = start + block
     row = int(np.searchsorted(offsets, start, "right")) - 1
     if offsets[row] == start:
         edge = int(offsets[np.searchsorted(offsets, end, "right") - 1])

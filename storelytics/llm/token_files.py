@@ -28,7 +28,9 @@ from storelytics.llm.terms import NO_SPACE, WORDS_AND_SIGNS, text_terms
 
 #: Sequences of a record batch.
 BATCH_SEQUENCES = 512
-_WORDS_KNOWN = 400_000
+#: Words remembered, twice so many at most, and bytes encoded at a time.
+_WORDS_KNOWN = 150_000
+_BLOCK = 1 << 20
 #: Words of letters that stay letters, each one, in lower case and composed form.
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _FILES = "part int, file string, documents long, tokens long"
@@ -74,8 +76,8 @@ class WordEncoder:
                     self.known[word] = self.older[word]
                 else:
                     new.append(word)
-        for i in range(0, len(new), 10_000):
-            self._encode(new[i:i + 10_000])
+        for i in range(0, len(new), 2_000):
+            self._encode(new[i:i + 2_000])
         pieces = [self.known[w] for w in words]
         if len(self.known) > _WORDS_KNOWN:
             self.known, self.older = {}, self.known
@@ -97,7 +99,8 @@ class WordEncoder:
         """Ids of the texts, each followed by ``end_id``, in blocks, and where in
         the block texts end."""
         finished = 0
-        for done, rows, words in text_terms(column, NO_SPACE, lower=False, apart=WORDS_AND_SIGNS):
+        for done, rows, words in text_terms(column, NO_SPACE, lower=False,
+                                            apart=WORDS_AND_SIGNS, block=_BLOCK):
             words = words.dictionary_encode()
             pieces = [*self._pieces(words.dictionary.to_pylist()), np.array([end_id], self.dtype).tobytes()]
             codes = np.insert(words.indices.to_numpy(), np.searchsorted(rows, np.arange(finished, done), "right"),

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from storelytics.llm import terms, token_files
+from storelytics.llm import token_files
 from storelytics.llm.token_files import SequenceFile, SequenceWriter, WordEncoder
 
 _TEXTS = ["Hello world", None, "", " \n ", "don 't  étude   İstanbul ΣΑΣ", "<|endoftext|> a<|startoftext|>b",
@@ -27,7 +27,7 @@ def _ids(library, text):
 
 @pytest.mark.parametrize("block", [8, 1 << 22])
 def test_words_encode_as_whole_texts_do(library, monkeypatch, block):
-    monkeypatch.setattr(terms, "BLOCK", block)
+    monkeypatch.setattr(token_files, "_BLOCK", block)
     blocks = list(WordEncoder(token_files.default_tokenizer()).rows(pa.array(_TEXTS, pa.string()), 1))
     assert np.concatenate([ids for ids, _ in blocks]).tolist() == [i for t in _TEXTS for i in _ids(library, t)]
     assert sum(len(ends) for _, ends in blocks) == len(_TEXTS)

@@ -1,7 +1,10 @@
-"""What buyers looked at before they bought."""
+"""What people looked at one after the other, and before they bought."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,3 +57,37 @@ def purchase_journeys(events: DataFrame, orders: DataFrame, order_items: DataFra
                     first["device"].alias("first_device"), last["device"].alias("last_device"))
             .withColumn("device_changed", F.coalesce(F.col("first_device") != F.col("last_device"),
                                                      F.lit(False))))
+
+
+def frequent_view_sequences(events: DataFrame, max_length: int = 3, min_users: int = 10,
+                            min_share: float = 0.01) -> DataFrame:
+    """Sequences of 2 to ``max_length`` products that many users view in this order.
+
+    A user follows a sequence if each of its products was viewed later than the one
+    before; other views may lie between, and a product may return. Sequences that
+    at least ``min_users`` users, and ``min_share`` of all users with a view,
+    follow are returned: path, length and users. Replays of an event change nothing.
+
+    Only products that enough users viewed can be part of a sequence, so the
+    others are dropped before each user's views are put in a row. Views at one
+    moment form one step, of which a sequence takes one product."""
+    views = (events.filter(is_page_view() & F.col("user_id").isNotNull())
+             .select("user_id", F.col("data.product_id").alias("product_id"), "ts").distinct())
+    users = views.select("user_id").distinct().count()
+    least = max(min_users, math.ceil(min_share * users - 1e-9), 1)
+    if users < least:
+        return views.select(F.array("product_id").alias("path"), F.lit(0).alias("length"),
+                            F.lit(0).cast("long").alias("users")).limit(0)
+    popular = (views.select("user_id", "product_id").distinct().groupBy("product_id").count()
+               .where(F.col("count") >= least).select("product_id"))
+    steps = (views.join(popular, "product_id").groupBy("user_id", "ts")
+             .agg(F.sort_array(F.collect_set("product_id")).alias("products")))
+    rows = steps.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("ts", "products"))).alias("steps"))
+    # Half a user less, so that rounding the share back to a number loses no sequence.
+    found = PrefixSpan(minSupport=(least - 0.5) / max(1, rows.count()), maxPatternLength=max_length,
+                       sequenceCol="sequence").findFrequentSequentialPatterns(
+        rows.select(F.col("steps.products").alias("sequence")))
+    single = F.forall("sequence", lambda step: F.size(step) == 1)
+    return (found.where(single & (F.size("sequence") > 1) & (F.col("freq") >= least))
+            .select(F.flatten("sequence").alias("path"), F.size("sequence").alias("length"),
+                    F.col("freq").alias("users")))

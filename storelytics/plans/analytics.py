@@ -481,6 +481,11 @@ def purchase_journeys(spark: SparkSession, base_dir: str) -> DataFrame:
     return journeys.purchase_journeys(t.user_events, t.store_orders, t.order_items)
 
 
+def frequent_view_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Browsing paths of two and three products that many users follow."""
+    return journeys.frequent_view_sequences(StoreTables(spark, base_dir).user_events)
+
+
 PURCHASE_JOURNEYS_SQL = """
 WITH views AS (
   SELECT user_id, data.product_id AS product_id, ts, count(*) AS n, min(device_type) AS device

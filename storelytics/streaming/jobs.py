@@ -10,12 +10,13 @@ the job's output folder into its current result table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storelytics.functions.columns import attach_one_row
 from storelytics.functions.text import normalize_search_term
@@ -63,6 +64,19 @@ def _start_table(df: DataFrame, out_path: str, checkpoint: str, trigger: dict |
     return _start(df, checkpoint, trigger, partial(append_batch, path=out_path), mode)
 
 
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, which state with
+    single map entries and timers needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _to_ntz(col) -> F.Column:
     return col.cast("timestamp_ntz")
 
@@ -278,10 +292,10 @@ def start_sessionize(stream: DataFrame, out_path: str, checkpoint: str,
     events = (event_time(stream).filter(F.col("user_id").isNotNull())
               .select("user_id", "event_id", "device_type", "event_time",
                       F.unix_micros("event_time").alias("t_us")))
-    sessions = events.groupBy("user_id").applyInPandasWithState(
-        st.sessionize_user, st.SESSION_OUTPUT, st.SESSION_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    return _start_table(sessions, out_path, checkpoint, trigger)
+    sessions = events.groupBy("user_id").transformWithState(
+        st.UserSessions(), st.SESSION_OUTPUT, "update", "eventTime")
+    with _state_in_rocksdb(stream.sparkSession):
+        return _start_table(sessions, out_path, checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
@@ -305,17 +319,17 @@ def start_recent_views(stream: DataFrame, out_path: str, checkpoint: str, k: int
               .mapInArrow(st.signed_in_views, "user_id long, product_id long, t_us long")
               .withColumn("event_time", F.timestamp_micros("t_us"))
               .withWatermark("event_time", EVENT_DELAY))
-    views = events.groupBy("user_id").applyInPandasWithState(
-        partial(st.recent_views_user, k=k), st.RECENT_OUTPUT, st.RECENT_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-    return _start_table(views, out_path, checkpoint, trigger)
+    views = events.groupBy("user_id").transformWithState(
+        st.RecentViews(k), st.RECENT_OUTPUT, "update", "eventTime")
+    with _state_in_rocksdb(stream.sparkSession):
+        return _start_table(views, out_path, checkpoint, trigger)
 
 
 def read_recent_views(spark: SparkSession, out_path: str, ttl_days: int = 7) -> DataFrame:
     """Each user's latest list, keeping views newer than the stream's latest
     event time minus ``ttl_days``."""
     rows = newest_sets(spark.read.parquet(out_path), ["user_id"])
-    latest = rows.agg(F.max("user_max_us").alias("t_max"))
+    latest = rows.agg(F.max("last_viewed_us").alias("t_max"))
     kept = (attach_one_row(rows.filter(F.col("product_id").isNotNull()
                                        & F.col("user_id").isNotNull()), latest)
             .filter(F.col("last_viewed_us") > F.col("t_max") - F.lit(ttl_days * st.DAY_US)))

@@ -1,97 +1,121 @@
-"""Per-user state functions for ``applyInPandasWithState``.
+"""Per-user state of streaming jobs: sessions and recent views.
 
-Times inside the state are microseconds since the epoch (UTC wall clock).
-"""
+Each processor keeps one map entry per session or product, so a batch rewrites only
+the entries that its events change. While a user has entries, one timer is set; when
+the watermark reaches it, outdated entries go and the timer moves to the next one.
+
+Times are microseconds since the epoch (UTC wall clock)."""
 
 from __future__ import annotations
 
-import json
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Row
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 DAY_US = 86_400_000_000
 SESSION_GAP_US = DAY_US
 RECENT_TTL_US = 7 * DAY_US
 
+
+def _timer_ms(time_us: int) -> int:
+    """The first millisecond after ``time_us``."""
+    return time_us // 1000 + 1
+
+
+@dataclass(frozen=True)
+class Session:
+    """Events of one user without a gap longer than ``SESSION_GAP_US``; ``event_id``
+    and ``device`` are those of the latest event."""
+
+    start: int
+    last: int
+    events: int
+    event_id: int | None
+    device: str | None
+    devices: frozenset[str]
+
+    @property
+    def end(self) -> int:
+        return self.last + SESSION_GAP_US
+
+    def latest(self) -> tuple:
+        """Orders sessions by their latest event: time, event_id, device, NULL lowest."""
+        return (self.last, self.event_id is not None, self.event_id or 0, self.device is not None, self.device or "")
+
+    def join(self, other: Session) -> Session:
+        later = max(self, other, key=Session.latest)
+        return Session(min(self.start, other.start), later.last, self.events + other.events,
+                       later.event_id, later.device, self.devices | other.devices)
+
+
+def add_to_sessions(sessions: list[Session], added: Session) -> None:
+    """Add a session to a user's sessions, which are in order of time, and join those
+    that it touches."""
+    low = bisect_left(sessions, added.start, key=lambda s: s.end)
+    high = bisect_right(sessions, added.end, key=lambda s: s.start)
+    for near in sessions[low:high]:
+        added = added.join(near)
+    sessions[low:high] = [added]
+
+
 SESSION_OUTPUT = ("user_id long, session_start_us long, session_end_us long, event_count long, "
                   "device_count long, last_device string, deleted boolean")
-SESSION_STATE = "sessions string"
-
-
-def _batch_sessions(events: pd.DataFrame) -> Iterator[dict]:
-    """The sessions that one batch of a user's events forms on its own."""
-    events = events.sort_values(["t_us", "event_id"])
-    for _, session in events.groupby((events["t_us"].diff() > SESSION_GAP_US).cumsum()):
-        last = session.iloc[-1]
-        device = None if pd.isna(last["device_type"]) else str(last["device_type"])
-        yield {"start": int(session["t_us"].iloc[0]), "last": int(last["t_us"]), "count": len(session),
-               "devices": sorted(session["device_type"].dropna().unique()),
-               "ld": [int(last["t_us"]), int(last["event_id"]), device]}
-
-
-def _merge_sessions(items: list[dict]) -> list[dict]:
-    """Merge time-sorted sessions whose gap is at most the session gap."""
-    merged: list[dict] = []
-    for s in sorted(items, key=lambda x: (x["start"], x["last"])):
-        if merged and s["start"] - merged[-1]["last"] <= SESSION_GAP_US:
-            m = merged[-1]
-            m["last"] = max(m["last"], s["last"])
-            m["count"] += s["count"]
-            m["devices"] = sorted(set(m["devices"]) | set(s["devices"]))
-            if tuple(s["ld"][:2]) > tuple(m["ld"][:2]):
-                m["ld"] = s["ld"]
-        else:
-            merged.append(dict(s, devices=list(s["devices"]), ld=list(s["ld"])))
-    return merged
-
-
-def sessionize_user(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Cross-device sessions of one user with a 24-hour inactivity gap.
-
-    The state holds the user's sessions that can still change (their end is not
-    yet behind the watermark). New events are merged into them; the function
-    emits every session that changed and a deletion for every session that was
-    absorbed into another, so the sink can keep exactly the final sessions."""
-    user_id = int(key[0])
-    if state.hasTimedOut:
-        state.remove()
-        return
-    old = json.loads(state.get[0]) if state.exists else []
-    items = [dict(s) for s in old]
-    for pdf in batches:
-        items.extend(_batch_sessions(pdf))
-    merged = _merge_sessions(items)
-    before = {s["start"]: s for s in old}
-    rows = []
-    for s in merged:
-        if before.get(s["start"]) != s:
-            rows.append((user_id, s["start"], s["last"] + SESSION_GAP_US, s["count"],
-                         len(s["devices"]), s["ld"][2], False))
-    starts = {s["start"] for s in merged}
-    for start, s in before.items():
-        if start not in starts:
-            rows.append((user_id, start, s["last"] + SESSION_GAP_US, s["count"],
-                         len(s["devices"]), s["ld"][2], True))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    open_sessions = [s for s in merged if s["last"] + SESSION_GAP_US >= watermark_us]
-    if open_sessions:
-        state.update((json.dumps(open_sessions),))
-        latest = max(s["last"] for s in open_sessions)
-        state.setTimeoutTimestamp((latest + SESSION_GAP_US) // 1000 + 1)
-    else:
-        state.remove()
-    if rows:
-        yield pd.DataFrame(rows, columns=["user_id", "session_start_us", "session_end_us",
-                                          "event_count", "device_count", "last_device",
-                                          "deleted"])
-
-
-RECENT_OUTPUT = ("user_id long, rank int, product_id long, last_viewed_us long, "
-                 "user_max_us long")
-RECENT_STATE = "items string, user_max_us long"
+
+
+class UserSessions(StatefulProcessor):
+    """Cross-device sessions of each user with a 24-hour inactivity gap.
+
+    The state holds the sessions that can still change: the watermark has not passed
+    their end. Every session that changes is sent out, and so is a deletion for every
+    session that another one absorbs, so a table of the newest rows has exactly the
+    final sessions."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.open = handle.getMapState("open_sessions", "start long", "last long, events long, event_id long, "
+                                       "device string, devices array<string>")
+
+    def _stored(self) -> list[Session]:
+        return sorted((Session(*start, *value[:4], frozenset(value[4])) for start, value in self.open.iterator()),
+                      key=lambda s: s.start)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        stored = self._stored()
+        sessions = list(stored)
+        for e in rows:
+            add_to_sessions(sessions, Session(e.t_us, e.t_us, 1, e.event_id, e.device_type,
+                                              frozenset() if e.device_type is None else frozenset([e.device_type])))
+        starts = {s.start for s in sessions}
+        absorbed = [s for s in stored if s.start not in starts]
+        changed = set(sessions).difference(stored)
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        for s in absorbed:
+            self.open.removeKey((s.start,))
+        for s in changed:
+            if s.end >= watermark_us:
+                self.open.updateValue((s.start,), (s.last, s.events, s.event_id, s.device, sorted(s.devices)))
+        still_open = [s.end for s in sessions if s.end >= watermark_us]
+        if still_open and not stored:
+            self.handle.registerTimer(_timer_ms(still_open[0]))
+        for s in [*absorbed, *changed]:
+            yield Row(user_id=key[0], session_start_us=s.start, session_end_us=s.end, event_count=s.events,
+                      device_count=len(s.devices), last_device=s.device, deleted=s.start not in starts)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now_us = timerValues.getCurrentWatermarkInMs() * 1000
+        stored = self._stored()
+        for s in stored:
+            if s.end < now_us:
+                self.open.removeKey((s.start,))
+        left = [s.end for s in stored if s.end >= now_us]
+        if left:
+            self.handle.registerTimer(_timer_ms(left[0]))
+        return iter([])
 
 
 def signed_in_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,43 +132,65 @@ def signed_in_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                   names=["user_id", "product_id", "t_us"])
 
 
-def recent_views_user(key, batches: Iterator[pd.DataFrame], state, k: int = 5):
-    """The user's k most recently viewed distinct products.
-
-    Only the top k need to be kept: a product outside them can only return
-    with a newer view, which carries its own time. State expires when the
-    watermark passes the newest view by the retention period. Every change
-    emits the user's whole list (or a marker row without products) together
-    with the latest time seen. The rows without a user (see ``signed_in_views``)
-    only track the latest event time, so the retention horizon is measured
-    against every event in the stream."""
-    user_id = None if key[0] is None or pd.isna(key[0]) else int(key[0])
-    if state.exists:
-        items_json, user_max = state.get
-        items = {int(p): int(t) for p, t in json.loads(items_json)}
-    else:
-        items, user_max = {}, None
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame([(user_id, None, None, None, user_max)],
-                           columns=["user_id", "rank", "product_id", "last_viewed_us",
-                                    "user_max_us"])
-        return
-    for pdf in batches:
-        if len(pdf):
-            m = int(pdf["t_us"].max())
-            user_max = m if user_max is None else max(user_max, m)
-        if user_id is None:
-            continue
-        for p, t in pdf.groupby("product_id")["t_us"].max().items():
-            items[int(p)] = max(int(t), items.get(int(p), int(t)))
-    top = sorted(items.items(), key=lambda pt: (-pt[1], pt[0]))[:k]
-    state.update((json.dumps(top), user_max))
-    if top:
-        expiry_ms = (top[0][1] + RECENT_TTL_US) // 1000 + 1
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        rows = [(user_id, i + 1, p, t, user_max) for i, (p, t) in enumerate(top)]
-    else:
-        rows = [(user_id, None, None, None, user_max)]
-    yield pd.DataFrame(rows, columns=["user_id", "rank", "product_id", "last_viewed_us",
-                                      "user_max_us"])
+RECENT_OUTPUT = "user_id long, rank int, product_id long, last_viewed_us long"
+
+
+class RecentViews(StatefulProcessor):
+    """Each user's ``k`` most recently viewed products.
+
+    A product outside them can only return with a newer view, which carries its own
+    time, so nothing else is kept. Every change sends out the user's whole list, or a
+    row without a product once the last view has expired. The rows without a user (see
+    ``signed_in_views``) become one row that holds the latest time of all events."""
+
+    def __init__(self, k: int) -> None:
+        self.k = k
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.views = handle.getMapState("views", "product_id long", "t_us long")
+        self.clock = handle.getValueState("latest_event", "t_us long")
+
+    def _stored(self) -> dict[int, int]:
+        return {product: t for (product,), (t,) in self.views.iterator()}
+
+    def _ranked(self, user_id: int, views: dict[int, int]) -> Iterator[Row]:
+        order = sorted(views, key=lambda p: (-views[p], p))
+        for rank, product in enumerate(order or [None], 1):
+            yield Row(user_id=user_id, rank=rank, product_id=product, last_viewed_us=views.get(product))
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        if key[0] is None:
+            latest = max(r.t_us for r in rows)
+            if self.clock.exists():
+                latest = max(latest, self.clock.get()[0])
+            self.clock.update((latest,))
+            yield Row(user_id=None, rank=None, product_id=None, last_viewed_us=latest)
+            return
+        stored = self._stored()
+        views = dict(stored)
+        for r in rows:
+            views[r.product_id] = max(r.t_us, views.get(r.product_id, r.t_us))
+            if len(views) > self.k:
+                del views[max(views, key=lambda p: (-views[p], p))]
+        if views == stored:
+            return
+        for product in stored.keys() - views.keys():
+            self.views.removeKey((product,))
+        for product, t in views.items():
+            if stored.get(product) != t:
+                self.views.updateValue((product,), (t,))
+        if not stored:
+            self.handle.registerTimer(_timer_ms(min(views.values()) + RECENT_TTL_US))
+        yield from self._ranked(key[0], views)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now_us = timerValues.getCurrentWatermarkInMs() * 1000
+        stored = self._stored()
+        views = {p: t for p, t in stored.items() if t + RECENT_TTL_US >= now_us}
+        for product in stored.keys() - views.keys():
+            self.views.removeKey((product,))
+        if views:
+            self.handle.registerTimer(_timer_ms(min(views.values()) + RECENT_TTL_US))
+        if views != stored:
+            yield from self._ranked(key[0], views)

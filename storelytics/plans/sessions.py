@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelytics.operators import hierarchy, sessions
 from storelytics.runtime import run_dir
+from storelytics.sources.loading import write_events_by_user
 from storelytics.sources.store import StoreTables
 
 
@@ -105,6 +106,20 @@ def session_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.session_state(t.sessions, t.carts, t.cart_items, t.products, t.user_events)
 
 
+def session_state_from_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``session_state`` over events that are stored in buckets by user, for
+    clusters that restore sessions often: only the store's writing moves events."""
+    t = StoreTables(spark, base_dir)
+    out = run_dir(spark, "events_by_user")
+    table = f"events_by_user_{out.rsplit('/', 1)[-1]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_events_by_user(t.user_events, table, out, buckets)
+    stored = spark.table(table)
+    # Only the name goes; the files stay in the run's folder.
+    spark.sql(f"DROP TABLE {table}")
+    return sessions.session_state(t.sessions, t.carts, t.cart_items, t.products, stored)
+
+
 SESSION_STATE_SQL = """
 WITH ls AS (
   SELECT user_id, session_id, device_type, row_number() OVER (PARTITION BY user_id

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelytics.functions.columns import attach_one_row
 from storelytics.functions.text import normalize_search_term
+from storelytics.operators.events import daily_viewers, merge_daily_viewers
 from storelytics.operators.graph import frequently_bought_with_edges
 from storelytics.streaming import state as st
 from storelytics.streaming.sinks import (
@@ -129,6 +130,46 @@ def read_ingested_events(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.parquet(store_path).select(*INGEST_COLUMNS)
 
 
+def stored_events_stream(spark: SparkSession, store_path: str, **options) -> DataFrame:
+    """The events of ``start_ingest_events`` as a stream, each once, as they are stored."""
+    columns = spark.read.parquet(store_path).schema
+    return spark.readStream.schema(columns).options(**options).parquet(store_path).select(*INGEST_COLUMNS)
+
+
+# Daily page views ---------------------------------------------------------------
+
+DAILY_VIEWERS = ("product_id long, user_block long, views long, viewers binary, batch_id long, "
+                 "view_date date")
+
+
+def start_daily_page_views(stored: DataFrame, out_path: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep daily page views up to date from a stream of stored events.
+
+    Each batch adds its own views and viewer bitmaps to the days in which its
+    events happened, so neither older events nor older counts are read. The table
+    is partitioned by day."""
+    spark = stored.sparkSession
+    (spark.createDataFrame([], DAILY_VIEWERS).write.partitionBy("view_date").mode("ignore")
+     .parquet(out_path))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_batch(daily_viewers(batch), batch_id, out_path, ["view_date"])
+
+    return _start(stored, checkpoint, trigger, add, "append")
+
+
+def read_daily_page_views(spark: SparkSession, out_path: str, first_day: dt.date | None = None,
+                          last_day: dt.date | None = None) -> DataFrame:
+    """Views and distinct viewers per day and product; other days are not read."""
+    parts = spark.read.schema(DAILY_VIEWERS).parquet(out_path)
+    if first_day:
+        parts = parts.filter(F.col("view_date") >= F.lit(first_day))
+    if last_day:
+        parts = parts.filter(F.col("view_date") <= F.lit(last_day))
+    return merge_daily_viewers(every_batch(parts, ["view_date", "product_id", "user_block"]))
+
+
 # Page-view counters -------------------------------------------------------------
 
 def start_page_view_counts(stream: DataFrame, out_path: str, checkpoint: str,

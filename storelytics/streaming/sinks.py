@@ -24,9 +24,10 @@ def create_table(spark: SparkSession, path: str, schema: StructType) -> None:
     empty.write.mode("ignore").parquet(path)
 
 
-def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+def append_batch(batch: DataFrame, batch_id: int, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append a micro-batch's rows."""
-    batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.partitionBy(*partition_by).mode("append").parquet(path))
 
 
 def newest(table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -26,6 +26,7 @@ CASES = [
     (s.lookup_sessions, s.LOOKUP_SESSIONS_SQL, False),
     (s.session_lineage, s.SESSION_LINEAGE_SQL, False),
     (s.session_state, s.SESSION_STATE_SQL, False),
+    (s.session_state_from_buckets, s.SESSION_STATE_SQL, False),
     (d.price_order_lines, d.PRICE_ORDER_LINES_SQL, False),
     (d.derive_payments, d.DERIVE_PAYMENTS_SQL, False),
 ]

@@ -88,6 +88,22 @@ def test_repeated_batch_is_not_stored_twice(spark, tmp_path):
     assert jobs.read_ingested_events(spark, str(tmp_path / "out")).count() == 9
 
 
+def test_daily_views_grow_with_the_event_store(spark, tmp_path):
+    """A viewer of two batches counts once; views without a user count as views only."""
+    t0, day = T(2025, 8, 1, 12), dt.timedelta(days=1)
+    store, out, ck = (str(tmp_path / n) for n in ("out", "daily", "daily-ck"))
+    batches = [[_event(1, 5, "page_view", t0, t0, 3), _event(2, 40_000, "page_view", t0, t0, 3),
+                _event(3, None, "page_view", t0, t0, 3), _event(4, 5, "page_view", t0, t0), _event(5, 5, "click", t0, t0, 3)],
+               [_event(6, 5, "page_view", t0, t0 + day, 3), _event(7, 6, "page_view", t0, t0 + day, 3),
+                _event(1, 9, "page_view", t0, t0 + day, 3), _event(8, None, "page_view", t0 + day, t0 + day, 4)]]
+    for rows in [[], *batches]:
+        _run(spark, tmp_path, [rows], jobs.start_ingest_events, jobs.read_ingested_events)
+        jobs.start_daily_page_views(jobs.stored_events_stream(spark, store), out, ck).awaitTermination()
+    first = (t0.date(), 3, 5, 3)
+    assert sorted(map(tuple, jobs.read_daily_page_views(spark, out).collect())) == [first, ((t0 + day).date(), 4, 1, 0)]
+    assert [tuple(r) for r in jobs.read_daily_page_views(spark, out, last_day=t0.date()).collect()] == [first]
+
+
 @pytest.mark.parametrize("start, read", [
     (jobs.start_ingest_events, jobs.read_ingested_events), (jobs.start_page_view_counts, jobs.read_page_view_counts),
     (jobs.start_live_search_trends, jobs.read_live_search_trends), (jobs.start_live_cart, jobs.read_live_cart),

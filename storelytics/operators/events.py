@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storelytics.functions.columns import (
     DEFAULT_AS_OF,
+    days_ago,
     div_half_up,
     months_ago,
     ts_lit,
@@ -63,13 +64,15 @@ def page_view_rows(events: DataFrame) -> DataFrame:
 
 
 def recently_viewed(events: DataFrame, user: int = 1, as_of: str = DEFAULT_AS_OF,
-                    months: int = 6, k: int = 5) -> DataFrame:
+                    months: int = 6, k: int = 5, days: int | None = None) -> DataFrame:
     """A user's k most recently viewed distinct products since ``as_of`` minus
-    ``months`` calendar months, with the last view time and the category on
-    that view (the greatest if several views share the time)."""
+    ``months`` calendar months, or minus ``days`` if given, with the last view
+    time and the category on that view (the greatest if several views share the
+    time)."""
+    since = months_ago(as_of, months) if days is None else days_ago(as_of, days)
     views = events.filter((F.col("user_id") == user) & (F.col("event_type") == "page_view")
                           & F.col("data.product_id").isNotNull()
-                          & (F.col("ts") >= months_ago(as_of, months)))
+                          & (F.col("ts") >= since))
     latest = (views.groupBy(F.col("data.product_id").alias("product_id"))
               .agg(F.max(F.struct("ts", F.col("data.category").alias("category"))).alias("m")))
     return (latest.select("product_id", F.col("m.ts").alias("last_viewed"),

@@ -31,6 +31,8 @@ def test_recently_viewed_keeps_cutoff_and_latest(spark):
     ])
     rows = [tuple(r) for r in events.recently_viewed(ev, 1, "2026-01-01 00:00:00", 6, 5).collect()]
     assert rows == [(11, T(2025, 9, 1), "c"), (10, T(2025, 7, 1), "a")]
+    assert [r.product_id for r in events.recently_viewed(ev, 1, "2025-09-30 00:00:00", days=29).collect()] == [11]
+    assert events.recently_viewed(ev, 1, "2025-09-30 00:00:00", days=28).count() == 0
 
 
 def test_popularity_counts_views_and_viewers(spark):

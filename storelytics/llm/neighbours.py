@@ -1,13 +1,14 @@
-"""Approximate nearest neighbours: a graph built by NN-descent, searched greedily.
-
-The graph joins each vector to its nearest known vectors. It begins with the
-nearest ones inside small groups of similar vectors; then, round by round,
-every vector meets the neighbours of its neighbours through Spark joins and keeps
-the nearest, until few links change. A query walks the graph from its entry
-point towards ever nearer vectors. How widely it must look depends on the data, so
-the answers to some queries are compared with all vectors, and the search is widened
-until nearly all true neighbours are found. Equal vectors are one node, so that a vector with very many copies does
-not fill the neighbour lists."""
+"""Approximate nearest neighbours: graphs built by NN-descent, searched greedily.
+
+The vectors are dealt into shards, and each shard gets a graph that joins every
+vector to its nearest ones. It begins with random links; then, round by round, every
+vector meets the neighbours of its neighbours and keeps the nearest, until few links
+change. A query walks the graph of every shard towards ever nearer vectors, and the
+nearest of all shards are its answer. So vectors are shuffled once, not in every round
+or step. How widely a query must look depends on the data, so the answers to some
+queries are compared with all vectors, and the search is widened until nearly all true
+neighbours are found. Equal vectors are one node, so that a vector with very many copies
+does not fill the neighbour lists."""
 
 from __future__ import annotations
 
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 
 from storelytics.runtime import materialize
 
-#: Vectors that are compared with each other to begin with.
-_GROUP = 4096
-#: The graph is done when a round changes a smaller share of its links.
+#: Vectors in a shard of a small table, the number of shards from which on they grow
+#: instead, and the most vectors that one may hold.
+_SHARD, _SHARDS, _LARGEST = 8192, 64, 1 << 18
+#: A graph is done when a round changes a smaller share of its links.
 _SETTLED = 0.05
 #: Queries that are compared with all vectors, and the share of their true
 #: neighbours to find: a little above 0.9, as the others may fare worse.
 _SAMPLE, _RECALL = 100, 0.95
-_PAIRS = "node long, distance double, other long"
+#: Vectors or queries that are handled together, and queries that meet a shard at once.
+_BATCH, _ASKING = 256, 1 << 16
 
 
 def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
@@ -53,77 +56,64 @@ def distinct_vectors(rows: DataFrame, copies: int) -> DataFrame:
             .select(F.col("members")[0].alias("node"), "vector", "members"))
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = 16, divisions: int = 12,
-                    seed: int = 0) -> DataFrame:
-    """node and neighbours (up to ``degree`` structs of distance and node, nearest first).
+def neighbour_graph(vectors: DataFrame, degree: int = 16, seed: int = 0) -> DataFrame:
+    """shard, node, vector and neighbours (up to ``degree`` nodes of the shard, nearest first).
 
-    ``vectors`` has node and vector. The first lists come from ``divisions`` of
-    the vectors into groups on the same sides of random planes; each round then
-    lets the neighbours of every node, in both directions, meet each other and
-    keeps what is nearer than the neighbours known so far. The rounds end when
-    few links change."""
+    ``vectors`` has node and vector."""
     n = vectors.count()
-    length = len((vectors.first() or {"vector": []})["vector"])
-    rng = np.random.default_rng(seed)
-    sides = max(0, int(np.ceil(np.log2(max(n, 1) / _GROUP))))
-    found = None
-    for _ in range(divisions if sides else 1):
-        planes = rng.normal(size=(sides, length))
-        grouped = vectors.mapInArrow(_sides(planes), "node long, vector array<float>, side long")
-        per_side = grouped.groupBy("side").agg(F.greatest(
-            F.lit(1), F.round(F.count("*") / _GROUP).cast("long")).alias("parts"))
-        near = (grouped.join(per_side, "side")
-                .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-                .select("node", "vector", "side", "part").groupBy("side", "part")
-                .applyInArrow(_nearest_in_group(degree), _PAIRS))
-        found = near if found is None else found.unionByName(near)
-    graph = materialize(_nearest(found, degree), "neighbour-graph")
-    changed = 1.0 if sides else 0.0
-    while changed > _SETTLED:
-        known = graph.select("node", F.explode("neighbours").alias("n")).select(
-            "node", "n.distance", F.col("n.node").alias("other"))
-        # A node that very many others know meets only the nearest of them.
-        back = _nearest(known.select(F.col("other").alias("node"), "distance", F.col("node").alias("other")),
-                        degree)
-        meet = (known.select("node", "other").unionByName(
-            back.select("node", F.explode("neighbours.node").alias("other"))).distinct())
-        guests = (vectors.join(graph, "node")
-                  .select(F.col("node").alias("other"), F.col("vector").cast("array<float>").alias("vector"),
-                          F.element_at("neighbours", -1)["distance"].alias("reach")))
-        nearer = (meet.join(guests, "other").groupBy("node")
-                  .agg(F.collect_list(F.struct("other", "reach", "vector")).alias("guests"))
-                  .select("guests").mapInArrow(_introduce, _PAIRS))
-        before = graph.select("node", F.col("neighbours.node").alias("before"))
-        graph = materialize(_nearest(known.unionByName(nearer), degree), "neighbour-graph")
-        changed = graph.join(before, "node").agg(
-            F.sum(F.size(F.array_except("neighbours.node", "before"))) / F.sum(F.size("neighbours"))).first()[0]
-    return graph
-
-
-def search(queries: DataFrame, vectors: DataFrame, graph: DataFrame, width: int = 24) -> DataFrame:
-    """query_id, node and distance of the nearest nodes that a greedy walk finds.
-
-    ``queries`` has query_id, vector and entry (a node to begin at). In every
-    step each query looks at the neighbours of its ``width`` nearest nodes and
-    keeps the nearest; it ends when all of these have been looked at."""
-    asked = materialize(queries.select("query_id", F.col("vector").alias("asked"), "entry"), "queries")
-    square = F.aggregate(F.zip_with("asked", "vector", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                         lambda total, x: total + x)
-
-    def measured(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(asked.select("query_id", "asked"), "query_id").join(vectors.select("node", "vector"), "node")
-                .select("query_id", "node", F.sqrt(square).alias("distance"), F.lit(False).alias("seen")))
+    shards = max(1, min(-(-n // _SHARD), _SHARDS), -(-n // _LARGEST))
+    dealt = vectors.select(F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), "node", "vector")
+
+    def link(group: pa.Table) -> pa.Table:
+        nodes = group["node"].to_numpy()
+        near = _descend(_scaled(_matrix(group["vector"]))[0], degree, np.random.default_rng(seed))
+        lists = pa.ListArray.from_arrays(np.arange(len(nodes) + 1, dtype=np.int32) * near.shape[1],
+                                         nodes[near].ravel())
+        return group.append_column("neighbours", lists)
+
+    return materialize(dealt.groupBy("shard").applyInArrow(
+        link, "shard long, node long, vector array<double>, neighbours array<long>"), "neighbour-graph")
+
+
+def search(queries: DataFrame, graph: DataFrame, width: int = 32, k: int = 11) -> DataFrame:
+    """query_id, node and distance of the ``k`` nearest nodes that greedy walks find.
+
+    ``queries`` has query_id, vector and entry (a node to begin at, in its shard). In
+    every step a query looks at the neighbours of the nearest nodes that it has not
+    looked at, among the ``width`` nearest found; it ends when none is left."""
+    parts = -(-queries.count() // _ASKING)
+    if not parts:
+        return queries.select("query_id", F.col("entry").alias("node"), F.lit(0.0).alias("distance"))
+    shards = graph.select(F.col("shard").alias("place")).distinct()
+    asking = (queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)))
+              .crossJoin(F.broadcast(shards)).groupBy("place", "part"))
+    asked = graph.withColumn("part", F.explode(F.array(*[F.lit(i).cast("long") for i in range(parts)])))
+
+    def walk(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        nodes, ids = shard["node"].to_numpy(), asking["query_id"].to_numpy()
+        if not len(ids):
+            return pa.table({"query_id": ids, "node": ids, "distance": np.empty(0)})
+        order = np.argsort(nodes)
+
+        def places(names: np.ndarray) -> np.ndarray:
+            return order[np.minimum(np.searchsorted(nodes, names, sorter=order), len(nodes) - 1)]
+
+        m, x = _matrix(shard["vector"]), _matrix(asking["vector"])
+        near = places(shard["neighbours"].combine_chunks().flatten().to_numpy()).reshape(len(nodes), -1)
+        found = _walk(m, near, x, places(asking["entry"].to_numpy()), width)
+        # Summed in the order of the components, in double precision.
+        distance = np.concatenate([np.sqrt(np.cumsum((m[found[i:i + _BATCH]] - x[i:i + _BATCH, None]) ** 2, axis=2)[..., -1])
+                                   for i in range(0, len(x), _BATCH)])
+        best = np.lexsort((nodes[found], distance))[:, :k]
+        return pa.table({"query_id": np.repeat(ids, best.shape[1]),
+                         "node": nodes[np.take_along_axis(found, best, 1)].ravel(),
+                         "distance": np.take_along_axis(distance, best, 1).ravel()})
 
     nearest = Window.partitionBy("query_id").orderBy("distance", "node")
-    best = materialize(measured(asked.select("query_id", F.col("entry").alias("node"))), "search")
-    links = graph.select("node", F.col("neighbours.node").alias("next"))
-    while not best.where("NOT seen").isEmpty():
-        ahead = (best.where("NOT seen").join(links, "node").select("query_id", F.explode("next").alias("node"))
-                 .distinct().join(best.select("query_id", "node"), ["query_id", "node"], "left_anti"))
-        best = materialize(
-            best.withColumn("seen", F.lit(True)).unionByName(measured(ahead))
-            .withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= width).drop("nth"), "search")
-    return best.select("query_id", "node", "distance")
+    return materialize(
+        asking.cogroup(asked.groupBy("shard", "part"))
+        .applyInArrow(walk, "query_id long, node long, distance double")
+        .withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= k).drop("nth"), "search")
 
 
 def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
@@ -143,11 +133,11 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, k: int = 10) -> DataFr
         .dropDuplicates(["query_id"]).join(vectors.select("vector", F.col("node").alias("entry")), "vector"))
     asking = materialize(asking, "queries")
     truth = materialize(_true_distances(asking, vectors, k), "true-distances")
-    width, n = 24, vectors.count()
-    found = search(asking, vectors, graph, width)
-    while width < n and _recall(found, truth) < _RECALL:
+    sample = materialize(asking.join(truth, "query_id", "left_semi"), "queries")
+    width, n = 32, vectors.count()
+    while width < n and _recall(search(sample, graph, width, k + 1), truth) < _RECALL:
         width *= 2
-        found = search(asking, vectors, graph, width)
+    found = search(asking, graph, width, k + 1)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.join(vectors.select("node", "members"), "node")
             .select("query_id", F.explode("members").alias("vec_id"), F.col("distance").alias("score"))
@@ -184,71 +174,88 @@ def _recall(found: DataFrame, truth: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _nearest(pairs: DataFrame, degree: int) -> DataFrame:
-    """The ``degree`` nearest different others of each node, as a list."""
-    order = Window.partitionBy("node").orderBy("distance", "other")
-    return (pairs.groupBy("node", "other").agg(F.min("distance").alias("distance"))
-            .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= degree)
-            .groupBy("node").agg(F.array_sort(F.collect_list(
-                F.struct("distance", F.col("other").alias("node")))).alias("neighbours")))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32)
-    return flat.reshape(len(vectors), -1)
-
-
-def _squares(m: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of ``m``, from their differences."""
-    return np.stack([((m - row) ** 2).sum(axis=1) for row in m])
-
-
-def _sides(planes: np.ndarray):
-    """A function for ``mapInArrow`` that numbers the sides of ``planes`` each vector is on."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                m = _matrix(batch.column(1))
-                side = (m @ planes.T > 0) @ (1 << np.arange(len(planes)))
-                yield pa.record_batch([batch.column(0), batch.column(1).cast(pa.list_(pa.float32())),
-                                       pa.array(side.astype(np.int64))], names=["node", "vector", "side"])
-
-    return rows
-
-
-def _nearest_in_group(degree: int):
-    """A function for ``applyInArrow``: each vector's nearest in its group."""
-
-    def pairs(group: pa.Table) -> pa.Table:
-        nodes, m = group["node"].to_numpy(), _matrix(group["vector"].combine_chunks())
-        k = min(degree, len(nodes) - 1)
-        # Products of the centred vectors tell which are nearest, their differences how near.
-        centred = m - m.mean(axis=0, dtype=np.float64)
-        half = (centred ** 2).sum(axis=1) / 2
-        near, distance = np.empty((len(nodes), k), np.int64), np.empty((len(nodes), k))
-        for i in range(0, len(nodes) if k else 0, 256):
-            d = half - centred[i:i + 256] @ centred.T
-            d[np.arange(len(d)), np.arange(i, i + len(d))] = np.inf
-            near[i:i + 256] = np.argpartition(d, k - 1, axis=1)[:, :k]
-            distance[i:i + 256] = np.sqrt(((m[near[i:i + 256]] - m[i:i + 256, None]) ** 2).sum(axis=2))
-        return pa.table({"node": np.repeat(nodes, k), "distance": distance.ravel(), "other": nodes[near].ravel()})
-
-    return pairs
-
-
-def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of guests of one node that are nearer than their neighbours so far."""
-    for batch in batches:
-        out = [[], [], []]
-        for guests in batch.column(0):
-            own = guests.values
-            nodes, reach = own.field("other").to_numpy(), own.field("reach").to_numpy()
-            d = np.sqrt(_squares(_matrix(own.field("vector")))).astype(np.float64)
-            np.fill_diagonal(d, np.inf)
-            a, b = np.nonzero(d < reach[:, None])
-            for column, values in zip(out, (nodes[a], d[a, b], nodes[b]), strict=True):
-                column.append(values)
-        if out[0]:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in out],
-                                  names=["node", "distance", "other"])
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _scaled(m: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """``m`` and ``others`` moved and scaled alike, so that single precision tells near from far."""
+    centre = m.mean(axis=0)
+    size = np.abs(m - centre).max() or 1.0
+    return [((x - centre) / size).astype(np.float32) for x in (m, *others)]
+
+
+def _descend(m: np.ndarray, degree: int, rng: np.random.Generator) -> np.ndarray:
+    """The numbers of up to ``degree`` near rows of each row of ``m``, by NN-descent."""
+    n = len(m)
+    degree = min(degree, n - 1)
+    if not degree:
+        return np.empty((n, 0), np.int64)
+    half = (m ** 2).sum(axis=1) / 2
+    # Different steps from a row lead to different others.
+    near = (np.arange(n)[:, None] + rng.choice(n - 1, degree, replace=False) + 1) % n
+    reach = half[near] - np.matmul(m[near], m[:, :, None])[:, :, 0]
+    changed = 1.0
+    while changed > _SETTLED:
+        links, before = _both_ways(near, degree // 2), near.copy()
+        for i in range(0, n, _BATCH):
+            own = np.arange(i, min(n, i + _BATCH))
+            met = before[links[own]].reshape(len(own), -1)
+            far = half[met] - np.matmul(m[met], m[own, :, None])[:, :, 0]
+            far[met == own[:, None]] = np.inf
+            near[own], reach[own] = _closest(degree, np.hstack([near[own], met]), np.hstack([reach[own], far]))
+        changed = 1 - (near[:, :, None] == before[:, None, :]).any(axis=2).mean()
+    return near
+
+
+def _both_ways(near: np.ndarray, most: int) -> np.ndarray:
+    """``near`` and for each row up to ``most`` rows that have it in their lists, those
+    first that have it in front; rows with fewer have themselves instead."""
+    n, degree = near.shape
+    order = np.argsort(near.T.ravel(), kind="stable")
+    to, source = near.T.ravel()[order], order % n
+    nth = np.arange(len(to)) - np.searchsorted(to, np.arange(n))[to]
+    back = np.repeat(np.arange(n)[:, None], most, axis=1)
+    back[to[nth < most], nth[nth < most]] = source[nth < most]
+    return np.hstack([near, back])
+
+
+def _closest(k: int, rows: np.ndarray, far: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+    """The ``k`` nearest different ``rows`` of each line, nearest first, with their other values."""
+    order = np.argsort(rows, axis=1, kind="stable")
+    values = [np.take_along_axis(v, order, 1) for v in (rows, far, *more)]
+    values[1][:, 1:][values[0][:, 1:] == values[0][:, :-1]] = np.inf
+    order = np.argpartition(values[1], k - 1, axis=1)[:, :k]
+    order = np.take_along_axis(order, np.argsort(np.take_along_axis(values[1], order, 1), axis=1), 1)
+    return [np.take_along_axis(v, order, 1) for v in values]
+
+
+def _walk(m: np.ndarray, near: np.ndarray, asked: np.ndarray, entry: np.ndarray, width: int,
+          ahead: int = 4) -> np.ndarray:
+    """The numbers of the ``width`` nearest rows of ``m`` that each of ``asked`` finds."""
+    m, asked = _scaled(m, asked)
+    n = len(m)
+    width, half, links = min(width, n), (m ** 2).sum(axis=1) / 2, _both_ways(near, near.shape[1])
+    starts = np.random.default_rng(0).permutation(n)[:width]
+    out = []
+    for i in range(0, len(asked), _BATCH):
+        x = asked[i:i + _BATCH]
+
+        def far(rows: np.ndarray, x: np.ndarray) -> np.ndarray:
+            return half[rows] - np.matmul(m[rows], x[:, :, None])[:, :, 0]
+
+        rows = np.hstack([np.repeat(starts[None], len(x), axis=0), entry[i:i + _BATCH, None]])
+        found = _closest(width, rows, far(rows, x), np.zeros(rows.shape, bool))
+        active = np.arange(len(x))
+        while len(active):
+            rows, distance, seen = (v[active] for v in found)
+            nearest = np.argsort(seen, axis=1, kind="stable")[:, :ahead]
+            np.put_along_axis(seen, nearest, True, 1)
+            met = links[np.take_along_axis(rows, nearest, 1)].reshape(len(active), -1)
+            better = _closest(width, np.hstack([rows, met]), np.hstack([distance, far(met, x[active])]),
+                              np.hstack([seen, np.zeros(met.shape, bool)]))
+            for v, new in zip(found, better, strict=True):
+                v[active] = new
+            active = active[~better[2].all(axis=1)]
+        out.append(found[0])
+    return np.concatenate(out)

@@ -300,6 +300,26 @@ def test_nearest_neighbours_without_clusters(spark):
     assert len(found & true) / len(true) >= 0.9
 
 
+def test_a_wide_search_takes_no_more_jobs(spark):
+    """Without clusters a query must look far, which takes longer walks but no further shuffles."""
+    m = np.random.default_rng(8).normal(size=(9000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>")
+    vectors = neighbours.distinct_vectors(table, 1).select("node", "vector")
+    graph = neighbours.neighbour_graph(vectors)
+    assert graph.select("shard").distinct().count() == 2
+    asking = vectors.where("node % 300 = 0").selectExpr("node AS query_id", "vector", "node AS entry")
+    jobs, found = [], []
+    for width in (32, 512):
+        spark.sparkContext.setJobGroup(f"width-{width}", "search")
+        rows = neighbours.search(asking, graph, width).collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"width-{width}")))
+        found.append(sum(r.distance for r in rows))
+        assert len(rows) == 30 * 11 and sum(r.distance == 0 for r in rows) == 30
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] < 20
+    assert found[1] < found[0]
+
+
 def test_archives_round_trip(spark):
     rng = random.Random(6)
     same = "é" * 700

@@ -250,18 +250,19 @@ def product_rank(fbw_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     sinks = nodes.join(has_out, "id", "left_anti").persist()
     with_sinks = sinks.limit(1).count() > 0
     for _ in range(max_iter):
-        contrib = (edges.join(ranks.withColumnRenamed("id", "src"), "src")
+        # Merge joins: broadcasts would send the ranks through the driver in every round.
+        contrib = (edges.join(ranks.withColumnRenamed("id", "src").hint("merge"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         spread = F.lit(0.0)
         if with_sinks:
             mass = sinks.join(ranks, "id").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("m"))
             spread = mass.select("m").scalar() / F.lit(n)
-        step = materialize(nodes.join(contrib, "id", "left")
+        step = materialize(nodes.join(contrib.hint("merge"), "id", "left")
                 .select("id", (F.lit((1 - damping) / n)
                                + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + spread))
                         .alias("rank"))
-                .join(ranks.withColumnRenamed("rank", "old"), "id"), "product-rank")
+                .join(ranks.withColumnRenamed("rank", "old").hint("merge"), "id"), "product-rank")
         delta = step.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = step.select("id", "rank")
         if delta is not None and delta < tol:

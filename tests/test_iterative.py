@@ -194,3 +194,20 @@ def test_product_rank_spreads_rank_of_sink_nodes(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-6)
     for v in nodes:
         assert math.isclose(got[v], rank[v], rel_tol=1e-4), v
+
+
+def test_product_rank_broadcasts_no_ranks(spark, monkeypatch):
+    """Every join of a round that the optimizer sees asks for a merge join."""
+    plans, write = [], graph.materialize
+
+    def recorded(df, job):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, job)
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 2), (3, 2, 2)],
+                                  "product_id long, other_product_id long, co_purchase_count long")
+    assert graph.product_rank(edges).count() == 3
+    for plan in plans:
+        joins = [line for line in plan.split("\n") if " Join " in f" {line.lstrip(' :+-')}"]
+        assert len(joins) == 3 and all("strategy=merge" in line for line in joins)

@@ -138,16 +138,15 @@ def stored_events_stream(spark: SparkSession, store_path: str, **options) -> Dat
 
 # Daily page views ---------------------------------------------------------------
 
-DAILY_VIEWERS = ("product_id long, user_block long, views long, viewers binary, batch_id long, "
-                 "view_date date")
+DAILY_VIEWERS = "product_id long, user_id long, views long, batch_id long, view_date date"
 
 
 def start_daily_page_views(stored: DataFrame, out_path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keep daily page views up to date from a stream of stored events.
 
-    Each batch adds its own views and viewer bitmaps to the days in which its
-    events happened, so neither older events nor older counts are read. The table
+    Each batch adds its own views and viewers to the days in which its events
+    happened, so neither older events nor older counts are read. The table
     is partitioned by day."""
     spark = stored.sparkSession
     (spark.createDataFrame([], DAILY_VIEWERS).write.partitionBy("view_date").mode("ignore")
@@ -167,7 +166,7 @@ def read_daily_page_views(spark: SparkSession, out_path: str, first_day: dt.date
         parts = parts.filter(F.col("view_date") >= F.lit(first_day))
     if last_day:
         parts = parts.filter(F.col("view_date") <= F.lit(last_day))
-    return merge_daily_viewers(every_batch(parts, ["view_date", "product_id", "user_block"]))
+    return merge_daily_viewers(every_batch(parts, ["view_date", "product_id", "user_id"]))
 
 
 # Page-view counters -------------------------------------------------------------

@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from storelytics.operators.events import daily_viewers
 from storelytics.sources.model import SCHEMAS, schema
 from storelytics.streaming import jobs
 
@@ -104,6 +105,13 @@ def test_daily_views_grow_with_the_event_store(spark, tmp_path):
     assert [tuple(r) for r in jobs.read_daily_page_views(spark, out, last_day=t0.date()).collect()] == [first]
 
 
+def test_daily_viewers_are_no_larger_than_their_events(spark):
+    """Few viewers for each of many products, as in any large store."""
+    views = [(n, n * 40_000, "page_view", T(2025, 8, 1, 12), n) for n in range(200)]
+    stored = spark.createDataFrame(views, "event_id long, user_id long, event_type string, ts timestamp_ntz, product_id long")
+    assert sum(len(str(tuple(part))) for part in daily_viewers(stored).collect()) < 100 * len(views)
+
+
 @pytest.mark.parametrize("start, read", [
     (jobs.start_ingest_events, jobs.read_ingested_events), (jobs.start_page_view_counts, jobs.read_page_view_counts),
     (jobs.start_live_search_trends, jobs.read_live_search_trends), (jobs.start_live_cart, jobs.read_live_cart),

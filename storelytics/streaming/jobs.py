@@ -332,7 +332,7 @@ def start_sessionize(stream: DataFrame, out_path: str, checkpoint: str,
     events = (event_time(stream).filter(F.col("user_id").isNotNull())
               .select("user_id", "event_id", "device_type", "event_time",
                       F.unix_micros("event_time").alias("t_us")))
-    sessions = events.groupBy("user_id").transformWithState(
+    sessions = events.withColumn("user_group", st.user_group()).groupBy("user_group").transformWithState(
         st.UserSessions(), st.SESSION_OUTPUT, "update", "eventTime")
     with _state_in_rocksdb(stream.sparkSession):
         return _start_table(sessions, out_path, checkpoint, trigger)

@@ -1,8 +1,10 @@
 """Per-user state of streaming jobs: sessions and recent views.
 
-Each processor keeps one map entry per session or product, so a batch rewrites only
-the entries that its events change. While a user has entries, one timer is set; when
-the watermark reaches it, outdated entries go and the timer moves to the next one.
+Users are dealt to ``USER_GROUPS`` groups, and the state of a group is one value, read
+and written once a batch. Each exchange with the state store takes about as long as
+hundreds of events, so entries of single users would cost far more than the events.
+While a group has entries, one timer is set; when the watermark reaches it, outdated
+entries go and the timer moves to the next one.
 
 Times are microseconds since the epoch (UTC wall clock)."""
 
@@ -10,25 +12,44 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Row
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 DAY_US = 86_400_000_000
 SESSION_GAP_US = DAY_US
 RECENT_TTL_US = 7 * DAY_US
 
+#: Kept for good by a query's checkpoint. Many times the cores of a large cluster, and
+#: few enough that a group of ten million users' state is still a small value.
+USER_GROUPS = 1024
+
+
+def user_group(user_id: str = "user_id") -> Column:
+    """The group whose state holds a user; NULL without a user."""
+    return F.when(F.col(user_id).isNotNull(), F.pmod(F.hash(user_id), F.lit(USER_GROUPS)))
+
 
 def _timer_ms(time_us: int) -> int:
     """The first millisecond after ``time_us``."""
     return time_us // 1000 + 1
 
 
-@dataclass(frozen=True)
-class Session:
+def column_values(rows: Iterator[Row], *names: str) -> Iterator[tuple]:
+    """The named columns of rows, several times faster than by each row's attributes."""
+    pick = None
+    for row in rows:
+        pick = pick or itemgetter(*map(row.__fields__.index, names))
+        yield pick(tuple(row))
+
+
+class Session(NamedTuple):
     """Events of one user without a gap longer than ``SESSION_GAP_US``; ``event_id``
     and ``device`` are those of the latest event."""
 
@@ -63,6 +84,28 @@ def add_to_sessions(sessions: list[Session], added: Session) -> None:
     sessions[low:high] = [added]
 
 
+def sessions_of(events: list[tuple]) -> Iterator[tuple[int, Session]]:
+    """The sessions that events (user_id, t_us, event_id, device) form by themselves, with their users."""
+    events.sort(key=itemgetter(0, 1))
+    for user_id, found in groupby(events, itemgetter(0)):
+        session: list[tuple] = []
+        for event in found:
+            if session and event[1] - session[-1][1] > SESSION_GAP_US:
+                yield user_id, _session(session)
+                session = []
+            session.append(event)
+        yield user_id, _session(session)
+
+
+def _session(events: list[tuple]) -> Session:
+    """One session of events in order of time."""
+    last = events[-1][1]
+    latest = max((Session(last, last, 1, event_id, device, frozenset()) for _, t, event_id, device in events if t == last),
+                 key=Session.latest)
+    return Session(events[0][1], last, len(events), latest.event_id, latest.device,
+                   frozenset(e[3] for e in events if e[3] is not None))
+
+
 SESSION_OUTPUT = ("user_id long, session_start_us long, session_end_us long, event_count long, "
                   "device_count long, last_device string, deleted boolean")
 
@@ -77,44 +120,50 @@ class UserSessions(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.open = handle.getMapState("open_sessions", "start long", "last long, events long, event_id long, "
-                                       "device string, devices array<string>")
-
-    def _stored(self) -> list[Session]:
-        return sorted((Session(*start, *value[:4], frozenset(value[4])) for start, value in self.open.iterator()),
-                      key=lambda s: s.start)
+        self.open = handle.getValueState("open_sessions", "sessions array<struct<user_id: long, start: long, "
+                                         "last: long, events: long, event_id: long, device: string, "
+                                         "devices: array<string>>>")
+
+    def _stored(self) -> dict[int, list[Session]]:
+        """The sessions of each user in order of time."""
+        stored: dict[int, list[Session]] = {}
+        for user_id, *value, devices in (self.open.get() or ([],))[0]:
+            stored.setdefault(user_id, []).append(Session(*value, frozenset(devices)))
+        return stored
+
+    def _store(self, sessions: dict[int, list[Session]], watermark_us: int) -> int | None:
+        """Keep the sessions that are still open; the earliest end of them."""
+        still_open = [(user_id, s) for user_id, found in sessions.items() for s in found if s.end >= watermark_us]
+        if not still_open:
+            self.open.clear()
+            return None
+        self.open.update(([(user_id, s.start, s.last, s.events, s.event_id, s.device, sorted(s.devices))
+                           for user_id, s in still_open],))
+        return min(s.end for _, s in still_open)
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         stored = self._stored()
-        sessions = list(stored)
-        for e in rows:
-            add_to_sessions(sessions, Session(e.t_us, e.t_us, 1, e.event_id, e.device_type,
-                                              frozenset() if e.device_type is None else frozenset([e.device_type])))
-        starts = {s.start for s in sessions}
-        absorbed = [s for s in stored if s.start not in starts]
-        changed = set(sessions).difference(stored)
-        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
-        for s in absorbed:
-            self.open.removeKey((s.start,))
-        for s in changed:
-            if s.end >= watermark_us:
-                self.open.updateValue((s.start,), (s.last, s.events, s.event_id, s.device, sorted(s.devices)))
-        still_open = [s.end for s in sessions if s.end >= watermark_us]
-        if still_open and not stored:
-            self.handle.registerTimer(_timer_ms(still_open[0]))
-        for s in [*absorbed, *changed]:
-            yield Row(user_id=key[0], session_start_us=s.start, session_end_us=s.end, event_count=s.events,
-                      device_count=len(s.devices), last_device=s.device, deleted=s.start not in starts)
+        sessions = {user_id: list(found) for user_id, found in stored.items()}
+        users = set()
+        events = column_values(rows, "user_id", "t_us", "event_id", "device_type")
+        while part := list(islice(events, 100_000)):
+            for user_id, session in sessions_of(part):
+                users.add(user_id)
+                add_to_sessions(sessions.setdefault(user_id, []), session)
+        first_end = self._store(sessions, timerValues.getCurrentWatermarkInMs() * 1000)
+        if first_end is not None and not stored:
+            self.handle.registerTimer(_timer_ms(first_end))
+        for user_id in users:
+            before, now = stored.get(user_id, []), sessions[user_id]
+            starts = {s.start for s in now}
+            for s in [*(s for s in before if s.start not in starts), *set(now).difference(before)]:
+                yield Row(user_id=user_id, session_start_us=s.start, session_end_us=s.end, event_count=s.events,
+                          device_count=len(s.devices), last_device=s.device, deleted=s.start not in starts)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        now_us = timerValues.getCurrentWatermarkInMs() * 1000
-        stored = self._stored()
-        for s in stored:
-            if s.end < now_us:
-                self.open.removeKey((s.start,))
-        left = [s.end for s in stored if s.end >= now_us]
-        if left:
-            self.handle.registerTimer(_timer_ms(left[0]))
+        first_end = self._store(self._stored(), timerValues.getCurrentWatermarkInMs() * 1000)
+        if first_end is not None:
+            self.handle.registerTimer(_timer_ms(first_end))
         return iter([])
 
 

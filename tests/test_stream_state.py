@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
+
+import pytest
+from pyspark.sql import Row
 
 from storelytics.sources.model import SCHEMAS
 from storelytics.streaming import jobs
-from storelytics.streaming.state import SESSION_GAP_US, Session, add_to_sessions
+from storelytics.streaming.state import DAY_US, SESSION_GAP_US, Session, UserSessions, add_to_sessions
 
 
 def test_sessions_do_not_depend_on_the_order_of_events():
@@ -43,3 +47,24 @@ def test_outdated_views_leave_the_state(spark, tmp_path):
         state = spark.read.format("statestore").option("stateVarName", "views").load(checkpoint)
         left.append(sorted((r.key.user_id, r.user_map_key.product_id) for r in state.collect()))
     assert left == [[(7, 1), (7, 2), (7, 3), (8, 1)], [(7, 3), (9, 4)]]
+
+
+@pytest.mark.parametrize("processor", [UserSessions()], ids=["sessions"])
+def test_exchanges_with_the_state_do_not_grow_with_the_users(processor):
+    """Two batches of events of 300 users in one group read and write its state once each."""
+    calls, stored = [], {}
+
+    def value_state(name, _):
+        def update(value):
+            calls.append("update")
+            stored[name] = value
+        return SimpleNamespace(get=lambda: calls.append("get") or stored.get(name), update=update,
+                               clear=lambda: calls.append("clear") or stored.pop(name, None))
+
+    processor.init(SimpleNamespace(getValueState=value_state, registerTimer=lambda _: calls.append("timer")))
+    times = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+    for day in (1, 9):
+        rows = [Row(user_id=n % 300, product_id=n, event_id=n, device_type="mobile", t_us=day * DAY_US + n) for n in range(900)]
+        sent = list(processor.handleInputRows((1,), iter(rows), times))
+        assert {r.user_id for r in sent} == set(range(300))
+    assert calls == ["get", "update", "timer", "get", "update"]

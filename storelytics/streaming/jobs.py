@@ -359,7 +359,7 @@ def start_recent_views(stream: DataFrame, out_path: str, checkpoint: str, k: int
               .mapInArrow(st.signed_in_views, "user_id long, product_id long, t_us long")
               .withColumn("event_time", F.timestamp_micros("t_us"))
               .withWatermark("event_time", EVENT_DELAY))
-    views = events.groupBy("user_id").transformWithState(
+    views = events.withColumn("user_group", st.user_group()).groupBy("user_group").transformWithState(
         st.RecentViews(k), st.RECENT_OUTPUT, "update", "eventTime")
     with _state_in_rocksdb(stream.sparkSession):
         return _start_table(views, out_path, checkpoint, trigger)

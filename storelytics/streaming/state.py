@@ -197,15 +197,28 @@ class RecentViews(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.views = handle.getMapState("views", "product_id long", "t_us long")
+        self.views = handle.getValueState("views", "views array<struct<user_id: long, product_id: long, t_us: long>>")
         self.clock = handle.getValueState("latest_event", "t_us long")
 
-    def _stored(self) -> dict[int, int]:
-        return {product: t for (product,), (t,) in self.views.iterator()}
+    def _stored(self) -> dict[int, dict[int, int]]:
+        """The time of the latest view for each user and product."""
+        stored: dict[int, dict[int, int]] = {}
+        for user_id, product, t in (self.views.get() or ([],))[0]:
+            stored.setdefault(user_id, {})[product] = t
+        return stored
+
+    def _store(self, views: dict[int, dict[int, int]]) -> None:
+        self.views.update(([(user_id, product, t) for user_id, seen in views.items() for product, t in seen.items()],))
+
+    def _set_timer(self, views: dict[int, dict[int, int]]) -> None:
+        self.handle.registerTimer(_timer_ms(min(min(seen.values()) for seen in views.values()) + RECENT_TTL_US))
+
+    def _latest(self, views: dict[int, int]) -> dict[int, int]:
+        """The ``k`` latest views, the latest first."""
+        return dict(sorted(views.items(), key=lambda v: (-v[1], v[0]))[:self.k])
 
     def _ranked(self, user_id: int, views: dict[int, int]) -> Iterator[Row]:
-        order = sorted(views, key=lambda p: (-views[p], p))
-        for rank, product in enumerate(order or [None], 1):
+        for rank, product in enumerate(self._latest(views) or [None], 1):
             yield Row(user_id=user_id, rank=rank, product_id=product, last_viewed_us=views.get(product))
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
@@ -217,29 +230,35 @@ class RecentViews(StatefulProcessor):
             yield Row(user_id=None, rank=None, product_id=None, last_viewed_us=latest)
             return
         stored = self._stored()
-        views = dict(stored)
-        for r in rows:
-            views[r.product_id] = max(r.t_us, views.get(r.product_id, r.t_us))
-            if len(views) > self.k:
-                del views[max(views, key=lambda p: (-views[p], p))]
-        if views == stored:
+        views: dict[int, dict[int, int]] = {}
+        for user_id, product, t in column_values(rows, "user_id", "product_id", "t_us"):
+            if user_id not in views:
+                views[user_id] = dict(stored.get(user_id, {}))
+            seen = views[user_id]
+            seen[product] = max(t, seen.get(product, t))
+            if len(seen) > 10 * self.k:
+                views[user_id] = self._latest(seen)
+        views = {user_id: self._latest(seen) for user_id, seen in views.items()}
+        changed = {user_id: seen for user_id, seen in views.items() if seen != stored.get(user_id)}
+        if not changed:
             return
-        for product in stored.keys() - views.keys():
-            self.views.removeKey((product,))
-        for product, t in views.items():
-            if stored.get(product) != t:
-                self.views.updateValue((product,), (t,))
+        self._store(stored | changed)
         if not stored:
-            self.handle.registerTimer(_timer_ms(min(views.values()) + RECENT_TTL_US))
-        yield from self._ranked(key[0], views)
+            self._set_timer(changed)
+        for user_id, seen in changed.items():
+            yield from self._ranked(user_id, seen)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now_us = timerValues.getCurrentWatermarkInMs() * 1000
         stored = self._stored()
-        views = {p: t for p, t in stored.items() if t + RECENT_TTL_US >= now_us}
-        for product in stored.keys() - views.keys():
-            self.views.removeKey((product,))
-        if views:
-            self.handle.registerTimer(_timer_ms(min(views.values()) + RECENT_TTL_US))
-        if views != stored:
-            yield from self._ranked(key[0], views)
+        views = {user_id: {p: t for p, t in seen.items() if t + RECENT_TTL_US >= now_us}
+                 for user_id, seen in stored.items()}
+        left = {user_id: seen for user_id, seen in views.items() if seen}
+        if left:
+            self._store(left)
+            self._set_timer(left)
+        else:
+            self.views.clear()
+        for user_id, seen in views.items():
+            if seen != stored[user_id]:
+                yield from self._ranked(user_id, seen)

@@ -11,7 +11,7 @@ from pyspark.sql import Row
 
 from storelytics.sources.model import SCHEMAS
 from storelytics.streaming import jobs
-from storelytics.streaming.state import DAY_US, SESSION_GAP_US, Session, UserSessions, add_to_sessions
+from storelytics.streaming.state import DAY_US, SESSION_GAP_US, RecentViews, Session, UserSessions, add_to_sessions
 
 
 def test_sessions_do_not_depend_on_the_order_of_events():
@@ -45,11 +45,11 @@ def test_outdated_views_leave_the_state(spark, tmp_path):
         stream = spark.readStream.schema(SCHEMAS["user_events"]).parquet(source)
         jobs.start_recent_views(stream, str(tmp_path / "out"), checkpoint).awaitTermination()
         state = spark.read.format("statestore").option("stateVarName", "views").load(checkpoint)
-        left.append(sorted((r.key.user_id, r.user_map_key.product_id) for r in state.collect()))
+        left.append(sorted((v.user_id, v.product_id) for r in state.collect() for v in r.value.views))
     assert left == [[(7, 1), (7, 2), (7, 3), (8, 1)], [(7, 3), (9, 4)]]
 
 
-@pytest.mark.parametrize("processor", [UserSessions()], ids=["sessions"])
+@pytest.mark.parametrize("processor", [UserSessions(), RecentViews(5)], ids=["sessions", "views"])
 def test_exchanges_with_the_state_do_not_grow_with_the_users(processor):
     """Two batches of events of 300 users in one group read and write its state once each."""
     calls, stored = [], {}

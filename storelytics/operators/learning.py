@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storelytics.operators.carts import cart_lines
 from storelytics.operators.events import page_views
+from storelytics.operators.factors import best_products
 from storelytics.runtime import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = ("is_guest", "has_session", "lines", "units", "log_value", "hour", "weekday",
@@ -119,8 +120,8 @@ def recommend_products(strength: DataFrame, products: DataFrame, k: int = 10, ra
     """Top-k products per user from implicit-feedback ALS.
 
     ALS factorises the user-product strength matrix in blocks distributed by
-    user and by product; ``recommendForAllUsers`` scores users against
-    product factors block by block and keeps a bounded top-k per user."""
+    user and by product; ``best_products`` then finds each user's k highest
+    scores over all products."""
     ensure_checkpoint_dir(strength.sparkSession)
     als = ALS(userCol="uid", itemCol="pid", ratingCol="strength", implicitPrefs=True, rank=rank,
               maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
@@ -129,13 +130,10 @@ def recommend_products(strength: DataFrame, products: DataFrame, k: int = 10, ra
     # than being dropped.
     model = als.fit(strength.select(F.col("user_id").cast("int").alias("uid"),
                                F.col("product_id").cast("int").alias("pid"), "strength"))
-    recs = model.recommendForAllUsers(k)
-    flat = recs.select(F.col("uid").cast("bigint").alias("user_id"),
-                       F.posexplode("recommendations").alias("pos", "r"))
+    recs = best_products(model.userFactors, model.itemFactors, k)
     seen = strength.select("user_id", "product_id", F.lit(True).alias("seen"))
-    return (flat.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                        F.col("r.pid").cast("bigint").alias("product_id"),
-                        F.col("r.rating").cast("double").alias("score"))
+    return (recs.select(F.col("user_id").cast("bigint"), "rank", F.col("product_id").cast("bigint"),
+                        F.col("score").cast("double"))
             .join(products.select("product_id", "product_name"), "product_id", "left")
             .join(seen, ["user_id", "product_id"], "left")
             .select("user_id", "rank", "product_id", "product_name", "score",
